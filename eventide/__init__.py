@@ -6,4 +6,13 @@ DataFrame. The ``plans`` package wires operators to the feed tables and the
 ``streaming`` package runs the long-lived jobs with watermarks and state.
 """
 
-__all__ = ["session"]
+import sys as _sys
+
+try:
+    # Python functions that run inside Spark tasks (pandas UDFs, stateful
+    # processors) are shipped by value, so executors need no installed copy.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError):
+    pass

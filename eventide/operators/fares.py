@@ -148,7 +148,7 @@ def driver_daily_summary(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Per driver and UTC day: rides started and closed, fares, tips and takings."""
     day = F.to_date("start_time")
     starts = (rides_by_phase(rides, True)
-              .groupBy("ride_id", "driver_id", day.alias("day")).agg())
+              .select("ride_id", "driver_id", day.alias("day")).distinct())
     ended = rides_by_phase(rides, False).select("ride_id").distinct().withColumn("__closed", F.lit(1))
     ride_side = (starts.join(ended, "ride_id", "left")
                  .groupBy("driver_id", "day")

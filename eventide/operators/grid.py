@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,10 +115,7 @@ def route_cell_traffic(rides: DataFrame, corner: float = 0.05, grid: Grid = NYC)
     its cells and counting them per cell stays in Spark (partial, then final
     aggregation).
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.ArrayType(T.IntegerType()))
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def walk(sc: pd.Series, ec: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(sc, ec):

@@ -25,6 +25,11 @@ def minutes(start: str = "start_time", end: str = "end_time") -> str:
     return f"CAST(trunc((epoch_us({end}) - epoch_us({start})) / 60000000.0) AS BIGINT)"
 
 
+def json_object_test(expr: str) -> str:
+    """True when the text is a JSON object; never raises on malformed text."""
+    return f"coalesce(CASE WHEN json_valid({expr}) THEN json_type({expr}) = 'OBJECT' END, false)"
+
+
 def ts(expr: str) -> str:
     """A UTC instant as a plain timestamp."""
     return f"CAST(timezone('UTC', {expr}) AS TIMESTAMP)"
@@ -57,13 +62,13 @@ def _click_part(i: int) -> str:
 
 DECODED_CLICKS = f"""
   SELECT topic_partition, msg_offset, msg_time,
-         CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+         CASE WHEN {json_object_test('msg_value')}
                AND regexp_matches(json_extract_string(msg_value, '$.timestamp'), '{CLICK_RE}')
                AND {_click_part(4)} BETWEEN 1 AND 12
               THEN try(make_timestamp({_click_part(3)}, {_click_part(2)}, {_click_part(1)},
                         {_click_part(4)} % 12, {_click_part(5)},
                         {_click_part(6)} + {_click_part(7)} / 1000.0)) END AS click_time,
-         CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+         CASE WHEN {json_object_test('msg_value')}
               THEN json_extract_string(msg_value, '$.page') END AS page
   FROM (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM click_feed)
 """
@@ -73,7 +78,7 @@ VALID_CLICKS = f"""
   FROM ({DECODED_CLICKS}) WHERE click_time IS NOT NULL AND page IS NOT NULL
 """
 
-VALID_PAYMENTS = """
+VALID_PAYMENTS = f"""
   SELECT topic_partition, msg_offset, msg_time,
          json_extract_string(msg_value, '$.createTime') AS create_time,
          try_cast(json_extract(msg_value, '$.orderId') AS BIGINT) AS order_id,
@@ -81,7 +86,7 @@ VALID_PAYMENTS = """
          try_cast(json_extract(msg_value, '$.payPlatform') AS INTEGER) AS pay_platform,
          try_cast(json_extract(msg_value, '$.provinceId') AS INTEGER) AS province_id
   FROM (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM payment_feed)
-  WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+  WHERE {json_object_test('msg_value')}
 """
 
 PROVINCE_NAME = """CASE province_id WHEN 0 THEN 'Beijing' WHEN 1 THEN 'Shanghai'

@@ -59,3 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(conf_value)
     return conf_value.rstrip("/")
+
+
+def new_scratch_folder(spark: SparkSession, label: str) -> str:
+    """A fresh, uniquely named folder under the shared checkpoint root."""
+    import uuid
+
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
