@@ -160,6 +160,18 @@ def with_position_phase(rides: DataFrame) -> DataFrame:
     })
 
 
+def first_arrival_per_ride(events: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ride_id: the first to arrive (then the smallest values) of ``columns``.
+
+    A ride's repeated START counts once, as a stream keeps the first START it
+    sees. A max/min over a struct aggregates map-side before the shuffle.
+    """
+    rest = [c for c in columns if c not in ("ride_id", "arrival_time")]
+    first = F.min(F.struct("arrival_time", *rest)).alias("__first")
+    return (events.groupBy("ride_id").agg(first)
+            .select("ride_id", *[F.col(f"__first.{c}").alias(c) for c in ["arrival_time", *rest]]))
+
+
 def starts_in_box(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """START events with both ends in the box, with their cells."""
     return enrich_with_cells(rides_by_phase(rides, True), grid)

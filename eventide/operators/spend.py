@@ -25,11 +25,17 @@ def spend_report(transactions: DataFrame, size: str = "1 hour") -> DataFrame:
 def merge_by_key(prior: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
     """Keyed upsert: rows of ``updates`` replace prior rows with the same key.
 
-    A left-anti join keeps the prior rows that no update touches; running the
-    merge twice with the same updates gives the same table.
+    Both sides are tagged and unioned, then one aggregation per key keeps the
+    update when there is one. Each input is read once and the shuffle is a
+    partial-then-final aggregation; running the merge twice with the same
+    updates gives the same table.
     """
-    kept = prior.join(updates.select(*key), key, "left_anti")
-    return kept.unionByName(updates.select(*prior.columns))
+    values = [c for c in prior.columns if c not in key]
+    tagged = (prior.select(*key, F.lit(0).alias("__src"), *values)
+              .unionByName(updates.select(*key, F.lit(1).alias("__src"), *values)))
+    best = F.max(F.struct("__src", *values)).alias("__row")
+    return (tagged.groupBy(*key).agg(best)
+            .select(*key, *[F.col(f"__row.{c}").alias(c) for c in values]))
 
 
 def account_spend_totals(spend: DataFrame, as_of=None) -> DataFrame:

@@ -23,12 +23,13 @@ def _clicks(spark: SparkSession, tables: str) -> DataFrame:
 def click_json_decode(spark: SparkSession, tables: str,
                       quarantine_out: str | None = None) -> DataFrame:
     """Every distinct message decoded into click time and page, with ``ok``."""
-    feed = feeds.distinct_messages(_feed(spark, tables))
-    decoded = feeds.decode_clicks(feed)
+    feed = _feed(spark, tables)
+    decoded = feeds.distinct_messages(feeds.decode_clicks(feed).drop("msg_time"))
     if quarantine_out:
-        (feed.join(decoded.where(~F.col("ok")).select(*feeds.POSITION), feeds.POSITION)
+        bad = feeds.decode_clicks(feed).where(~F.col("ok")).select(*feeds.POSITION)
+        (feeds.distinct_messages(feed).join(bad.distinct(), feeds.POSITION)
          .write.mode("overwrite").parquet(quarantine_out))
-    return decoded.drop("msg_time")
+    return decoded
 
 
 CLICK_JSON_DECODE_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import fares as FR
 from eventide.operators.lateness import not_late, with_arrival_watermark
+from eventide.plans.rides import FIRST_START
 from eventide.plans.sql_parts import FINAL_FARES, RIDE_BOX, cell, minute_watermarks
 from eventide.sources.tables import read_table
 
@@ -229,9 +230,9 @@ def cell_hourly_revenue(spark: SparkSession, tables: str) -> DataFrame:
 CELL_HOURLY_REVENUE_SQL = f"""
 SELECT s.start_cell, s.hour, count(*) AS rides, sum(CAST(f.total_fare AS DOUBLE)) AS revenue,
        sum(coalesce(CAST(f.tip AS DOUBLE), 0.0)) AS tips
-FROM (SELECT DISTINCT ON (ride_id) ride_id, {cell('start_')} AS start_cell,
-             date_trunc('hour', start_time) AS hour
-      FROM taxi_rides WHERE is_start AND {RIDE_BOX}) s
+FROM (SELECT ride_id, {cell('start_')} AS start_cell, date_trunc('hour', start_time) AS hour
+      FROM (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE is_start {FIRST_START})
+      WHERE {RIDE_BOX}) s
 JOIN ({FINAL_FARES}) f USING (ride_id)
 GROUP BY s.start_cell, s.hour
 """

@@ -21,7 +21,7 @@ def _payments(spark: SparkSession, tables: str) -> DataFrame:
 
 def payment_json_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct message as a typed payment row; ``ok`` false for non-objects."""
-    return feeds.decode_payments(feeds.distinct_messages(_feed(spark, tables))).drop("msg_time")
+    return feeds.distinct_messages(feeds.decode_payments(_feed(spark, tables)).drop("msg_time"))
 
 
 PAYMENT_JSON_DECODE_SQL = f"""

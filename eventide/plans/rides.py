@@ -174,8 +174,8 @@ def unclosed(rides: DataFrame, timeout_hours: float = 2.0,
              require_after_start: bool = True) -> DataFrame:
     """Interval anti-join: START events with no END in [start, start + timeout]."""
     limit = int(timeout_hours * 3_600_000_000)
-    starts = (R.rides_by_phase(rides, True).select(*ALERT_COLUMNS)
-              .dropDuplicates(["ride_id"]))
+    starts = R.first_arrival_per_ride(R.rides_by_phase(rides, True),
+                                      ALERT_COLUMNS + ["arrival_time"]).select(*ALERT_COLUMNS)
     ends = R.rides_by_phase(rides, False).select(
         F.col("ride_id").alias("e_ride"), F.col("end_time").alias("e_end"))
     deadline = F.timestamp_micros(F.unix_micros("start_time") + F.lit(limit))
@@ -185,10 +185,13 @@ def unclosed(rides: DataFrame, timeout_hours: float = 2.0,
     return starts.join(ends, cond, "left_anti")
 
 
-UNCLOSED_RIDES_SQL = """
-SELECT DISTINCT ON (ride_id) ride_id, start_time, taxi_id, driver_id, start_lon, start_lat
-FROM taxi_rides s
-WHERE is_start AND NOT EXISTS (
+# A repeated START counts once: the first to arrive.
+FIRST_START = "ORDER BY ride_id, arrival_time, start_time, taxi_id, driver_id, start_lon NULLS FIRST, start_lat NULLS FIRST"
+
+UNCLOSED_RIDES_SQL = f"""
+SELECT ride_id, start_time, taxi_id, driver_id, start_lon, start_lat
+FROM (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE is_start {FIRST_START}) s
+WHERE NOT EXISTS (
   SELECT 1 FROM taxi_rides e WHERE NOT e.is_start AND e.ride_id = s.ride_id
     AND e.end_time BETWEEN s.start_time AND s.start_time + INTERVAL 2 HOURS)
 """
@@ -222,8 +225,8 @@ _KEPT_RIDES_SQL = f"""
 
 LONG_RIDE_ALERTS_JOB_SQL = f"""
 WITH k AS ({_KEPT_RIDES_SQL})
-SELECT DISTINCT ON (ride_id) ride_id, start_time, taxi_id, driver_id, start_lon, start_lat
-FROM k s WHERE is_start AND NOT EXISTS (
+SELECT ride_id, start_time, taxi_id, driver_id, start_lon, start_lat
+FROM (SELECT DISTINCT ON (ride_id) * FROM k WHERE is_start {FIRST_START}) s WHERE NOT EXISTS (
   SELECT 1 FROM k e WHERE NOT e.is_start AND e.ride_id = s.ride_id
     AND e.end_time <= s.start_time + INTERVAL 2 HOURS)
 """
@@ -247,10 +250,9 @@ def long_ride_alerts_reference_rule(spark: SparkSession, tables: str,
     rows = timed.withColumn("arrival_minute", F.date_trunc("minute", "arrival_time"))
     kept = rows.join(marks, "arrival_minute", "left").where(not_late("event_time"))
     limit = int(timeout_hours * 3_600_000_000)
-    starts = (kept.where("is_start")
+    starts = (R.first_arrival_per_ride(kept.where("is_start"), ALERT_COLUMNS + ["arrival_time"])
               .withColumn("deadline", F.timestamp_micros(F.unix_micros("start_time") + F.lit(limit)))
-              .select(*ALERT_COLUMNS, "deadline")
-              .dropDuplicates(["ride_id"]))
+              .select(*ALERT_COLUMNS, "deadline"))
     first_end = (kept.where(~F.col("is_start")).groupBy("ride_id")
                  .agg(F.min("arrival_minute").alias("arrival_minute")))
     cancels = (first_end.join(marks.select("arrival_minute", "previous_watermark"),
@@ -266,7 +268,7 @@ def long_ride_alerts_reference_rule(spark: SparkSession, tables: str,
 LONG_RIDE_ALERTS_REFERENCE_RULE_SQL = f"""
 WITH k AS ({_KEPT_RIDES_SQL}),
 marks AS ({minute_watermarks("SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS ev FROM taxi_rides", "ev", "arrival_time")}),
-s AS (SELECT DISTINCT ON (ride_id) * FROM k WHERE is_start),
+s AS (SELECT DISTINCT ON (ride_id) * FROM k WHERE is_start {FIRST_START}),
 f AS (SELECT s.ride_id, (SELECT min(arrival_minute) FROM marks
                          WHERE watermark >= s.start_time + INTERVAL 2 HOURS) AS fire_minute FROM s),
 e AS (SELECT ride_id, min(arrival_minute) AS first_end FROM k WHERE NOT is_start GROUP BY ride_id)

@@ -57,19 +57,19 @@ CLICK_RE = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2}):(\d{3})$"
 
 
 def _click_part(i: int) -> str:
-    return f"CAST(regexp_extract(json_extract_string(msg_value, '$.timestamp'), '{CLICK_RE}', {i}) AS INTEGER)"
+    return f"CAST(regexp_extract(try(json_extract_string(msg_value, '$.timestamp')), '{CLICK_RE}', {i}) AS INTEGER)"
 
 
 DECODED_CLICKS = f"""
   SELECT topic_partition, msg_offset, msg_time,
          CASE WHEN {json_object_test('msg_value')}
-               AND regexp_matches(json_extract_string(msg_value, '$.timestamp'), '{CLICK_RE}')
+               AND regexp_matches(try(json_extract_string(msg_value, '$.timestamp')), '{CLICK_RE}')
                AND {_click_part(4)} BETWEEN 1 AND 12
               THEN try(make_timestamp({_click_part(3)}, {_click_part(2)}, {_click_part(1)},
                         {_click_part(4)} % 12, {_click_part(5)},
                         {_click_part(6)} + {_click_part(7)} / 1000.0)) END AS click_time,
          CASE WHEN {json_object_test('msg_value')}
-              THEN json_extract_string(msg_value, '$.page') END AS page
+              THEN try(json_extract_string(msg_value, '$.page')) END AS page
   FROM (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM click_feed)
 """
 
@@ -80,11 +80,11 @@ VALID_CLICKS = f"""
 
 VALID_PAYMENTS = f"""
   SELECT topic_partition, msg_offset, msg_time,
-         json_extract_string(msg_value, '$.createTime') AS create_time,
-         try_cast(json_extract(msg_value, '$.orderId') AS BIGINT) AS order_id,
-         try_cast(json_extract(msg_value, '$.payAmount') AS DOUBLE) AS pay_amount,
-         try_cast(json_extract(msg_value, '$.payPlatform') AS INTEGER) AS pay_platform,
-         try_cast(json_extract(msg_value, '$.provinceId') AS INTEGER) AS province_id
+         try(json_extract_string(msg_value, '$.createTime')) AS create_time,
+         try_cast(try(json_extract(msg_value, '$.orderId')) AS BIGINT) AS order_id,
+         try_cast(try(json_extract(msg_value, '$.payAmount')) AS DOUBLE) AS pay_amount,
+         try_cast(try(json_extract(msg_value, '$.payPlatform')) AS INTEGER) AS pay_platform,
+         try_cast(try(json_extract(msg_value, '$.provinceId')) AS INTEGER) AS province_id
   FROM (SELECT DISTINCT ON (topic_partition, msg_offset) * FROM payment_feed)
   WHERE {json_object_test('msg_value')}
 """

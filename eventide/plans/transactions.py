@@ -23,12 +23,12 @@ def transaction_csv_decode(spark: SparkSession, tables: str,
     With ``quarantine_out`` the messages that are not ok are written there
     with their position and raw text.
     """
-    feed = feeds.distinct_messages(_feed(spark, tables))
-    decoded = feeds.decode_transactions(feed)
+    feed = _feed(spark, tables)
+    decoded = feeds.distinct_messages(feeds.decode_transactions(feed).drop("msg_time"))
     if quarantine_out:
-        (feed.join(decoded.where(~F.col("ok")).select(*feeds.POSITION), feeds.POSITION)
+        (feeds.distinct_messages(feed.where(~feeds.transaction_ok(F.col("msg_value"))))
          .write.mode("overwrite").parquet(quarantine_out))
-    return decoded.drop("msg_time")
+    return decoded
 
 
 TRANSACTION_CSV_DECODE_SQL = f"""

@@ -22,7 +22,11 @@ TRANSACTION_CSV = r"^\s*(-?\d+)\s*,\s*(-?\d+)\s*,\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per (topic_partition, msg_offset); redeliveries are exact copies."""
+    """One row per (topic_partition, msg_offset); redeliveries are exact copies.
+
+    Decoders run before this wherever possible, so the shuffle carries the
+    narrow decoded columns instead of the raw message text.
+    """
     return feed.dropDuplicates(POSITION)
 
 
@@ -40,6 +44,11 @@ def transaction_fields(value: Column) -> tuple[Column, Column, Column]:
     return (F.when(ok, account), F.when(ok, amount), F.when(ok, ts))
 
 
+def transaction_ok(value: Column) -> Column:
+    account, amount, ts = transaction_fields(value)
+    return account.isNotNull() & amount.isNotNull() & ts.isNotNull()
+
+
 def decode_transactions(feed: DataFrame) -> DataFrame:
     """CSV transaction messages to typed rows plus ``ok``; works on streams too."""
     account, amount, ts = transaction_fields(F.col("msg_value"))
@@ -54,9 +63,10 @@ def decode_transactions(feed: DataFrame) -> DataFrame:
 
 def valid_transactions(feed: DataFrame) -> DataFrame:
     """Decoded transactions of distinct, decodable messages."""
-    return (decode_transactions(distinct_messages(feed)).where("ok")
-            .select("topic_partition", "msg_offset", "account_id", "amount",
-                    "transaction_time", "msg_time"))
+    return distinct_messages(
+        decode_transactions(feed).where("ok")
+        .select("topic_partition", "msg_offset", "account_id", "amount",
+                "transaction_time", "msg_time"))
 
 
 def is_json_object(value: Column) -> Column:
@@ -84,8 +94,9 @@ def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> Da
 
 
 def valid_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
-    return (decode_clicks(distinct_messages(feed), time_pattern).where("ok")
-            .select("topic_partition", "msg_offset", "click_time", "page", "msg_time"))
+    return distinct_messages(
+        decode_clicks(feed, time_pattern).where("ok")
+        .select("topic_partition", "msg_offset", "click_time", "page", "msg_time"))
 
 
 def decode_payments(feed: DataFrame) -> DataFrame:
@@ -105,5 +116,4 @@ def decode_payments(feed: DataFrame) -> DataFrame:
 
 
 def valid_payments(feed: DataFrame) -> DataFrame:
-    return (decode_payments(distinct_messages(feed)).where("ok")
-            .drop("ok"))
+    return distinct_messages(decode_payments(feed).where("ok").drop("ok"))
