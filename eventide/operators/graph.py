@@ -23,42 +23,49 @@ def weighted_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_iter: int = 400, steps_per_table: int = 10) -> DataFrame:
+             max_iter: int = 400, steps_per_table: int = 10,
+             broadcast_nodes: int = 2_000_000) -> DataFrame:
     """Scores r with r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/out(a) + dangling/N).
 
     Because dangling mass is spread like the teleport vector (uniformly), r
     is the normalised solution x / sum(x) of x = (1-d)/N + d * P'x, where P'
-    leaves dangling rows empty. Each step of that iteration reads the
-    previous vector once, so several steps chain into one plan; every
-    ``steps_per_table`` steps the vector is written as a table (cutting the
-    lineage) together with the step before, and the L1 change between them
-    decides convergence (the error shrinks by ``damping`` per step). Only that
-    change and the final sum reach the driver. Returns (node, score).
+    leaves dangling rows empty. Every node also gets a zero-weight edge to
+    itself, so one join of the transitions with x and one aggregation by
+    destination give the next x for all nodes: one shuffle per step. When
+    the graph has at most ``broadcast_nodes`` nodes (counted first) x is
+    broadcast to the transitions; beyond that the join shuffles.
+
+    Several steps chain into one plan; every ``steps_per_table`` steps x is
+    written as a table (cutting the lineage) together with the step before,
+    and the L1 change between them decides convergence (the error shrinks by
+    ``damping`` per step). Only that change and the final sum reach the
+    driver. Returns (node, score).
     """
     spark = edges.sparkSession
     folder = new_scratch_folder(spark, "pagerank")
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out"))
-    (edges.join(out_w.withColumnRenamed("node", "src"), "src")
-     .select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-     .repartition("src").write.parquet(f"{folder}/transitions"))
+    nodes = (edges.select(F.col("src").alias("node"))
+             .union(edges.select(F.col("dst").alias("node"))).distinct())
+    moves = (edges.join(out_w.withColumnRenamed("node", "src"), "src")
+             .select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
+    stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    moves.unionByName(stays).repartition("src").write.parquet(f"{folder}/transitions")
     transitions = spark.read.parquet(f"{folder}/transitions")
-    (edges.select(F.col("src").alias("node"))
-     .union(edges.select(F.col("dst").alias("node"))).distinct()
-     .write.parquet(f"{folder}/nodes"))
-    nodes = spark.read.parquet(f"{folder}/nodes")
-    n = nodes.count()
+    n = transitions.where(F.col("p") == 0.0).select("src").distinct().count()
     if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("score"))
+        return spark.createDataFrame([], "node " + edges.schema["src"].dataType.simpleString()
+                                     + ", score double")
     base = (1 - damping) / n
+    small = n <= broadcast_nodes
 
     def step(x: DataFrame) -> DataFrame:
-        spread = (transitions.join(x.select(F.col("node").alias("src"), "x"), "src")
-                  .groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("p") * F.col("x")).alias("inflow")))
-        return nodes.join(spread, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x"))
+        xs = x.select(F.col("node").alias("src"), "x")
+        spread = transitions.join(F.broadcast(xs) if small else xs, "src")
+        return (spread.groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("x"))).alias("x")))
 
-    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    x = transitions.select(F.col("dst").alias("node")).distinct().select(
+        "node", F.lit(1.0 / n).alias("x"))
     done = 0
     table = 0
     while done < max_iter:

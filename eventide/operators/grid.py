@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,59 +71,76 @@ def ride_heading_profile(rides: DataFrame, compat: bool = True, grid: Grid = NYC
             .agg(F.count(F.lit(1)).alias("rides")))
 
 
-def route_cells(sx: int, sy: int, ex: int, ey: int, corner: float = 0.05,
-                columns: int = NYC.columns) -> list[int]:
-    """Cells on the straight line between two cell centres, west end first.
+def route_cell_rows(pairs: DataFrame, start: str = "start_cell", end: str = "end_cell",
+                    corner: float = 0.05, columns: int = NYC.columns) -> DataFrame:
+    """One row per (input row, cell) for the cells a straight line between two
+    cell centres passes through; other columns are kept.
 
-    The walk steps one column east or one row north/south at each boundary
-    the line crosses; when it passes within ``corner`` of a cell corner it
-    steps diagonally. Per-ride helper, at most |dx| + |dy| steps.
+    Closed form, one grid column at a time: within column x the line covers
+    rows from floor(lo) to ceil(hi) - 1, where lo and hi are its heights where
+    it enters and leaves the column. Heights within ``corner`` of a row
+    boundary snap onto it, so a line passing that close to a cell corner steps
+    diagonally instead of clipping the corner cells. Two ``explode(sequence)``
+    steps keep it in generated code; no Python and no lambda functions.
     """
-    if sx > ex or (sx == ex and sy > ey):
-        sx, sy, ex, ey = ex, ey, sx, sy
-    dx, dy = ex - sx, ey - sy
-    step_y = (dy > 0) - (dy < 0)
-    x, y = sx, sy
-    cells = [x + columns * y]
-    for _ in range(abs(dx) + abs(dy)):
-        if (x, y) == (ex, ey):
-            break
-        if dx == 0:
-            y += step_y
-        elif dy == 0:
-            x += 1
-        else:
-            # Line through the centres: X = sx + .5 + dx*t, Y = sy + .5 + dy*t.
-            t_x = (x + 0.5 - sx) / dx
-            boundary_y = y + 1 if step_y > 0 else y
-            y_at_x = sy + 0.5 + dy * t_x
-            if abs(y_at_x - boundary_y) < corner:
-                x, y = x + 1, y + step_y
-            elif (y_at_x - boundary_y) * step_y < 0:
-                x += 1
-            else:
-                y += step_y
-        cells.append(x + columns * y)
-    return cells
+    a, b = F.col(start), F.col(end)
+    keep = list(pairs.columns)
+    ends = pairs.select(*keep, F.pmod(a, F.lit(columns)).alias("__ax"),
+                        F.floor(a / F.lit(columns)).alias("__ay"),
+                        F.pmod(b, F.lit(columns)).alias("__bx"),
+                        F.floor(b / F.lit(columns)).alias("__by"))
+    west_first = (F.col("__ax") < F.col("__bx")) | (
+        (F.col("__ax") == F.col("__bx")) & (F.col("__ay") <= F.col("__by")))
+    ends = ends.select(*keep,
+                       F.when(west_first, F.col("__ax")).otherwise(F.col("__bx")).alias("__sx"),
+                       F.when(west_first, F.col("__ay")).otherwise(F.col("__by")).alias("__sy"),
+                       F.when(west_first, F.col("__bx")).otherwise(F.col("__ax")).alias("__ex"),
+                       F.when(west_first, F.col("__by")).otherwise(F.col("__ay")).alias("__ey"))
+    ends = ends.withColumn("__k", F.when(F.col("__ex") > F.col("__sx"),
+                                         (F.col("__ey") - F.col("__sy")) / (F.col("__ex") - F.col("__sx"))))
+    by_column = ends.select(*keep, "__sx", "__sy", "__ex", "__ey", "__k",
+                            F.explode(F.sequence("__sx", "__ex")).alias("__x"))
+    # Heights where the line enters and leaves column x (cell centres at +0.5).
+    u = (F.col("__x") - F.col("__sx")).cast("double")
+    base = F.col("__sy") + F.lit(0.5)
+    y_in = F.when(u == 0, base).otherwise(base + (u - F.lit(0.5)) * F.col("__k"))
+    y_out = F.when(F.col("__x") == F.col("__ex"), F.col("__ey") + F.lit(0.5)).otherwise(
+        base + (u + F.lit(0.5)) * F.col("__k"))
+    heights = by_column.select(*keep, "__x", "__sy", "__ey", "__k",
+                               y_in.alias("__yi"), y_out.alias("__yo"))
+
+    def snap(name: str) -> F.Column:
+        # floor(v + 0.5) instead of round(): round() on doubles goes through BigDecimal.
+        v = F.col(name)
+        r = F.floor(v + F.lit(0.5)).cast("double")
+        return F.when(F.abs(v - r) < F.lit(corner), r).otherwise(v)
+
+    snapped = heights.select(*keep, "__x", "__sy", "__ey", "__k",
+                             snap("__yi").alias("__a"), snap("__yo").alias("__b"))
+    lo, hi = F.least("__a", "__b"), F.greatest("__a", "__b")
+    bounds = snapped.select(*keep, "__x", "__sy", "__ey", "__k",
+                            lo.alias("__lo"), hi.alias("__hi"))
+    vertical = F.col("__k").isNull()
+    y_from = F.when(vertical, F.least("__sy", "__ey")).otherwise(F.floor("__lo"))
+    y_to = F.when(vertical, F.greatest("__sy", "__ey")).otherwise(
+        F.greatest(F.when(F.col("__hi") > F.col("__lo"), F.ceil("__hi") - 1)
+                   .otherwise(F.floor("__lo")), F.floor("__lo")))
+    rows = bounds.select(*keep, "__x", F.explode(F.sequence(y_from.cast("long"), y_to.cast("long")))
+                         .alias("__y"))
+    return rows.select(*keep, (F.col("__x") + F.lit(columns) * F.col("__y")).cast("int").alias("cell"))
 
 
 def route_cell_traffic(rides: DataFrame, corner: float = 0.05, grid: Grid = NYC) -> DataFrame:
     """Rides whose straight path from pickup to drop-off crosses each cell.
 
-    The cell walk is a small per-ride helper run on Arrow batches; exploding
-    its cells and counting them per cell stays in Spark (partial, then final
-    aggregation).
+    Each START in the box expands to the cells on its path, which are counted
+    per cell with a partial aggregation in the same stage, so only
+    per-partition counts are shuffled.
     """
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def walk(sc: pd.Series, ec: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(sc, ec):
-            out.append(route_cells(int(a) % grid.columns, int(a) // grid.columns,
-                                   int(b) % grid.columns, int(b) // grid.columns, corner,
-                                   grid.columns))
-        return pd.Series(out)
-
-    starts = starts_in_box(rides, grid).select("ride_id", "start_cell", "end_cell")
-    return (starts.select("ride_id", F.explode(F.array_distinct(walk("start_cell", "end_cell")))
-                          .alias("cell"))
-            .groupBy("cell").agg(F.count(F.lit(1)).alias("rides")))
+    # Every ride expands to hundreds of cells: spread the (small) pairs over
+    # the cluster first, so the expansion never runs in a few scan tasks.
+    spark = rides.sparkSession
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    starts = starts_in_box(rides, grid).select("start_cell", "end_cell").repartition(spread)
+    cells = route_cell_rows(starts, corner=corner, columns=grid.columns)
+    return cells.groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
