@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import CLICK_TIME_PATTERN
 
+__all__ = ["CLICK_TIME_PATTERN", "WINDOW", "click_counts", "statistics_message", "click_message",
+           "encode_clicks", "page_peak_window", "top_pages_per_day"]
+
 WINDOW = "15 seconds"
 
 

@@ -20,6 +20,11 @@ _SMALL = StructType([StructField("tx_id", LongType()), StructField("ts", Timesta
                      StructField("amount", DoubleType()), StructField("clock_ms", LongType())])
 
 
+def _int(v):
+    """A nullable integer from pandas (which widens integer columns with nulls to float)."""
+    return None if v is None or pd.isna(v) else int(v)
+
+
 def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     parts = [c for c in chunks if len(c)]
     if not parts:
@@ -60,7 +65,7 @@ class FraudDetector(StatefulProcessor):
                 if gap_ms < self.within_ms:
                     out.append((key[0], prev[0], tx_id, prev[1], ts, prev[2], amount))
             if amount is not None and amount == amount and amount < self.small:
-                prev = (tx_id, ts, float(amount), now_ms)
+                prev = (_int(tx_id), ts, float(amount), now_ms)
             else:
                 prev = None
         if prev is None:
@@ -117,16 +122,19 @@ class LongRideAlerts(StatefulProcessor):
             return True
         return self._ms(end_time) <= self._ms(start_time) + self.timeout_ms
 
-    def _finish(self) -> None:
+    def _finish(self, now_ms: int) -> None:
+        """The ride closed or alerted: keep only a marker until ``ttl_ms`` has passed."""
         for t in self.handle.listTimers():
             self.handle.deleteTimer(t)
         self.start.clear()
         self.end.clear()
         self.done.update((True,))
+        self.handle.registerTimer(max(now_ms, 0) + self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         if self.done.exists():
             return iter([])
+        now_ms = timerValues.getCurrentWatermarkInMs()
         batch = _rows(rows, ["arrival_time", "is_start"])
         for r in batch.itertuples(index=False):
             if r.is_start:
@@ -134,31 +142,36 @@ class LongRideAlerts(StatefulProcessor):
                     continue
                 end = self.end.get()[0] if self.end.exists() else None
                 if end is not None and self._closes(r.start_time, end):
-                    self._finish()
+                    self._finish(now_ms)
                     return iter([])
-                self.start.update((r.start_time, r.taxi_id, r.driver_id, r.start_lon, r.start_lat))
+                self.start.update((r.start_time, _int(r.taxi_id), _int(r.driver_id),
+                                   r.start_lon, r.start_lat))
                 for t in self.handle.listTimers():
                     self.handle.deleteTimer(t)
                 self.handle.registerTimer(self._ms(r.start_time) + self.timeout_ms)
             else:
                 if self.start.exists():
                     if self._closes(self.start.get()[0], r.end_time):
-                        self._finish()
+                        self._finish(now_ms)
                         return iter([])
-                elif not self.end.exists():
+                elif not self.end.exists() or r.end_time < self.end.get()[0]:
+                    # Keep the earliest END seen before the START: it closes the most.
+                    if not self.end.exists():
+                        self.handle.registerTimer(self._ms(r.end_time) + self.ttl_ms)
                     self.end.update((r.end_time,))
-                    self.handle.registerTimer(self._ms(r.end_time) + self.ttl_ms)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if self.start.exists():
             s = self.start.get()
-            self._finish()
+            self._finish(expiredTimerInfo.getExpiryTimeInMs())
             yield pd.DataFrame([(key[0], s[0], s[1], s[2], s[3], s[4])],
                                columns=["ride_id", "start_time", "taxi_id", "driver_id",
                                         "start_lon", "start_lat"])
         else:
+            # A lone END or a finished ride whose grace period is over: drop all state.
             self.end.clear()
+            self.done.clear()
 
     def close(self) -> None:
         pass
@@ -198,11 +211,11 @@ class PairOnce(StatefulProcessor):
         for r in batch.itertuples(index=False):
             if r.side == 0:
                 if fare is not None:
-                    out.append((key[0], r.taxi_id, r.driver_id, r.start_time, fare[0], fare[1],
-                                fare[2], fare[3], r.arrival_time, fare[4]))
+                    out.append((key[0], _int(r.taxi_id), _int(r.driver_id), r.start_time, fare[0],
+                                fare[1], fare[2], fare[3], r.arrival_time, fare[4]))
                     fare = None
                 else:
-                    ride = (r.taxi_id, r.driver_id, r.start_time, r.arrival_time)
+                    ride = (_int(r.taxi_id), _int(r.driver_id), r.start_time, r.arrival_time)
             else:
                 if ride is not None:
                     out.append((key[0], ride[0], ride[1], ride[2], r.payment_type, r.tip, r.tolls,
@@ -218,9 +231,12 @@ class PairOnce(StatefulProcessor):
         if self.ttl_ms and (ride is not None or fare is not None):
             self.handle.registerTimer(timerValues.getCurrentWatermarkInMs() + self.ttl_ms)
         if out:
-            yield pd.DataFrame(out, columns=["ride_id", "taxi_id", "driver_id", "start_time",
-                                             "payment_type", "tip", "tolls", "total_fare",
-                                             "ride_arrival", "fare_arrival"])
+            frame = pd.DataFrame(out, columns=["ride_id", "taxi_id", "driver_id", "start_time",
+                                               "payment_type", "tip", "tolls", "total_fare",
+                                               "ride_arrival", "fare_arrival"])
+            for c in ("taxi_id", "driver_id"):
+                frame[c] = frame[c].astype("Int64")
+            yield frame
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.ride.clear()
