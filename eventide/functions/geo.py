@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,18 +43,54 @@ def _d(c: Column | str) -> Column:
     return col.cast("double")
 
 
-def in_box(lon: Column | str, lat: Column | str, grid: Grid = NYC) -> Column:
+def float_range(lo: float, hi: float) -> tuple[float, float]:
+    """Float32 bounds equivalent to a double range for float inputs.
+
+    For any 32-bit float f: lo <= double(f) <= hi exactly when
+    flo <= f <= fhi. Comparing the float column with float literals keeps the
+    predicate pushable to the Parquet scan (no cast on the column).
+    """
+    flo, fhi = np.float32(lo), np.float32(hi)
+    if float(flo) < lo:
+        flo = np.nextafter(flo, np.float32(np.inf))
+    if float(fhi) > hi:
+        fhi = np.nextafter(fhi, np.float32(-np.inf))
+    return float(flo), float(fhi)
+
+
+def _between(col: Column, lo: float, hi: float, float_input: bool) -> Column:
+    # NaN compares above every number in Spark, so the upper bound rejects it;
+    # a null gives null, which a filter drops.
+    if float_input:
+        flo, fhi = float_range(lo, hi)
+        return (col >= F.lit(flo).cast("float")) & (col <= F.lit(fhi).cast("float"))
+    return (col.cast("double") >= F.lit(lo)) & (col.cast("double") <= F.lit(hi))
+
+
+def in_box_predicate(lon: Column | str, lat: Column | str, grid: Grid = NYC,
+                     float_input: bool = True) -> Column:
+    """Filter predicate: the point lies in the box, edges included (null for null input).
+
+    ``float_input`` states that the columns are 32-bit floats widened exactly
+    to double: the test then runs on the floats themselves and reaches the
+    Parquet scan.
+    """
+    lon_c = F.col(lon) if isinstance(lon, str) else lon
+    lat_c = F.col(lat) if isinstance(lat, str) else lat
+    return (_between(lon_c, grid.west, grid.east, float_input)
+            & _between(lat_c, grid.south, grid.north, float_input))
+
+
+def in_box(lon: Column | str, lat: Column | str, grid: Grid = NYC,
+           float_input: bool = True) -> Column:
     """True when the point lies in the box, edges included; null/NaN give false."""
-    lon_d, lat_d = _d(lon), _d(lat)
-    ok = (lon_d.isNotNull() & lat_d.isNotNull() & ~F.isnan(lon_d) & ~F.isnan(lat_d)
-          & (lon_d >= F.lit(grid.west)) & (lon_d <= F.lit(grid.east))
-          & (lat_d >= F.lit(grid.south)) & (lat_d <= F.lit(grid.north)))
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(in_box_predicate(lon, lat, grid, float_input), F.lit(False))
 
 
 def ride_in_box(grid: Grid = NYC) -> Column:
-    """Both ends of a ride event inside the box (the ride cleansing rule)."""
-    return (in_box("start_lon", "start_lat", grid) & in_box("end_lon", "end_lat", grid))
+    """Both ends of a ride event inside the box (the ride cleansing rule), as a filter."""
+    return (in_box_predicate("start_lon", "start_lat", grid)
+            & in_box_predicate("end_lon", "end_lat", grid))
 
 
 def cell_x(lon: Column | str, grid: Grid = NYC) -> Column:

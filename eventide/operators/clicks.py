@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import CLICK_TIME_PATTERN
+from eventide.operators.ordered import top_k_per_group
 
 __all__ = ["CLICK_TIME_PATTERN", "WINDOW", "click_counts", "statistics_message", "click_message",
            "encode_clicks", "page_peak_window", "top_pages_per_day"]
@@ -55,11 +56,11 @@ def top_pages_per_day(clicks: DataFrame, k: int = 10) -> DataFrame:
     """The k most clicked pages per UTC day, ranked by clicks then page.
 
     Counts per (day, page) are exact and partially aggregated map-side; the
-    ranking window sees one row per page and day.
+    ranking is two-level (see ``top_k_per_group``), so a day with a very long
+    tail of pages is cut down in parallel.
     """
     counts = (clicks.groupBy(F.to_date("click_time").alias("day"), "page")
               .agg(F.count(F.lit(1)).alias("clicks")))
-    w = Window.partitionBy("day").orderBy(F.col("clicks").desc(), F.col("page"))
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("day", "rank", "page", F.col("clicks").cast("double").alias("clicks")))
+    ranked = top_k_per_group(counts, ["day"], [F.col("clicks").desc(), F.col("page")], k,
+                             spread_by="page")
+    return ranked.select("day", "rank", "page", F.col("clicks").cast("double").alias("clicks"))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.geo import (NYC, Grid, cell_centre_lat, cell_centre_lon, flat_km,
                                     heading)
+from eventide.operators.ordered import top_k_per_group
 from eventide.operators.rides import starts_in_box, with_position_phase
 
 
@@ -29,14 +30,14 @@ def top_pickup_cells_per_hour(rides: DataFrame, k: int = 3, grid: Grid = NYC) ->
     """The k busiest pickup cells of every hour, ranked by pickups then cell id.
 
     Pickups are first summed per (hour, cell) with map-side partial
-    aggregation; the ranking window then sees one row per cell and hour.
+    aggregation; the ranking is two-level (see ``top_k_per_group``).
     """
     counts = (starts_in_box(rides, grid)
               .groupBy(F.date_trunc("hour", "start_time").alias("hour"), "start_cell")
               .agg(F.count(F.lit(1)).alias("pickups")))
-    w = Window.partitionBy("hour").orderBy(F.col("pickups").desc(), F.col("start_cell"))
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("hour", F.col("rank").cast("int"), "start_cell", "pickups"))
+    ranked = top_k_per_group(counts, ["hour"], [F.col("pickups").desc(), F.col("start_cell")], k,
+                             spread_by="start_cell")
+    return ranked.select("hour", "rank", "start_cell", "pickups")
 
 
 def ride_distances(rides: DataFrame, compat: bool = True) -> DataFrame:

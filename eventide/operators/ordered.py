@@ -107,3 +107,38 @@ def previous_row(df: DataFrame, key: Sequence[str], order: Sequence[str | Column
                              F.when(F.col(_POS) == 1, F.col(f"__tail.{c}"))
                              .otherwise(F.col(f"{prefix}{c}")))
     return out.drop(_B, _POS, "__tail")
+
+
+def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str | Column],
+                bucket: Column, value: str, name: str = "running_total") -> DataFrame:
+    """Running total of ``value`` per key in ``order`` (nulls add nothing).
+
+    Totals of earlier buckets come from a per-(key, bucket) summary, so a hot
+    key is summed in parallel across its buckets.
+    """
+    staged = df.withColumn(_B, bucket)
+    upto = Window.partitionBy(*key, _B).orderBy(*_cols(order)).rowsBetween(
+        Window.unboundedPreceding, 0)
+    staged = staged.withColumn("__run", F.coalesce(F.sum(value).over(upto), F.lit(0)))
+    totals = staged.groupBy(*key, _B).agg(F.coalesce(F.sum(value), F.lit(0)).alias("__t"))
+    before = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*key, _B, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    out = _join_summary(staged, offsets, key)
+    return out.withColumn(name, F.col("__run") + F.col("__off")).drop(_B, "__run", "__off")
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
+                    spread_by: str, buckets: int = 64, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group in ``order``, numbered 1..k.
+
+    Exact and skew-safe: rows are first ranked within (group, hash bucket of
+    ``spread_by``), keeping k per bucket, so a group with very many rows is
+    cut down in parallel; the final ranking sees at most ``buckets * k`` rows
+    per group.
+    """
+    sub = F.pmod(F.xxhash64(spread_by), F.lit(buckets))
+    first = Window.partitionBy(*group, sub).orderBy(*order)
+    candidates = df.withColumn("__r", F.row_number().over(first)).where(F.col("__r") <= k)
+    final = Window.partitionBy(*group).orderBy(*order)
+    return (candidates.withColumn(rank, F.row_number().over(final).cast("int"))
+            .where(F.col(rank) <= k).drop("__r"))

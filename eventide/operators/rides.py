@@ -127,7 +127,7 @@ def validate_rides(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
         F.col("end_time") < F.col("start_time"))
     copies = Window.partitionBy(*RIDE_COLUMNS, "arrival_time").orderBy("ride_id")
     reason = (F.when(_position_problem(), F.lit("null_position"))
-              .when(~ride_in_box(grid), F.lit("outside_box"))
+              .when(~F.coalesce(ride_in_box(grid), F.lit(False)), F.lit("outside_box"))
               .when(bad_end, F.lit("bad_end_time"))
               .when(F.col("passenger_cnt").isNull()
                     | ~F.col("passenger_cnt").between(0, 6), F.lit("bad_passengers"))

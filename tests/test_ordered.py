@@ -6,7 +6,8 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import previous_row, running_best, sequence_number
+from eventide.operators.ordered import (previous_row, running_best, running_sum, sequence_number,
+                                        top_k_per_group)
 
 
 def _data(spark, n=3000, seed=3):
@@ -52,3 +53,24 @@ def test_previous_row_crosses_buckets(spark):
     want = dict(zip(pdf.id, pdf.prev_id))
     for i, p in zip(got.id, got.prev_id):
         assert (pd.isna(p) and pd.isna(want[i])) or p == want[i]
+
+
+def test_running_sum_matches_window(spark):
+    df = _data(spark)
+    got = running_sum(df, ["k"], ["t", "id"], F.floor(F.col("t") / 29), "v", "total")
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("total", F.coalesce(F.sum("v").over(w), F.lit(0)))
+    cols = ["k", "id", "total"]
+    a = got.select(cols).toPandas().sort_values(cols).reset_index(drop=True)
+    b = want.select(cols).toPandas().sort_values(cols).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_top_k_matches_single_ranking(spark):
+    df = _data(spark, n=5000)
+    order = [F.col("t").desc(), F.col("id")]
+    got = top_k_per_group(df, ["k"], order, 3, spread_by="id", buckets=7).select("k", "rank", "id")
+    w = Window.partitionBy("k").orderBy(*order)
+    want = (df.withColumn("rank", F.row_number().over(w)).where("rank <= 3")
+            .select("k", F.col("rank").cast("int"), "id"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
