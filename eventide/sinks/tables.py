@@ -35,3 +35,14 @@ def write_table(df: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
     """Write a Parquet table and return it as read back (lineage cut at the table)."""
     df.write.mode(mode).parquet(out)
     return df.sparkSession.read.parquet(out)
+
+
+def insert_into_table(query: DataFrame, target: str, overwrite: bool = False) -> None:
+    """Insert a query's rows into a named catalog table (columns matched by position)."""
+    query.write.insertInto(target, overwrite=overwrite)
+
+
+def stream_into_table(query: DataFrame, target: str, checkpoint: str, mode: str = "append"):
+    """Continuously insert a streaming query's rows into a named catalog table."""
+    return (query.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+            .toTable(target))

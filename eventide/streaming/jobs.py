@@ -22,8 +22,9 @@ from eventide.operators.extend import keyed_process
 from eventide.sinks.upsert import foreach_batch_upsert
 from eventide.sources import feeds
 from eventide.streaming.heartbeats import MARK, count_data
-from eventide.streaming.processors import (FRAUD_ALERT_SCHEMA, LONG_RIDE_SCHEMA, PAIR_SCHEMA,
-                                           FraudDetector, LongRideAlerts, PairOnce)
+from eventide.streaming.processors import (FRAUD_ALERT_SCHEMA, HOURLY_TIPS_SCHEMA,
+                                           LONG_RIDE_SCHEMA, PAIR_SCHEMA, FraudDetector,
+                                           LongRideAlerts, PairOnce, WindowSumTimers)
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None,
@@ -162,3 +163,17 @@ def windowed_word_count_stream(lines: DataFrame, out_path: str, checkpoint: str,
     timed = lines.withWatermark(clock, "0 seconds")
     counts = TX.windowed_word_counts(timed, size, clock)
     return _start(counts, "append", checkpoint, trigger, path=out_path)
+
+
+def timer_window_sum_stream(fares: DataFrame, out_path: str, checkpoint: str,
+                            size_ms: int = 3_600_000, delay: str = "0 seconds",
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Hourly tips per driver from map state and one timer per window (append).
+
+    Stricter than ``hourly_tips_stream``: a fare at or behind the watermark is
+    dropped even if its hour is still open.
+    """
+    timed = fares.select("driver_id", "start_time", "tip").withWatermark("start_time", delay)
+    sums = keyed_process(timed, ["driver_id"], WindowSumTimers(size_ms), HOURLY_TIPS_SCHEMA,
+                         time_mode="EventTime")
+    return _start(sums, "append", checkpoint, trigger, path=out_path)

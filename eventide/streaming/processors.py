@@ -245,3 +245,53 @@ class PairOnce(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+HOURLY_TIPS_SCHEMA = "window_end timestamp, driver_id long, tips double"
+
+
+class WindowSumTimers(StatefulProcessor):
+    """Per-key sums per tumbling window kept in map state, emitted by event-time timers.
+
+    Every window gets one timer at its end minus 1 ms; when the watermark
+    passes it the window's sum is emitted (labelled by the window end) and
+    removed from state. Rows at or behind the watermark never reach the
+    processor, even when their window is still open.
+    """
+
+    def __init__(self, size_ms: int = 3_600_000, time_col: str = "start_time",
+                 value_col: str = "tip"):
+        self.size_ms, self.time_col, self.value_col = size_ms, time_col, value_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.sums = handle.getMapState("sums", StructType([StructField("end_ms", LongType())]),
+                                       StructType([StructField("total", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            pdf = pdf[pdf[self.value_col].notna()]
+            if not len(pdf):
+                continue
+            ms = pdf[self.time_col].astype("datetime64[us]").astype("int64") // 1000
+            ends = (ms - ms % self.size_ms + self.size_ms).to_numpy()
+            values = pdf[self.value_col].astype(float).to_numpy()
+            for end, total in pd.Series(values).groupby(ends).sum().items():
+                end = int(end)
+                if self.sums.containsKey((end,)):
+                    self.sums.updateValue((end,), (self.sums.getValue((end,))[0] + float(total),))
+                else:
+                    self.sums.updateValue((end,), (float(total),))
+                    self.handle.registerTimer(end - 1)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        end = expiredTimerInfo.getExpiryTimeInMs() + 1
+        if self.sums.containsKey((end,)):
+            total = self.sums.getValue((end,))[0]
+            self.sums.removeKey((end,))
+            yield pd.DataFrame({"window_end": [pd.Timestamp(end, unit="ms")],
+                                "driver_id": [key[0]], "tips": [total]})
+
+    def close(self) -> None:
+        pass

@@ -141,3 +141,17 @@ def test_rides_and_fares_stream(spark):
     got = spark.read.parquet(f"{base}/out").toPandas()
     want = FR.pair_once(rides, fares).toPandas()
     assert_same_rows(got[list(want.columns)], want)
+
+
+def test_timer_window_sum_stream(spark):
+    fares = read_table(spark, _tables(), "taxi_fares")
+    base = _scratch(spark, "timers")
+    src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
+    _stage(fares, "start_time", src, 4)
+    beat = spark.createDataFrame([(-1, -1, -1, FAR, None, None, 0.0, 0.0, FAR)], TABLE_SCHEMAS["taxi_fares"])
+    beat.write.mode("append").parquet(src)
+    jobs.timer_window_sum_stream(_stream(spark, src, "taxi_fares"), out, ckpt,
+                                 trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(out).toPandas()
+    want = FR.hourly_tips(fares).toPandas()
+    assert_same_rows(got[list(want.columns)], want)
