@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.timefmt import CLICK_TIME_PATTERN, PLAIN_TIME_PATTERN
 from eventide.schemas import CLICK_MESSAGE, PAYMENT_MESSAGE
@@ -22,12 +23,18 @@ TRANSACTION_CSV = r"^\s*(-?\d+)\s*,\s*(-?\d+)\s*,\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per (topic_partition, msg_offset); redeliveries are exact copies.
+    """One row per (topic_partition, msg_offset); redeliveries are exact copies."""
+    return feed.dropDuplicates(POSITION)
+
+
+def by_position(feed: DataFrame) -> DataFrame:
+    """Hash-partition messages by position: the one shuffle that de-duplication needs.
 
-    Decoders run before this wherever possible, so the shuffle carries the
-    narrow decoded columns instead of the raw message text.
+    Decoding after it runs in parallel however the feed was stored, and every
+    later use of the decoded feed (rows, per-minute watermarks, quarantine)
+    shares this exchange instead of re-reading and re-shuffling the feed.
     """
-    return feed.dropDuplicates(POSITION)
+    return feed.repartition(*POSITION)
 
 
 def _csv_field(value: Column, idx: int) -> Column:
@@ -63,10 +70,11 @@ def decode_transactions(feed: DataFrame) -> DataFrame:
 
 def valid_transactions(feed: DataFrame) -> DataFrame:
     """Decoded transactions of distinct, decodable messages."""
-    return distinct_messages(
-        decode_transactions(feed).where("ok")
-        .select("topic_partition", "msg_offset", "account_id", "amount",
-                "transaction_time", "msg_time"))
+    # De-duplicate before filtering: a filter on the de-duplicated rows cannot
+    # be pushed below the shuffle, so decoding runs once, after it, in parallel.
+    return (distinct_messages(decode_transactions(by_position(feed))).where("ok")
+            .select("topic_partition", "msg_offset", "account_id", "amount",
+                    "transaction_time", "msg_time"))
 
 
 def is_json_object(value: Column) -> Column:
@@ -74,16 +82,32 @@ def is_json_object(value: Column) -> Column:
     return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
 
 
+CORRUPT = "_corrupt_record"
+
+
+def parse_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """Parse once: (fields, ok) where ok is true exactly for a JSON object.
+
+    Text that is not an object (fragment, array, scalar) lands in a corrupt
+    record column instead of the fields; empty or null text gives null.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(value, with_corrupt, {"mode": "PERMISSIVE",
+                                                "columnNameOfCorruptRecord": CORRUPT})
+    ok = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    return parsed, ok
+
+
 def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
     """JSON click messages to (click_time, page) plus ``ok``.
 
     The default pattern is a 12-hour clock without a marker, so hour 12 reads
     as 0. The page is kept exactly as sent.
     """
-    parsed = F.from_json(F.col("msg_value"), CLICK_MESSAGE)
+    parsed, is_object = parse_object(F.col("msg_value"), CLICK_MESSAGE)
     click_time = F.try_to_timestamp(parsed["timestamp"], F.lit(time_pattern))
     page = parsed["page"]
-    ok = is_json_object(F.col("msg_value")) & click_time.isNotNull() & page.isNotNull()
+    ok = is_object & click_time.isNotNull() & page.isNotNull()
     return feed.select(
         "topic_partition", "msg_offset",
         F.when(ok, click_time).alias("click_time"),
@@ -94,15 +118,13 @@ def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> Da
 
 
 def valid_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
-    return distinct_messages(
-        decode_clicks(feed, time_pattern).where("ok")
-        .select("topic_partition", "msg_offset", "click_time", "page", "msg_time"))
+    return (distinct_messages(decode_clicks(by_position(feed), time_pattern)).where("ok")
+            .select("topic_partition", "msg_offset", "click_time", "page", "msg_time"))
 
 
 def decode_payments(feed: DataFrame) -> DataFrame:
     """JSON payment messages to typed rows; ``ok`` is false only for non-objects."""
-    parsed = F.from_json(F.col("msg_value"), PAYMENT_MESSAGE)
-    ok = is_json_object(F.col("msg_value"))
+    parsed, ok = parse_object(F.col("msg_value"), PAYMENT_MESSAGE)
     return feed.select(
         "topic_partition", "msg_offset",
         F.when(ok, parsed["createTime"]).alias("create_time"),
@@ -116,4 +138,4 @@ def decode_payments(feed: DataFrame) -> DataFrame:
 
 
 def valid_payments(feed: DataFrame) -> DataFrame:
-    return distinct_messages(decode_payments(feed).where("ok").drop("ok"))
+    return distinct_messages(decode_payments(by_position(feed))).where("ok").drop("ok")
