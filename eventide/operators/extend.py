@@ -39,6 +39,12 @@ def apply_scalar_udf(df: DataFrame, udf, inputs: Sequence[str], output: str | No
     return df.withColumn(output or "value", value)
 
 
+def _python_parallelism(df: DataFrame) -> int:
+    """Partitions for a Python stage: an explicit count, which adaptive execution
+    keeps (it would otherwise coalesce small shuffles into a single Python task)."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _window_start(time_col: str, size_us: int) -> Column:
     us = F.unix_micros(F.col(time_col))
     return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)))
@@ -92,7 +98,7 @@ def window_aggregate(df: DataFrame, key: str, time_col: str, size: str,
                                 "value": [result(a) for a in accs.values()]})
 
     merged = (staged.mapInPandas(partials, partial_schema)
-              .repartition("k", "w")
+              .repartition(_python_parallelism(df), "k", "w")
               .mapInPandas(final, f"k {key_type}, w timestamp, value {result_type}"))
     return merged.select(F.col("k").alias(key), F.col("w").alias("window_start"),
                          F.timestamp_micros(F.unix_micros("w") + F.lit(size_us)).alias("window_end"),
@@ -118,7 +124,10 @@ def window_reduce(df: DataFrame, key: str, time_col: str, size: str,
 def window_apply(df: DataFrame, key: str, time_col: str, size: str,
                  fn: Callable[[Any, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
                  schema: str) -> DataFrame:
-    """Pass all rows of one key and window to ``fn(key, start, end, rows) -> rows``.
+    """Pass all rows of one key and window to ``fn(key, start, end, rows)``.
+
+    ``fn`` returns a DataFrame of output rows, or a dict for a single row
+    (cheaper: single rows are gathered into one frame per batch).
 
     This is the buffering form: the whole (key, window) group meets in one
     call, so its size is bounded by one key's rows in one window. Groups are
@@ -127,7 +136,7 @@ def window_apply(df: DataFrame, key: str, time_col: str, size: str,
     size_us = _size_us(size)
     step = pd.Timedelta(microseconds=size_us)
     staged = (df.withColumn("__w", _window_start(time_col, size_us))
-              .repartition(key, "__w").sortWithinPartitions(key, "__w"))
+              .repartition(_python_parallelism(df), key, "__w").sortWithinPartitions(key, "__w"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Sorted by (key, window): a group is complete once the next one starts,
@@ -136,10 +145,16 @@ def window_apply(df: DataFrame, key: str, time_col: str, size: str,
         done: list[pd.DataFrame] = []
         current = None
 
+        singles: list[dict] = []
+
         def flush() -> None:
             rows = pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]
             start = rows["__w"].iloc[0]
-            done.append(fn(rows[key].iloc[0], start, start + step, rows.drop(columns=["__w"])))
+            out = fn(rows[key].iloc[0], start, start + step, rows.drop(columns=["__w"]))
+            if isinstance(out, dict):
+                singles.append(out)
+            elif out is not None and len(out):
+                done.append(out)
 
         for pdf in batches:
             pdf = pdf.reset_index(drop=True)
@@ -152,11 +167,16 @@ def window_apply(df: DataFrame, key: str, time_col: str, size: str,
                     pending = []
                 pending.append(pdf.iloc[lo:hi])
                 current = ident
-            if len(done) >= 256:
+            if len(done) + len(singles) >= 4096:
+                if singles:
+                    done.append(pd.DataFrame(singles))
+                    singles.clear()
                 yield pd.concat(done, ignore_index=True)
                 done = []
         if pending:
             flush()
+        if singles:
+            done.append(pd.DataFrame(singles))
         if done:
             yield pd.concat(done, ignore_index=True)
 
@@ -186,6 +206,6 @@ def keyed_process(df: DataFrame, key: Sequence[str], processor, output_schema: s
     spark = df.sparkSession
     spark.streams.active  # the state store coordinator lives in the stream manager
     if order and not df.isStreaming:
-        df = df.repartition(*key).sortWithinPartitions(*key, *order)
+        df = df.repartition(_python_parallelism(df), *key).sortWithinPartitions(*key, *order)
     return df.groupBy(*key).transformWithStateInPandas(processor, output_schema, output_mode,
                                                        time_mode)

@@ -59,11 +59,10 @@ def window_apply_udf(spark: SparkSession, tables: str) -> DataFrame:
     """A user function sees each driver's fares of one hour: count, tip sum and largest tip."""
     fares = read_table(spark, tables, "taxi_fares").select("driver_id", "start_time", "tip")
 
-    def summarize(driver, start, end, rows: pd.DataFrame) -> pd.DataFrame:
+    def summarize(driver, start, end, rows: pd.DataFrame) -> dict:
         tips = rows["tip"].dropna().astype(float)
-        return pd.DataFrame({"driver_id": [driver], "window_end": [end], "fares": [len(rows)],
-                             "tips": [float(tips.sum())],
-                             "max_tip": [float(tips.max()) if len(tips) else None]})
+        return {"driver_id": driver, "window_end": end, "fares": len(rows),
+                "tips": float(tips.sum()), "max_tip": float(tips.max()) if len(tips) else None}
 
     return X.window_apply(fares, "driver_id", "start_time", "1 hour", summarize,
                           "driver_id long, window_end timestamp, fares long, tips double, "
