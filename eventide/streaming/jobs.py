@@ -23,8 +23,9 @@ from eventide.sinks.upsert import foreach_batch_upsert
 from eventide.sources import feeds
 from eventide.streaming.heartbeats import MARK, count_data
 from eventide.streaming.processors import (FRAUD_ALERT_SCHEMA, HOURLY_TIPS_SCHEMA,
-                                           LONG_RIDE_SCHEMA, PAIR_SCHEMA, FraudDetector,
-                                           LongRideAlerts, PairOnce, WindowSumTimers)
+                                           LONG_RIDE_SCHEMA, PAIR_SCHEMA, RUNNING_COUNT_SCHEMA,
+                                           FraudDetector, LongRideAlerts, PairOnce, RunningCount,
+                                           WindowSumTimers)
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None,
@@ -177,3 +178,11 @@ def timer_window_sum_stream(fares: DataFrame, out_path: str, checkpoint: str,
     sums = keyed_process(timed, ["driver_id"], WindowSumTimers(size_ms), HOURLY_TIPS_SCHEMA,
                          time_mode="EventTime")
     return _start(sums, "append", checkpoint, trigger, path=out_path)
+
+
+def word_running_count_stream(lines: DataFrame, out_path: str, checkpoint: str,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Every intermediate word count, one row per occurrence, as lines stream in."""
+    occurrences = TX.tokenize_lines(lines)
+    counts = keyed_process(occurrences, ["word"], RunningCount(), RUNNING_COUNT_SCHEMA)
+    return _start(counts, "append", checkpoint, trigger, path=out_path)

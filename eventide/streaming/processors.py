@@ -295,3 +295,31 @@ class WindowSumTimers(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+RUNNING_COUNT_SCHEMA = "line_id long, position int, word string, running_count long"
+
+
+class RunningCount(StatefulProcessor):
+    """Every intermediate count of a key, one output row per occurrence.
+
+    The count lives in value state; each micro-batch's occurrences of the
+    key are taken in (line_id, position) order.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _rows(rows, ["line_id", "position"])
+        if not len(batch):
+            return
+        start = self.count.get()[0] if self.count.exists() else 0
+        counts = start + pd.RangeIndex(1, len(batch) + 1).to_numpy()
+        self.count.update((int(counts[-1]),))
+        yield pd.DataFrame({"line_id": batch["line_id"].to_numpy(),
+                            "position": batch["position"].to_numpy(),
+                            "word": key[0], "running_count": counts})
+
+    def close(self) -> None:
+        pass

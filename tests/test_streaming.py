@@ -155,3 +155,26 @@ def test_timer_window_sum_stream(spark):
     got = spark.read.parquet(out).toPandas()
     want = FR.hourly_tips(fares).toPandas()
     assert_same_rows(got[list(want.columns)], want)
+
+
+def test_word_running_count_stream(spark):
+    from eventide.operators.text import word_running_count
+    lines = read_table(spark, _tables(), "text_lines")
+    base = _scratch(spark, "words")
+    _stage(lines, "line_id", f"{base}/src", 4)
+    jobs.word_running_count_stream(_stream(spark, f"{base}/src", "text_lines"), f"{base}/out",
+                                   f"{base}/ckpt", trigger=ONCE).awaitTermination()
+    got = spark.read.parquet(f"{base}/out").toPandas()
+    want = word_running_count(lines).toPandas()
+    assert_same_rows(got[list(want.columns)], want)
+
+
+def test_merge_statement_text():
+    from eventide.sinks.jdbc import merge_statement
+    sql = merge_statement("spend_report", "spend_report_staging", ["account_id", "log_ts"],
+                          ["account_id", "log_ts", "amount"])
+    assert sql == ("MERGE INTO spend_report t USING spend_report_staging s ON "
+                   "(t.account_id = s.account_id AND t.log_ts = s.log_ts) "
+                   "WHEN MATCHED THEN UPDATE SET amount = s.amount "
+                   "WHEN NOT MATCHED THEN INSERT (account_id, log_ts, amount) "
+                   "VALUES (s.account_id, s.log_ts, s.amount)")
