@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.geo import NYC, Grid
-from eventide.operators.rides import rides_by_phase, starts_in_box
+from eventide.operators.rides import (RIDE_COLUMNS, cleanse_rides, first_arrival_per_ride,
+                                      rides_by_phase, with_cells)
 
 HOUR = "1 hour"
 
@@ -134,12 +135,9 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 def cell_hourly_revenue(rides: DataFrame, fares: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Revenue, tips and rides per pickup cell and hour of in-box rides with a fare."""
-    from eventide.operators.rides import RIDE_COLUMNS, first_arrival_per_ride, with_cells
-    from eventide.operators.rides import cleanse_rides as _cleanse
-
     # The ride's first START decides its cell and hour; it must lie in the box.
     first = first_arrival_per_ride(rides_by_phase(rides, True), RIDE_COLUMNS + ["arrival_time"])
-    starts = with_cells(_cleanse(first, grid), grid).select("ride_id", "start_cell", "start_time")
+    starts = with_cells(cleanse_rides(first, grid), grid).select("ride_id", "start_cell", "start_time")
     final = final_fares(fares).select("ride_id", "total_fare", "tip")
     joined = starts.join(final, "ride_id")
     return (joined.groupBy("start_cell", F.date_trunc("hour", "start_time").alias("hour"))

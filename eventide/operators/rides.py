@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.geo import NYC, Grid, cell_id, in_box, ride_in_box
+from eventide.functions.geo import NYC, Grid, cell_id, ride_in_box
 from eventide.functions.timefmt import iso_utc, minutes_between, shortest_decimal
 from eventide.operators.ordered import running_best, sequence_number
 
@@ -176,5 +176,3 @@ def starts_in_box(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """START events with both ends in the box, with their cells."""
     return enrich_with_cells(rides_by_phase(rides, True), grid)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["in_box"]
