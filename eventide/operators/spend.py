@@ -26,16 +26,15 @@ def merge_by_key(prior: DataFrame, updates: DataFrame, key: list[str]) -> DataFr
     """Keyed upsert: rows of ``updates`` replace prior rows with the same key.
 
     Both sides are tagged and unioned, then one aggregation per key keeps the
-    update when there is one. Each input is read once and the shuffle is a
-    partial-then-final aggregation; running the merge twice with the same
-    updates gives the same table.
+    update when there is one (keys are unique on each side, so every value
+    column takes the row with the larger tag). Each input is read once, the
+    aggregation is hash-based with a partial step before the shuffle, and
+    running the merge twice with the same updates gives the same table.
     """
     values = [c for c in prior.columns if c not in key]
     tagged = (prior.select(*key, F.lit(0).alias("__src"), *values)
               .unionByName(updates.select(*key, F.lit(1).alias("__src"), *values)))
-    best = F.max(F.struct("__src", *values)).alias("__row")
-    return (tagged.groupBy(*key).agg(best)
-            .select(*key, *[F.col(f"__row.{c}").alias(c) for c in values]))
+    return tagged.groupBy(*key).agg(*[F.max_by(c, "__src").alias(c) for c in values])
 
 
 def account_spend_totals(spend: DataFrame, as_of=None) -> DataFrame:
