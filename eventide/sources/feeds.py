@@ -30,23 +30,29 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
 def by_position(feed: DataFrame) -> DataFrame:
     """Hash-partition messages by position: the one shuffle that de-duplication needs.
 
-    Decoding after it runs in parallel however the feed was stored, and every
-    later use of the decoded feed (rows, per-minute watermarks, quarantine)
-    shares this exchange instead of re-reading and re-shuffling the feed.
+    Every later use of the decoded feed (rows, per-minute watermarks,
+    quarantine) shares this exchange instead of re-reading and re-shuffling
+    the feed.
     """
     return feed.repartition(*POSITION)
 
 
-def _csv_field(value: Column, idx: int) -> Column:
-    return F.regexp_extract(value, TRANSACTION_CSV, idx)
-
-
 def transaction_fields(value: Column) -> tuple[Column, Column, Column]:
-    """(account_id, amount, transaction_time) of a CSV message, null when undecodable."""
+    """(account_id, amount, transaction_time) of a CSV message, null when undecodable.
+
+    One anchored regular expression checks the shape; the fields then come
+    from a plain split, so each message is scanned by the regex engine once.
+    """
     matched = F.coalesce(value.rlike(TRANSACTION_CSV), F.lit(False))
-    account = _csv_field(value, 1).try_cast("long")
-    amount = _csv_field(value, 2).try_cast("long")
-    ts = F.try_to_timestamp(_csv_field(value, 3), F.lit(PLAIN_TIME_PATTERN))
+    parts = F.split(value, ",")
+
+    def field(i: int) -> Column:
+        # The same white space the pattern's \s allows around a field.
+        return F.btrim(parts[i], F.lit(" \t\n\u000b\f\r"))
+
+    account = field(0).try_cast("long")
+    amount = field(1).try_cast("long")
+    ts = F.try_to_timestamp(field(2), F.lit(PLAIN_TIME_PATTERN))
     ok = matched & account.isNotNull() & amount.isNotNull() & ts.isNotNull()
     return (F.when(ok, account), F.when(ok, amount), F.when(ok, ts))
 
@@ -70,9 +76,10 @@ def decode_transactions(feed: DataFrame) -> DataFrame:
 
 def valid_transactions(feed: DataFrame) -> DataFrame:
     """Decoded transactions of distinct, decodable messages."""
-    # De-duplicate before filtering: a filter on the de-duplicated rows cannot
-    # be pushed below the shuffle, so decoding runs once, after it, in parallel.
-    return (distinct_messages(decode_transactions(by_position(feed))).where("ok")
+    # Decode once, shuffle the narrow decoded rows, and filter only after the
+    # de-duplication (a filter there is not pushed below the shuffle), so every
+    # use of the result shares one exchange.
+    return (distinct_messages(by_position(decode_transactions(feed))).where("ok")
             .select("topic_partition", "msg_offset", "account_id", "amount",
                     "transaction_time", "msg_time"))
 
@@ -118,7 +125,7 @@ def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> Da
 
 
 def valid_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
-    return (distinct_messages(decode_clicks(by_position(feed), time_pattern)).where("ok")
+    return (distinct_messages(by_position(decode_clicks(feed, time_pattern))).where("ok")
             .select("topic_partition", "msg_offset", "click_time", "page", "msg_time"))
 
 
@@ -138,4 +145,4 @@ def decode_payments(feed: DataFrame) -> DataFrame:
 
 
 def valid_payments(feed: DataFrame) -> DataFrame:
-    return distinct_messages(decode_payments(by_position(feed))).where("ok").drop("ok")
+    return distinct_messages(by_position(decode_payments(feed))).where("ok").drop("ok")

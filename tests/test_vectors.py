@@ -198,12 +198,14 @@ def test_transaction_csv_decode(spark):
     feed = spark.createDataFrame([
         (0, 1, "1, 188, 2020-01-01 00:12:00"), (0, 2, "1,-5,2020-01-01 00:12:00"),
         (0, 3, "1, 32.5x, 2020-01-01 00:12:00"), (0, 4, "1, 3"), (0, 5, "1, 3, 2020-02-30 00:00:00"),
-        (0, 6, ""), (0, 7, None), (0, 8, "99999999999999999999, 1, 2020-01-01 00:00:00")],
+        (0, 6, ""), (0, 7, None), (0, 8, "99999999999999999999, 1, 2020-01-01 00:00:00"),
+        (0, 9, " 7,\t42 ,2020-01-01 00:12:00\t"), (0, 10, "1, +3, 2020-01-01 00:12:00")],
         "topic_partition int, msg_offset long, msg_value string").withColumn("msg_time", F.current_timestamp())
     got = {r.msg_offset: r for r in feeds.decode_transactions(feed).collect()}
     assert (got[1].account_id, got[1].amount, got[1].ok) == (1, 188, True)
     assert (got[2].amount, got[2].ok) == (-5, True)
-    assert [got[i].ok for i in (3, 4, 5, 6, 7, 8)] == [False] * 6
+    assert [got[i].ok for i in (3, 4, 5, 6, 7, 8, 10)] == [False] * 7
+    assert (got[9].account_id, got[9].amount, got[9].ok) == (7, 42, True)
 
 
 def test_payment_province(spark):
