@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import PLAIN_TIME_PATTERN, shortest_decimal
-from eventide.operators.ordered import previous_row
 
 
 def distinct_transactions(tx: DataFrame) -> DataFrame:
@@ -15,20 +14,39 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
 
 
 def fraud_alerts(tx: DataFrame, small: float = 1.00, large: float = 500.00,
-                 within_ms: int = 60_000, bucket: str = "hour") -> DataFrame:
+                 within_ms: int = 60_000, bucket_ms: int = 3_600_000) -> DataFrame:
     """A transaction under ``small`` directly followed by one over ``large`` in time.
 
     Per account, transactions are ordered by ts, then tx_id; both comparisons
     and the gap are strict. Any transaction in between breaks the pair, and a
-    null amount neither sets nor fires. Accounts are split into ``bucket``s
-    of time so that a very busy account still spreads over many tasks.
+    null amount neither sets nor fires.
+
+    Accounts are cut into time buckets (an hour by default), so a very busy
+    account still spreads over many tasks. A pair only counts when its gap is
+    under ``within_ms``, so each bucket only needs the rows of the last
+    ``within_ms`` before it: those are copied into it, and one ordered pass
+    per (account, bucket) finds every pair. Redeliveries of a tx_id share its
+    account and time, so they meet in the same partition and are dropped
+    there, without a shuffle of their own.
     """
-    one = distinct_transactions(tx)
-    paired = previous_row(one, ["account_id"], ["ts", "tx_id"], F.date_trunc(bucket, "ts"),
-                          ["tx_id", "ts", "amount"], prefix="small_")
+    # Buckets must be longer than the gap; widen them for long gaps.
+    bucket_ms = max(bucket_ms, 4 * int(within_ms))
+    us = F.unix_micros("ts")
+    bucket = F.floor(us / F.lit(bucket_ms * 1000))
+    own = tx.select("account_id", "tx_id", "ts", "amount", bucket.alias("__b"),
+                    F.lit(False).alias("__carry"))
+    next_start = (bucket + 1) * F.lit(bucket_ms * 1000)
+    carried = (tx.where(us >= next_start - F.lit(within_ms * 1000))
+               .select("account_id", "tx_id", "ts", "amount", (bucket + 1).alias("__b"),
+                       F.lit(True).alias("__carry")))
+    w = Window.partitionBy("account_id", "__b").orderBy("ts", "tx_id")
+    rows = own.unionByName(carried)
+    rows = (rows.withColumn("__first", F.coalesce(F.lag("tx_id").over(w) != F.col("tx_id"), F.lit(True)))
+            .where("__first").drop("__first"))
+    paired = rows.select("*", *[F.lag(c).over(w).alias(f"small_{c}") for c in ("tx_id", "ts", "amount")])
     gap = F.unix_micros("ts") - F.unix_micros("small_ts")
-    alert = ((F.col("small_amount") < F.lit(small)) & (F.col("amount") > F.lit(large))
-             & (gap < F.lit(int(within_ms) * 1000)))
+    alert = (~F.col("__carry") & (F.col("small_amount") < F.lit(small))
+             & (F.col("amount") > F.lit(large)) & (gap < F.lit(int(within_ms) * 1000)))
     return paired.where(alert).select(
         "account_id", "small_tx_id", F.col("tx_id").alias("large_tx_id"), "small_ts",
         F.col("ts").alias("large_ts"), "small_amount", F.col("amount").alias("large_amount"))
