@@ -204,6 +204,11 @@ def keyed_process(df: DataFrame, key: Sequence[str], processor, output_schema: s
     is expected to sort its chunk by the same columns.
     """
     spark = df.sparkSession
+    from eventide.session import ROCKSDB_PROVIDER
+    # Keyed state needs the RocksDB state store; keep a provider the session already names.
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if not provider or provider.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark.streams.active  # the state store coordinator lives in the stream manager
     if order and not df.isStreaming:
         df = df.repartition(_python_parallelism(df), *key).sortWithinPartitions(*key, *order)

@@ -12,7 +12,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of one feed table stored as Parquet under ``base_dir``."""
+    """Batch read of one feed table stored as Parquet under ``base_dir``.
+
+    All feed times are UTC instants and every hour, day and text rendering
+    is meant in UTC, so the session time zone is set to UTC here as well.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
