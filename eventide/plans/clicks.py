@@ -116,3 +116,13 @@ SELECT topic_partition, msg_offset,
          AS msg_value
 FROM ({VALID_CLICKS})
 """
+
+
+# Exact top pages per day (ranked by clicks, then page); the estimate is checked against it.
+EXACT_TOP_PAGES_PER_DAY_SQL = f"""
+SELECT * FROM (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY clicks DESC, page) AS INTEGER) AS rank,
+         page, CAST(clicks AS DOUBLE) AS clicks
+  FROM (SELECT CAST(click_time AS DATE) AS day, page, count(*) AS clicks FROM ({VALID_CLICKS}) GROUP BY 1, 2))
+WHERE rank <= 10
+"""
