@@ -232,7 +232,7 @@ FROM (SELECT DISTINCT ON (ride_id) * FROM k WHERE is_start {FIRST_START}) s WHER
 """
 
 
-def long_ride_alerts_reference_rule(spark: SparkSession, tables: str,
+def long_ride_alerts_any_end_cancels(spark: SparkSession, tables: str,
                                     timeout_hours: float = 2.0) -> DataFrame:
     """Long-ride alerts where any END arriving before the alert fires cancels it.
 
@@ -265,7 +265,7 @@ def long_ride_alerts_reference_rule(spark: SparkSession, tables: str,
     return out.where(alert).select(*ALERT_COLUMNS)
 
 
-LONG_RIDE_ALERTS_REFERENCE_RULE_SQL = f"""
+LONG_RIDE_ALERTS_ANY_END_CANCELS_SQL = f"""
 WITH k AS ({_KEPT_RIDES_SQL}),
 marks AS ({minute_watermarks("SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS ev FROM taxi_rides", "ev", "arrival_time")}),
 s AS (SELECT DISTINCT ON (ride_id) * FROM k WHERE is_start {FIRST_START}),

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries."""
+"""DuckDB SQL fragments shared by the check SQL of the queries."""
 
 
 def nan(expr: str) -> str:
