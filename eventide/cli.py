@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     result = queries[args.query](spark, args.tables)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    result.write.format(args.format).save(args.out)
 
 
 if __name__ == "__main__":

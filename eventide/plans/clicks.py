@@ -28,7 +28,7 @@ def click_json_decode(spark: SparkSession, tables: str,
     if quarantine_out:
         bad = feeds.decode_clicks(feed).where(~F.col("ok")).select(*feeds.POSITION)
         (feeds.distinct_messages(feed).join(bad.distinct(), feeds.POSITION)
-         .write.mode("overwrite").parquet(quarantine_out))
+         .write.parquet(quarantine_out))
     return decoded
 
 

@@ -25,7 +25,7 @@ def ride_cleansing_job(spark: SparkSession, tables: str, out: str | None = None)
     """
     kept = R.cleanse_rides(_rides(spark, tables)).select(*RIDE_OUT)
     if out:
-        kept.write.mode("overwrite").parquet(out)
+        kept.write.parquet(out)
         return spark.read.parquet(out)
     return kept
 

@@ -27,7 +27,7 @@ def transaction_csv_decode(spark: SparkSession, tables: str,
     decoded = feeds.distinct_messages(feeds.decode_transactions(feed).drop("msg_time"))
     if quarantine_out:
         (feeds.distinct_messages(feed.where(~feeds.transaction_ok(F.col("msg_value"))))
-         .write.mode("overwrite").parquet(quarantine_out))
+         .write.parquet(quarantine_out))
     return decoded
 
 

@@ -1,13 +1,16 @@
 """Keyed upserts into a SQL table over JDBC, one merge per micro-batch.
 
-Each batch is written to a staging table with Spark's JDBC writer (in
-parallel, in ``batchsize`` chunks), then a single MERGE statement folds it
-into the target by primary key; replaying a batch merges the same rows again,
-which leaves the table unchanged. The driver only sends the MERGE text.
+Each batch is written to a staging table of its own with Spark's JDBC writer
+(in parallel, in ``batchsize`` chunks), then a single MERGE statement folds
+it into the target by primary key and the staging table is dropped;
+replaying a batch merges the same rows again, which leaves the table
+unchanged. The driver only sends the statements.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -27,9 +30,9 @@ def jdbc_upsert(url: str, target: str, keys: list[str], properties: dict[str, st
                 batch_size: int = 1000):
     """A ``foreachBatch`` function upserting each micro-batch into ``target`` by ``keys``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{target}_staging"
-        (batch.write.mode("overwrite").option("batchsize", batch_size)
-         .option("truncate", "true").jdbc(url, staging, properties=properties))
+        # A staging table of its own per batch: created here, dropped after the merge.
+        staging = f"{target}_staging_{int(batch_id)}_{uuid.uuid4().hex[:8]}"
+        batch.write.option("batchsize", batch_size).jdbc(url, staging, properties=properties)
         jvm = batch.sparkSession.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in properties.items():
@@ -38,6 +41,7 @@ def jdbc_upsert(url: str, target: str, keys: list[str], properties: dict[str, st
         try:
             stmt = conn.createStatement()
             stmt.executeUpdate(merge_statement(target, staging, keys, batch.columns))
+            stmt.executeUpdate(f"DROP TABLE {staging}")
             stmt.close()
         finally:
             conn.close()

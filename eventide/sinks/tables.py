@@ -1,4 +1,8 @@
-"""Batch sinks over Parquet tables."""
+"""Batch sinks over Parquet tables.
+
+Outputs go to new locations: writers never replace what is already at a
+path they are given (Spark's default error-if-exists mode).
+"""
 
 from __future__ import annotations
 
@@ -16,10 +20,10 @@ def split_write(df: DataFrame, passes: Column, clean_out: str | None,
     flagged = df.withColumn("__passes", passes)
     parts = []
     if clean_out:
-        flagged.where("__passes").drop("__passes").write.mode("overwrite").parquet(clean_out)
+        flagged.where("__passes").drop("__passes").write.parquet(clean_out)
         parts.append(spark.read.parquet(clean_out))
     if quarantine_out:
-        flagged.where("NOT __passes").drop("__passes").write.mode("overwrite").parquet(quarantine_out)
+        flagged.where("NOT __passes").drop("__passes").write.parquet(quarantine_out)
         parts.append(spark.read.parquet(quarantine_out))
     if len(parts) == 2:
         return parts[0].unionByName(parts[1])
@@ -28,18 +32,18 @@ def split_write(df: DataFrame, passes: Column, clean_out: str | None,
 
 def write_text_lines(df: DataFrame, column: str, out: str) -> None:
     """One text line per row from a string column."""
-    df.select(column).write.mode("overwrite").text(out)
+    df.select(column).write.text(out)
 
 
-def write_table(df: DataFrame, out: str, mode: str = "overwrite") -> DataFrame:
+def write_table(df: DataFrame, out: str, mode: str = "errorifexists") -> DataFrame:
     """Write a Parquet table and return it as read back (lineage cut at the table)."""
     df.write.mode(mode).parquet(out)
     return df.sparkSession.read.parquet(out)
 
 
-def insert_into_table(query: DataFrame, target: str, overwrite: bool = False) -> None:
+def insert_into_table(query: DataFrame, target: str) -> None:
     """Insert a query's rows into a named catalog table (columns matched by position)."""
-    query.write.insertInto(target, overwrite=overwrite)
+    query.write.insertInto(target)
 
 
 def stream_into_table(query: DataFrame, target: str, checkpoint: str, mode: str = "append"):

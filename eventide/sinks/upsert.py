@@ -1,9 +1,11 @@
 """Keyed upsert tables on plain Parquet: merge on read, replay-safe writes.
 
-Each write of a batch lands in its own ``batch_id=<n>`` partition, written
-with dynamic partition overwrite, so replaying a batch replaces exactly what
-it wrote before. Readers keep, per key, the row of the highest batch id: a
-repeated key replaces the earlier row, other rows stay.
+Every write of a batch is appended under its ``batch_id=<n>`` partition with
+a fresh, increasing ``attempt`` stamp; nothing already written is deleted.
+Readers keep only the latest attempt of each batch (so a batch replayed after
+a failure counts once) and then, per key, the row of the highest batch id: a
+repeated key replaces the earlier row, other rows stay. Spark's commit
+protocol makes an attempt visible only once all its files are written.
 """
 
 from __future__ import annotations
@@ -16,16 +18,22 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
+ATTEMPT = "attempt"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch of rows into the upsert table at ``path``."""
+    """Append one batch (or a replay of it) to the upsert table at ``path``."""
+    stamp = time.time_ns()
     (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+     .withColumn(ATTEMPT, F.lit(stamp).cast("long"))
+     .write.mode("append").partitionBy(BATCH).parquet(path))
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The table as it stands: the latest batch's row for every key."""
     raw = spark.read.parquet(path)
+    latest_attempt = raw.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    raw = raw.join(latest_attempt, [BATCH, ATTEMPT]).drop(ATTEMPT)
     values = [c for c in raw.columns if c not in keys and c != BATCH]
     latest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("__l")
     return (raw.groupBy(*keys).agg(latest)
@@ -42,7 +50,7 @@ def foreach_batch_upsert(path: str):
     """A ``foreachBatch`` function that upserts each micro-batch under its batch id.
 
     The streaming batch id is stable across a restart, so a replayed batch
-    overwrites its own partition and nothing is counted twice.
+    supersedes its earlier attempt and nothing is counted twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
