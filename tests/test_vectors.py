@@ -52,6 +52,7 @@ def test_ride_cleansing(spark, start, end, kept):
 
 
 def test_box_edges_and_bad_values(spark):
+    # Positions made up for the test, including NaN and null coordinates.
     # Float -73.7 and -74.05 widen to values just outside; 40.5 and 41.0 stay inside.
     cases = [((-73.7, 40.7), False), ((-74.05, 40.7), False), ((-73.9, 40.5), True),
              ((-73.9, 41.0), True), ((float("nan"), 40.7), False), ((None, 40.7), False)]
@@ -181,6 +182,7 @@ def test_tokens_ascii_word_class(spark):
 
 
 def test_click_decode_twelve_hour_clock(spark):
+    # Messages made up for the test; offsets 3-5 are deliberately malformed.
     feed = spark.createDataFrame([
         (0, 1, '{"timestamp":"01-01-1970 12:00:15:000","page":"/help"}', t(1970, 1, 1)),
         (0, 2, '{"page":" /Help ","timestamp":"02-03-2026 01:05:00:250"}', t(2026, 3, 2)),
@@ -195,6 +197,7 @@ def test_click_decode_twelve_hour_clock(spark):
 
 
 def test_transaction_csv_decode(spark):
+    # Messages made up for the test; most are deliberately malformed.
     feed = spark.createDataFrame([
         (0, 1, "1, 188, 2020-01-01 00:12:00"), (0, 2, "1,-5,2020-01-01 00:12:00"),
         (0, 3, "1, 32.5x, 2020-01-01 00:12:00"), (0, 4, "1, 3"), (0, 5, "1, 3, 2020-02-30 00:00:00"),
@@ -209,6 +212,7 @@ def test_transaction_csv_decode(spark):
 
 
 def test_payment_province(spark):
+    # Messages made up for the test; offsets 4 and 5 are deliberately not JSON objects.
     feed = spark.createDataFrame([
         (0, 1, '{"createTime": "2020-08-12 06:29:02", "orderId": 1597213797, "payAmount": 28306.44976403719, "payPlatform": 0, "provinceId": 4}'),
         (0, 2, '{"orderId": 2, "provinceId": 9}'), (0, 3, '{"orderId": 3, "provinceId": -1}'),
