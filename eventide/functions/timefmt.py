@@ -31,9 +31,11 @@ def iso_utc(ts: Column | str) -> Column:
     t = _c(ts)
     micros = F.unix_micros(t) - F.unix_seconds(t) * F.lit(1_000_000)
     base = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
+    # lpad rather than format_string: Java's formatter is slow per row.
     frac = (F.when(micros == 0, F.lit(""))
-            .when(micros % 1000 == 0, F.format_string(".%03d", (micros / 1000).cast("int")))
-            .otherwise(F.format_string(".%06d", micros)))
+            .when(micros % 1000 == 0,
+                  F.concat(F.lit("."), F.lpad((micros / 1000).cast("int").cast("string"), 3, "0")))
+            .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))))
     return F.when(t.isNull(), F.lit(None)).otherwise(F.concat(base, frac, F.lit("Z")))
 
 
