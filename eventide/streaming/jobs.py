@@ -137,17 +137,29 @@ def rides_and_fares_stream(rides: DataFrame, fares: DataFrame, pairs_path: str,
 
 def hourly_tips_stream(fares: DataFrame, out_path: str, checkpoint: str, size: str = "1 hour",
                        delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
-    """The top driver of every hour, emitted once when the hour closes (two chained windows)."""
+    """The top driver of every hour, written once when the hour closes.
+
+    The per-driver window sums run in append mode, so all drivers of an hour
+    leave the state store together, in the micro-batch where the watermark
+    passes the hour's end. Picking the best of them is then a plain
+    aggregation of that micro-batch (ties to the lowest driver id), upserted
+    by window end: no second stateful operator is needed.
+    """
+    # Null tips are dropped after the aggregation, not before: a filter there
+    # could be pushed below the watermark and hide rows (or heartbeats) from it.
     timed = fares.withWatermark("start_time", delay)
-    hourly = (timed.where(F.col("tip").isNotNull())
-              .groupBy(F.window("start_time", size).alias("w"), "driver_id")
-              .agg(F.sum(F.col("tip").cast("double")).alias("tips")))
-    best = F.max(F.struct("tips", (-F.col("driver_id")).alias("neg_driver"))).alias("b")
-    top = (hourly.groupBy(F.window(F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND"), size).alias("h"))
-           .agg(best)
-           .select(F.col("h.end").alias("window_end"), (-F.col("b.neg_driver")).alias("driver_id"),
-                   F.col("b.tips").alias("tips")))
-    return _start(top, "append", checkpoint, trigger, path=out_path)
+    hourly = (timed.groupBy(F.window("start_time", size).alias("w"), "driver_id")
+              .agg(F.sum(F.col("tip").cast("double")).alias("tips"),
+                   F.count("tip").alias("tipped"))
+              .select(F.col("w.end").alias("window_end"), "driver_id", "tips", "tipped"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from eventide.operators.fares import top_driver_per_window
+        from eventide.sinks.upsert import write_batch
+        counted = batch.where(F.col("tipped") > 0).drop("tipped")
+        write_batch(top_driver_per_window(counted), out_path, batch_id)
+
+    return _start(hourly, "append", checkpoint, trigger, sink=write)
 
 
 def word_count_stream(lines: DataFrame, counts_path: str, checkpoint: str,

@@ -178,3 +178,45 @@ def test_merge_statement_text():
                    "WHEN MATCHED THEN UPDATE SET amount = s.amount "
                    "WHEN NOT MATCHED THEN INSERT (account_id, log_ts, amount) "
                    "VALUES (s.account_id, s.log_ts, s.amount)")
+
+
+def test_hourly_tips_stream_chained_windows(spark):
+    fares = read_table(spark, _tables(), "taxi_fares")
+    base = _scratch(spark, "tips")
+    src = f"{base}/src"
+    _stage(fares, "start_time", src, 4)
+    # Heartbeats without a tip move the watermark and add no row of their own; the
+    # second gives the replay (which runs no idle batch at its end) a batch in which
+    # the last hour is released.
+    for later in (FAR, FAR + dt.timedelta(days=1)):
+        spark.createDataFrame([(-1, -1, -1, later, None, None, 0.0, 0.0, later)],
+                              TABLE_SCHEMAS["taxi_fares"]).write.mode("append").parquet(src)
+    jobs.hourly_tips_stream(_stream(spark, src, "taxi_fares"), f"{base}/out", f"{base}/ckpt",
+                            trigger=ONCE).awaitTermination()
+    got = read_current(spark, f"{base}/out", ["window_end"]).toPandas()
+    want = FR.top_driver_per_window(FR.hourly_tips(fares)).toPandas()
+    assert_same_rows(got[list(want.columns)], want)
+
+
+def test_payment_province_stream(spark):
+    from eventide.operators.payments import province_documents
+    feed = read_table(spark, _tables("odd"), "payment_feed")
+    base = _scratch(spark, "provinces")
+    _stage(feed, "msg_time", f"{base}/src", 4)
+    jobs.payment_province_stream(_stream(spark, f"{base}/src", "payment_feed"), f"{base}/out",
+                                 f"{base}/ckpt", trigger=ONCE).awaitTermination()
+    got = read_current(spark, f"{base}/out", ["doc_id"]).toPandas()
+    want = province_documents(feeds.valid_payments(feed)).toPandas()
+    assert_same_rows(got[list(want.columns)], want)
+
+
+def test_word_count_stream(spark):
+    from eventide.operators.text import word_counts
+    lines = read_table(spark, _tables(), "text_lines")
+    base = _scratch(spark, "wordcount")
+    _stage(lines, "arrival_time", f"{base}/src", 3)
+    jobs.word_count_stream(_stream(spark, f"{base}/src", "text_lines"), f"{base}/out",
+                           f"{base}/ckpt", trigger=ONCE).awaitTermination()
+    got = read_current(spark, f"{base}/out", ["word"]).toPandas()
+    want = word_counts(lines).toPandas()
+    assert_same_rows(got[list(want.columns)], want)
