@@ -276,3 +276,33 @@ SELECT s.ride_id, s.start_time, s.taxi_id, s.driver_id, s.start_lon, s.start_lat
 FROM s JOIN f USING (ride_id) LEFT JOIN e USING (ride_id)
 WHERE e.first_end IS NULL OR (f.fire_minute IS NOT NULL AND e.first_end > f.fire_minute)
 """
+
+
+def late_ride_events_by_hour(spark: SparkSession, tables: str, delay_ms: int = 0) -> DataFrame:
+    """Per hour of event time: ride events, and how many the streaming late rule drops.
+
+    Monitors the ride feed's lateness: a row is late when its event time is at
+    or behind the watermark in force when it arrives (arrival-minute batches).
+    """
+    timed = R.with_event_time(_rides(spark, tables))
+    marked = with_arrival_watermark(timed, "event_time", "arrival_time", delay_ms)
+    late = ~not_late("event_time")
+    return (marked.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count(F.when(late, True)).alias("late_events"),
+                 F.count(F.when(late & F.col("is_start"), True)).alias("late_starts"),
+                 F.count(F.when(late & ~F.col("is_start"), True)).alias("late_ends")))
+
+
+LATE_RIDE_EVENTS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour, count(*) AS events,
+       count(*) FILTER (WHERE late) AS late_events,
+       count(*) FILTER (WHERE late AND is_start) AS late_starts,
+       count(*) FILTER (WHERE late AND NOT is_start) AS late_ends
+FROM (SELECT r.*, coalesce(r.event_time <= m.watermark, false) AS late FROM
+        (SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS event_time,
+                date_trunc('minute', arrival_time) AS am FROM taxi_rides) r
+        JOIN ({minute_watermarks("SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS ev FROM taxi_rides", "ev", "arrival_time")}) m
+          ON r.am = m.arrival_minute)
+GROUP BY 1
+"""
