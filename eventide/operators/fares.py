@@ -168,3 +168,26 @@ def driver_daily_summary(rides: DataFrame, fares: DataFrame) -> DataFrame:
         F.coalesce("fares", F.lit(0)).cast("long").alias("fares"),
         F.coalesce("tips", F.lit(0.0)).alias("tips"),
         F.coalesce("takings", F.lit(0.0)).alias("takings"))
+
+
+def fare_arrival_delay_by_hour(rides: DataFrame, fares: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """How long after a ride's START its fare arrives, per hour of pickup.
+
+    One row per ride on each side first (the first START and the first fare
+    to arrive, both partial aggregations), then one join on ride_id. Delays
+    are seconds (negative when the fare came first); p50 and p99 are
+    Greenwald-Khanna estimates with rank error at most rides / ``accuracy``.
+    """
+    starts = first_arrival_per_ride(rides_by_phase(rides, True),
+                                    ["ride_id", "arrival_time", "start_time"])
+    first_fare = fares.groupBy("ride_id").agg(F.min("arrival_time").alias("fare_arrival"))
+    delay = ((F.unix_micros("fare_arrival") - F.unix_micros("arrival_time")) / F.lit(1e6))
+    joined = starts.join(first_fare, "ride_id").select(
+        F.date_trunc("hour", "start_time").alias("hour"), delay.alias("delay_s"))
+    q = F.percentile_approx("delay_s", [0.5, 0.99], accuracy)
+    return (joined.groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("rides"),
+                 F.count(F.when(F.col("delay_s") < 0, True)).alias("fare_first"),
+                 q.alias("__q"), F.max("delay_s").alias("max_s"))
+            .select("hour", "rides", "fare_first", F.col("__q")[0].alias("p50_s"),
+                    F.col("__q")[1].alias("p99_s"), "max_s"))

@@ -300,3 +300,8 @@ def tip_given_model(spark: SparkSession, tables: str) -> DataFrame:
 
     rows = fare_training_rows(_rides(spark, tables), _fares(spark, tables))
     return tip_model_report(rows)
+
+
+def fare_arrival_delay_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hour of pickup: rides with a fare, fares that came first, p50/p99/max delay (s)."""
+    return FR.fare_arrival_delay_by_hour(_rides(spark, tables), _fares(spark, tables))

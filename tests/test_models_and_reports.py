@@ -41,3 +41,24 @@ def test_top_pages_equal_exact_counts(spark):
         got = clicks.approx_top_pages_per_day(spark, _tables(name)).toPandas()
         want = duck_for(_tables(name)).sql(clicks.EXACT_TOP_PAGES_PER_DAY_SQL).df()
         assert_same_rows(got, want)
+
+
+def test_fare_arrival_delay_against_exact(spark):
+    got = fares.fare_arrival_delay_by_hour(spark, _tables("odd")).toPandas()
+    r = read_table(spark, _tables("odd"), "taxi_rides").where("is_start").toPandas()
+    f = read_table(spark, _tables("odd"), "taxi_fares").toPandas()
+    first = r.sort_values(["ride_id", "arrival_time", "start_time"]).groupby("ride_id").head(1)
+    ff = f.groupby("ride_id").arrival_time.min().rename("fare_arrival").reset_index()
+    j = first.merge(ff, on="ride_id")
+    j["delay"] = (j.fare_arrival - j.arrival_time).dt.total_seconds()
+    j["hour"] = j.start_time.dt.tz_localize(None).dt.floor("h") if j.start_time.dt.tz is not None \
+        else j.start_time.dt.floor("h")
+    assert got.rides.sum() == len(j)
+    for row in got.itertuples(index=False):
+        v = np.sort(j[j.hour == row.hour].delay.to_numpy())
+        assert row.rides == len(v) and row.fare_first == int((v < 0).sum())
+        assert abs(row.max_s - v[-1]) < 1e-6
+        for q, est in ((0.5, row.p50_s), (0.99, row.p99_s)):
+            rank = int(np.ceil(q * len(v)))
+            lo, hi = np.searchsorted(v, est - 1e-9, "left") + 1, np.searchsorted(v, est + 1e-9, "right")
+            assert lo - 0.01 * len(v) - 1 <= rank <= hi + 0.01 * len(v) + 1
