@@ -212,5 +212,7 @@ def keyed_process(df: DataFrame, key: Sequence[str], processor, output_schema: s
     spark.streams.active  # the state store coordinator lives in the stream manager
     if order and not df.isStreaming:
         df = df.repartition(_python_parallelism(df), *key).sortWithinPartitions(*key, *order)
+        # Rows of a key now reach the processor in order: it may stream them.
+        processor.presorted = True
     return df.groupBy(*key).transformWithStateInPandas(processor, output_schema, output_mode,
                                                        time_mode)

@@ -25,6 +25,25 @@ def _int(v):
     return None if v is None or pd.isna(v) else int(v)
 
 
+def _ordered_chunks(processor, chunks: Iterator[pd.DataFrame],
+                    order: list[str]) -> Iterator[pd.DataFrame]:
+    """A key's rows in ``order``, chunk by chunk.
+
+    When the input was sorted before grouping (``presorted``, set by
+    ``keyed_process`` on tables) the chunks already come in order and stream
+    through one at a time, so a key with very many rows is never held whole;
+    a streaming micro-batch (bounded) is gathered and sorted.
+    """
+    if getattr(processor, "presorted", False):
+        for chunk in chunks:
+            if len(chunk):
+                yield chunk
+    else:
+        batch = _rows(chunks, order)
+        if len(batch):
+            yield batch
+
+
 def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     parts = [c for c in chunks if len(c)]
     if not parts:
@@ -50,24 +69,26 @@ class FraudDetector(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         order = ["ts", "tx_id"] if self.clock == "event" else ["tx_id"]
-        batch = _rows(rows, order)
         now_ms = timerValues.getCurrentProcessingTimeInMs()
         prev = self.flag.get() if self.flag.exists() else None
         out = []
-        for tx_id, ts, amount in zip(batch.get("tx_id", []), batch.get("ts", []),
-                                     batch.get("amount", [])):
-            ts = pd.Timestamp(ts)
-            if prev is not None and amount == amount and amount is not None and amount > self.large:
-                if self.clock == "event":
-                    gap_ms = (ts - pd.Timestamp(prev[1])) / pd.Timedelta(milliseconds=1)
-                else:
-                    gap_ms = now_ms - prev[3]
-                if gap_ms < self.within_ms:
-                    out.append((key[0], prev[0], tx_id, prev[1], ts, prev[2], amount))
-            if amount is not None and amount == amount and amount < self.small:
-                prev = (_int(tx_id), ts, float(amount), now_ms)
-            else:
-                prev = None
+        for batch in _ordered_chunks(self, rows, order):
+            for tx_id, ts, amount in zip(batch["tx_id"], batch["ts"], batch["amount"]):
+                ts = pd.Timestamp(ts)
+                has_amount = amount is not None and amount == amount
+                if prev is not None and has_amount and amount > self.large:
+                    if self.clock == "event":
+                        gap_ms = (ts - pd.Timestamp(prev[1])) / pd.Timedelta(milliseconds=1)
+                    else:
+                        gap_ms = now_ms - prev[3]
+                    if gap_ms < self.within_ms:
+                        out.append((key[0], prev[0], tx_id, prev[1], ts, prev[2], amount))
+                prev = (_int(tx_id), ts, float(amount), now_ms) if has_amount and amount < self.small else None
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=["account_id", "small_tx_id", "large_tx_id",
+                                                 "small_ts", "large_ts", "small_amount",
+                                                 "large_amount"])
+                out = []
         if prev is None:
             self.flag.clear()
         else:
