@@ -67,7 +67,6 @@ def shortest_decimal(value: Column | str, kind: str = "double") -> Column:
     """
     v = _c(value).cast("float" if kind == "float" else "double")
     s = v.cast("string")
-    return (F.when(v.isNull(), F.lit(None))
-            .when(F.isnan(v) | s.contains("Infinity"), s)
-            .when(s.contains("E"), _plain_from_scientific(s))
-            .otherwise(s))
+    # Only scientific notation needs rewriting; NaN, Infinity and null carry no "E",
+    # so one test on the (single) cast result covers every case.
+    return F.when(s.contains("E"), _plain_from_scientific(s)).otherwise(s)
