@@ -1,12 +1,15 @@
 """Random event orders against plain Python simulations of the same rules."""
 
 import datetime as dt
+import os
+import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from eventide.operators import cards, fares
 from eventide.operators.lateness import not_late, with_arrival_watermark
+from eventide.plans.rides import long_ride_alerts_any_end_cancels
 from eventide.schemas import TAXI_FARES, TAXI_RIDES
 
 UTC = dt.timezone.utc
@@ -91,3 +94,49 @@ def test_late_rule_matches_minute_simulation(spark, rows):
         if not earlier or t > max(earlier):
             want.append(i)
     assert got == sorted(want)
+
+
+ride_events = st.lists(
+    st.tuples(st.integers(1, 3), st.booleans(), st.integers(0, 400), st.integers(0, 40)),
+    min_size=1, max_size=14)
+
+
+@SETTINGS
+@given(ride_events)
+def test_any_end_cancels_rule_matches_minute_simulation(spark, events):
+    """Rows: (ride, is_start, event minute, arrival minute); timeout 120 minutes."""
+    rows = []
+    for k, (ride, is_start, ev, arr) in enumerate(events):
+        t_ev = BASE + dt.timedelta(minutes=ev, seconds=k)
+        arrival = BASE + dt.timedelta(minutes=arr * 10, seconds=k % 50)
+        rows.append((ride, is_start, t_ev, EPOCH if is_start else t_ev, 0.0, 0.0, 0.0, 0.0, 1,
+                     ride, ride, arrival))
+    folder = tempfile.mkdtemp(prefix="anyend-")
+    spark.createDataFrame(rows, TAXI_RIDES).write.parquet(os.path.join(folder, "taxi_rides.parquet"))
+    got = sorted(r.ride_id for r in long_ride_alerts_any_end_cancels(spark, folder).collect())
+
+    def minute(ts):
+        return ts.replace(second=0, microsecond=0)
+    event_time = [r[2] if r[1] else r[3] for r in rows]
+    minutes = sorted({minute(r[11]) for r in rows})
+    mark = {}
+    for m in minutes:
+        earlier = [e for e, r in zip(event_time, rows) if minute(r[11]) < m]
+        mark[m] = max(earlier) if earlier else None
+    kept = [(r, e) for r, e in zip(rows, event_time)
+            if mark[minute(r[11])] is None or e > mark[minute(r[11])]]
+    want = []
+    for ride in sorted({r[0] for r, _ in kept}):
+        starts = sorted((r for r, _ in kept if r[0] == ride and r[1]), key=lambda r: (r[11], r[2]))
+        if not starts:
+            continue
+        deadline = starts[0][2] + dt.timedelta(hours=2)
+        fire = next((m for m in minutes if mark[m] is not None and mark[m] >= deadline), None)
+        ends = [minute(r[11]) for r, _ in kept if r[0] == ride and not r[1]]
+        if fire is None:
+            alerted = not ends
+        else:
+            alerted = not any(e <= fire for e in ends)
+        if alerted:
+            want.append(ride)
+    assert got == want
