@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from eventide.operators import cards, fares
 from eventide.operators.lateness import not_late, with_arrival_watermark
-from eventide.plans.rides import long_ride_alerts_any_end_cancels
+from eventide.plans.rides import long_ride_alerts_any_end_cancels, long_ride_alerts_job
 from eventide.schemas import TAXI_FARES, TAXI_RIDES
 
 UTC = dt.timezone.utc
@@ -114,6 +114,7 @@ def test_any_end_cancels_rule_matches_minute_simulation(spark, events):
     folder = tempfile.mkdtemp(prefix="anyend-")
     spark.createDataFrame(rows, TAXI_RIDES).write.parquet(os.path.join(folder, "taxi_rides.parquet"))
     got = sorted(r.ride_id for r in long_ride_alerts_any_end_cancels(spark, folder).collect())
+    got_job = sorted(r.ride_id for r in long_ride_alerts_job(spark, folder).collect())
 
     def minute(ts):
         return ts.replace(second=0, microsecond=0)
@@ -140,3 +141,11 @@ def test_any_end_cancels_rule_matches_minute_simulation(spark, events):
         if alerted:
             want.append(ride)
     assert got == want
+    # The default rule: only an END within the timeout closes the ride, whenever it arrives.
+    want_job = []
+    for ride in sorted({r[0] for r, _ in kept}):
+        starts = sorted((r for r, _ in kept if r[0] == ride and r[1]), key=lambda r: (r[11], r[2]))
+        if starts and not any(r[3] <= starts[0][2] + dt.timedelta(hours=2)
+                              for r, _ in kept if r[0] == ride and not r[1]):
+            want_job.append(ride)
+    assert got_job == want_job
