@@ -9,7 +9,9 @@ up each piece's place in the plan.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from pathlib import Path
@@ -25,9 +27,10 @@ from eventide.llm.common import number_rows, settle
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 #: Distinct words whose token ids each task remembers.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 800_000
 DOCUMENTS_AT_ONCE = 1_000
 _BLANKS = re.compile(r"[ \t\n\r\v\f]+")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 PIECES = "{key} {kind}, piece int, start long, length long, ids binary"
 _STOPS = ".,;:!?"
@@ -37,30 +40,59 @@ class _Words:
     """Token ids of words, as little-endian bytes; each distinct word is encoded once."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        # One task has one core; the tokenizer's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        whole = self._coded(["The,", "the", ",", "thereupon"])
         # Where case and closing punctuation make no difference to the word itself, "The,"
         # need not be encoded beside "the".
-        self.folds = self._coded(["The,"])[0] == b"".join(self._coded(["the", ","]))
+        self.folds = whole[0] == whole[1] + whole[2]
+        # Where the vocabulary holds plain words as they are written, no preparation is needed.
+        self.plain = self.folds and whole[3] == self._by_model("thereupon")
+
+    def _by_model(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def _coded(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _parts(self, word: str) -> tuple[str, str]:
-        core = word.rstrip(_STOPS)
-        if self.folds and core.isalnum():
-            return core.lower() if core.isascii() else core, word[len(core):]
-        return word, ""
+        return [array("I", e.ids).tobytes() for e in found]
 
     def learn(self, words: set[str]) -> None:
         """Make the ids of all ``words`` known, forgetting older ones when there are too many."""
-        if len(self.known) + len(words) > WORDS_KEPT:
-            self.known = {}
-        parts = {w: self._parts(w) for w in words if w not in self.known}
-        new = list({p for pair in parts.values() for p in pair} - self.known.keys())
-        self.known.update(zip(new, self._coded(new)))
-        self.known.update((w, self.known[core] + self.known[tail]) for w, (core, tail) in parts.items())
+        known = self.known
+        if len(known) + len(words) > WORDS_KEPT:
+            known.clear()
+        rest, parts = set(), []
+        for word in words - known.keys():
+            if self.plain and word.isascii() and word.isalpha() and word.islower():
+                known[word] = self._by_model(word)
+                continue
+            core, tail = word.rstrip(_STOPS), ""
+            if self.folds and core.isalnum():
+                tail = word[len(core):]
+                core = core.lower() if core.isascii() else core
+            else:
+                core = word
+            for part in (core, tail):
+                if part not in known:
+                    if self.plain and part.isascii() and part.isalpha() and part.islower():
+                        known[part] = self._by_model(part)
+                    else:
+                        rest.add(part)
+            if core != word:
+                parts.append((word, core, tail))
+        new = list(rest)
+        known.update(zip(new, self._coded(new)))
+        for word, core, tail in parts:
+            known[word] = known[core] + known[tail]
+
+
+def _split(text: str | None) -> list[str]:
+    """The words of a text. ``str.split`` is quicker but also splits at four control characters."""
+    if not isinstance(text, str):
+        return []
+    return _BLANKS.split(text) if _SEPARATORS.search(text) else text.split()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
@@ -81,7 +113,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         for batch in batches:
             for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
                 some = batch.iloc[at:at + DOCUMENTS_AT_ONCE]
-                split = [_BLANKS.split(t) if isinstance(t, str) else [] for t in some[text]]
+                split = [_split(t) for t in some[text]]
                 coder.learn({w for words in split for w in words})
                 rows = []
                 for one, words in zip(some[key], split):
