@@ -9,7 +9,8 @@ from eventide.llm.common import settle
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``links(a, b)``; a component is named by its least node.
+    """``node, component`` for every node of ``links(a, b)`` but the least of each component,
+    which names it.
 
     Each round hangs the neighbours of a node on the least of them: first those above the
     node, then the node and those below it. Rounds needed grow with the logarithm of the

@@ -137,6 +137,7 @@ def mixed(docs: DataFrame, size: str, key: str = "doc_id", source: str = "source
 
     ``key`` names documents; rows that repeat a key and source count as one document. The
     result depends on the rows alone, so a rerun draws the same mix. Null sources are a source.
+    Columns of ``docs`` that are named like the new ones are replaced.
     """
     units = settle(docs.groupBy(F.col(key).alias("_key"), F.col(source).alias("source"))
                    .agg(F.sum(size).alias("size")))
@@ -153,5 +154,6 @@ def mixed(docs: DataFrame, size: str, key: str = "doc_id", source: str = "source
     counts = (rated.join(drawn, ["unit", "place"])
               .select("_key", F.col("source").alias("_source"), "source_size", "target",
                       (F.col("whole") + F.col("taken")).alias("copies")))
+    docs = docs.drop("source_size", "target", "copies")
     return docs.join(counts, docs[key].eqNullSafe(counts["_key"]) & docs[source].eqNullSafe(counts["_source"])
                      ).drop("_key", "_source")

@@ -188,9 +188,10 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> Dat
     """Add ``sequence_id`` and ``offset``: pieces of one sequence lie side by side from offset 0.
 
     ``pieces`` has a ``length`` of 1 to ``capacity`` and is told apart by ``order``; equal rows
-    are packed one by one. Only the counts per length reach the driver.
+    are packed one by one. Only the counts per length reach the driver. Columns named like
+    the new ones are replaced.
     """
-    pieces = settle(pieces)
+    pieces = settle(pieces.drop("sequence_id", "offset"))
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     table = plan(histogram, capacity)
     # One sorted number per row: a length, then the first piece it holds for.

@@ -23,6 +23,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["url_length", "host_length", "depth", "labels", "digit_ratio", "hyphens", "entropy",
             "parameters", "suffix_blocked", "section_blocked"]
 
+RESULTS = ("host", "path", "rule", "verdict", "blocked")
+
 
 class Rule(NamedTuple):
     """Fits ``host`` and its subdomains where the path starts with ``path``."""
@@ -92,18 +94,21 @@ def judged(pages: DataFrame, url: str = "url", key: str = "page_id", rules: tupl
     Where a rule fits, it decides. Elsewhere the trees block a URL whose ``blocked`` exceeds
     one half. They are fitted on at most ``fit_rows`` URLs that a rule fits, the first in a
     fixed random order. If those are all judged alike, so are the others; if there are none,
-    all are allowed.
+    all are allowed. Columns of ``pages`` that are named like the new ones are replaced.
     """
-    named = located(pages, url).withColumn("_rule", fitting_rule(rules)).select("*", "_rule.rule", "_rule.verdict")
-    ready = _lexical(named.drop("_rule"), url)
+    # Set aside as one column, so that no name can clash with a feature's.
+    whole = pages.select(F.struct(*[c for c in pages.columns if c not in RESULTS]).alias("_page"),
+                         F.col(key).alias("_key"), F.col(url).alias("_url"))
+    named = located(whole, "_url").withColumn("_rule", fitting_rule(rules)).select("*", "_rule.rule", "_rule.verdict")
+    ready = _lexical(named.drop("_rule"), "_url")
     label = (F.col("verdict") == "block").cast("double").alias("label")
     taught = settle(ready.where("rule is not null").select(
-        key, label, "suffix", "section", *[f for f in FEATURES if not f.endswith("_blocked")])
-        .orderBy(F.xxhash64(key, F.lit(SEED)), key).limit(fit_rows)).repartition(4, key)
+        "_key", label, "suffix", "section", *[f for f in FEATURES if not f.endswith("_blocked")])
+        .orderBy(F.xxhash64("_key", F.lit(SEED)), "_key").limit(fit_rows)).repartition(4, "_key")
     n, blocked = taught.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if blocked in (0, n):
         return ready.withColumn("blocked", F.lit(1.0 if n and blocked == n else 0.0)).select(
-            *pages.columns, "host", "path", "rule",
+            "_page.*", "host", "path", "rule",
             F.coalesce("verdict", F.lit("block" if n and blocked == n else "allow")).alias("verdict"), "blocked")
     # Shares are drawn towards the overall one, as if ten more URLs had been seen.
     shares = {name: taught.groupBy(name).agg(
@@ -115,5 +120,5 @@ def judged(pages: DataFrame, url: str = "url", key: str = "page_id", rules: tupl
     seen = trees.transform(vector.transform(_with_shares(ready, shares, blocked / n)))
     guess = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     odds = F.col("probability").cast("string")
-    return seen.select(*pages.columns, "host", "path", "rule", F.coalesce("verdict", guess).alias("verdict"),
+    return seen.select("_page.*", "host", "path", "rule", F.coalesce("verdict", guess).alias("verdict"),
                        F.regexp_extract(odds, r",([^\]]+)\]", 1).cast("double").alias("blocked"))
