@@ -18,7 +18,9 @@ from eventide.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judged(docs).where("kept").select(*docs.columns)
+    # The whole row is set aside, so that no column of it can clash with a measure.
+    rows = docs.select(F.struct("*").alias("_doc"), "text")
+    return quality.judged(rows).where("kept").select("_doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, as that many equal rows."""
     sized = mixing.mixed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "size")
-    copies = sized.where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    taken = sized.where("copies > 0").select("doc_id", F.col("copies").alias("_copies")).distinct()
+    return (docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
             .select(*docs.columns))
 
 
