@@ -99,5 +99,8 @@ def passes(rules: tuple[Rule, ...]) -> Column:
 
 def judged(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add all measures, ``base_failed`` and ``kept``: whether a document passes both tables."""
+    # Always true, and not a constant to Spark: a later filter on the verdict then stays above
+    # this projection instead of repeating every measure inside its condition.
+    once = F.spark_partition_id() >= 0
     return (measured(docs, text).withColumn("base_failed", ~passes(BASE_RULES))
-            .withColumn("kept", ~F.col("base_failed") & passes(rules)))
+            .withColumn("kept", ~F.col("base_failed") & passes(rules) & once))
