@@ -134,10 +134,14 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def cell_hourly_revenue(rides: DataFrame, fares: DataFrame, grid: Grid = NYC) -> DataFrame:
-    """Revenue, tips and rides per pickup cell and hour of in-box rides with a fare."""
-    # The ride's first START decides its cell and hour; it must lie in the box.
-    first = first_arrival_per_ride(rides_by_phase(rides, True), RIDE_COLUMNS + ["arrival_time"])
-    starts = with_cells(cleanse_rides(first, grid), grid).select("ride_id", "start_cell", "start_time")
+    """Revenue, tips and rides per pickup cell and hour of in-box rides with a fare.
+
+    A ride counts by the first of its STARTs inside the box to arrive; those outside play no part.
+    """
+    inside = with_cells(cleanse_rides(rides_by_phase(rides, True), grid), grid)
+    starts = (inside.groupBy("ride_id")
+              .agg(F.min(F.struct("arrival_time", "start_time", "start_cell")).alias("first"))
+              .select("ride_id", "first.start_cell", "first.start_time"))
     final = final_fares(fares).select("ride_id", "total_fare", "tip")
     joined = starts.join(final, "ride_id")
     return (joined.groupBy("start_cell", F.date_trunc("hour", "start_time").alias("hour"))

@@ -38,7 +38,7 @@ def _fill_bound(a: DataFrame, b: DataFrame) -> int:
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_iter: int = 400, steps_per_table: int = 5, max_power: int = 8,
-             fill_factor: int = 20, broadcast_nodes: int = 2_000_000) -> DataFrame:
+             fill_factor: int = 20) -> DataFrame:
     """Scores r with r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/out(a) + dangling/N).
 
     Because dangling mass is spread like the teleport vector (uniformly), r
@@ -51,9 +51,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     is only built when its size bound, sum over nodes of in-degree times
     out-degree, stays within ``fill_factor`` times the edge count, so dense
     graphs fall back to smaller m. Every node also has a zero-weight edge to
-    itself, so one join and one aggregation per step cover all nodes; the
-    vector x is broadcast when the counted node number is at most
-    ``broadcast_nodes``.
+    itself, so one join and one aggregation per step cover all nodes.
 
     Steps chain into one plan; every ``steps_per_table`` steps x is written
     as a table (cutting the lineage) together with the step before, and the
@@ -76,12 +74,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
         return spark.createDataFrame([], "node " + edges.schema["src"].dataType.simpleString()
                                      + ", score double")
     base = (1 - damping) / n
-    small = n <= broadcast_nodes
     stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
 
     def advance(trans: DataFrame, x: DataFrame, offset: DataFrame | None, scale: float) -> DataFrame:
         xs = x.select(F.col("node").alias("src"), "x")
-        spread = (trans.join(F.broadcast(xs) if small else xs, "src")
+        spread = (trans.join(xs, "src")
                   .groupBy(F.col("dst").alias("node"))
                   .agg((F.lit(scale) * F.sum(F.col("p") * F.col("x"))).alias("inflow")))
         if offset is None:
@@ -121,5 +118,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
         x = x.select("node", "x")
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {done} iterations; raise max_iter or tol")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))

@@ -8,9 +8,8 @@ when it arrives.
 
 The per-minute table has one row per distinct arrival minute, so its size is
 bound by the time span of the feed, not by its volume (a year is 525,600
-rows). The running maximum over it is a single ordered pass; the join back to
-the rows is broadcast by adaptive execution once the table's measured size is
-known to be small, and shuffled otherwise.
+rows of 16 bytes). The running maximum over it is a single ordered pass, and it is
+broadcast to the rows, which then stay where they are.
 """
 
 from __future__ import annotations
@@ -48,15 +47,19 @@ def minute_watermarks_with_previous(df: DataFrame, event_time: Column | str,
 
 def with_arrival_watermark(df: DataFrame, event_time: Column | str,
                            arrival_time: Column | str, delay_ms: int = 0,
-                           marks_from: DataFrame | None = None) -> DataFrame:
+                           marks_from: DataFrame | None = None,
+                           marks: DataFrame | None = None) -> DataFrame:
     """Add ``arrival_minute`` and the ``watermark`` in force when each row arrived.
 
     ``marks_from`` lets the watermark come from other rows than ``df`` (for
     example only the decodable messages of a feed); by default ``df`` itself.
-    ``marks_from`` must carry the same ``event_time`` and ``arrival_time``.
+    ``marks_from`` must carry the same ``event_time`` and ``arrival_time``. ``marks`` is a
+    ready ``minute_watermarks`` table that covers every arrival minute of ``df``.
     """
     rows = df.withColumn("arrival_minute", F.date_trunc("minute", _c(arrival_time)))
-    if marks_from is None:
+    if marks is not None:
+        pass
+    elif marks_from is None:
         marks = minute_watermarks(df, event_time, arrival_time, delay_ms)
     else:
         # Minutes that only hold rows without a usable event time still see
@@ -66,7 +69,7 @@ def with_arrival_watermark(df: DataFrame, event_time: Column | str,
                        F.date_trunc("minute", _c(arrival_time)).alias("arrival_minute"),
                        _c(event_time).alias("__e"))))
         marks = minute_watermarks(minutes, "__e", "arrival_minute", delay_ms)
-    return rows.join(marks, "arrival_minute", "left")
+    return rows.join(F.broadcast(marks), "arrival_minute", "left")
 
 
 def not_late(threshold: Column | str) -> Column:

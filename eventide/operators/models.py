@@ -63,7 +63,8 @@ def tip_model_report(rows: DataFrame, held_out: float = 0.2, seed: int = 7) -> D
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     spark = rows.sparkSession
-    data = rows.where(F.col("km").isNotNull() & ~F.isnan("km") & F.col("minutes").isNotNull())
+    # Fitting and scoring read the rows several times.
+    data = rows.where(F.col("km").isNotNull() & ~F.isnan("km") & F.col("minutes").isNotNull()).persist()
     # Deterministic split by ride id: the same ride is always on the same side.
     is_test = (F.abs(F.xxhash64("ride_id")) % 1000) < int(held_out * 1000)
     train, test = data.where(~is_test), data.where(is_test)
@@ -78,11 +79,10 @@ def tip_model_report(rows: DataFrame, held_out: float = 0.2, seed: int = 7) -> D
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="tipped").evaluate(scored) if test.head(1) else None
     lr = model.stages[-1]
-    types = model.stages[0].labels
-    names = ([f"payment_type={t}" for t in types] + ["payment_type=other"]
-             + [f"hour={h}" for h in range(24)])
     weights = lr.coefficients.toArray().tolist()
-    names = names[:len(weights) - 2] + ["km", "minutes"]
+    described = scored.schema["features"].metadata["ml_attr"]["attrs"]
+    named = {a["idx"]: a["name"] for group in described.values() for a in group}
+    names = [named[i].replace("pt_vec_", "payment_type=").replace("hour_vec_", "hour=") for i in range(len(weights))]
     quality = scored.agg(
         F.avg((F.col("prediction") == F.col("tipped")).cast("double")).alias("held_out_accuracy"),
         F.avg("tipped").alias("held_out_base_rate")).first()
@@ -91,4 +91,6 @@ def tip_model_report(rows: DataFrame, held_out: float = 0.2, seed: int = 7) -> D
     rows_out.append(("held_out_accuracy", quality["held_out_accuracy"]))
     rows_out.append(("held_out_auc", auc))
     rows_out.append(("held_out_base_rate", quality["held_out_base_rate"]))
+    rows_out.append(("converged", float(lr.summary.totalIterations < lr.getMaxIter())))
+    data.unpersist()
     return spark.createDataFrame(rows_out, "name string, value double")

@@ -27,13 +27,11 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 
 def _join_summary(df: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Null-safe join of rows with a per-(key, bucket) summary."""
-    renamed = summary
-    for k in [*key, _B]:
-        renamed = renamed.withColumnRenamed(k, f"__s_{k}")
-    cond = [df[k].eqNullSafe(renamed[f"__s_{k}"]) for k in [*key, _B]]
-    out = df.join(renamed, cond, "left")
-    return out.drop(*[f"__s_{k}" for k in [*key, _B]])
+    """Join rows with a per-(key, bucket) summary; keys and buckets are never null.
+
+    The rows are partitioned by these columns already, so only the summary moves.
+    """
+    return df.join(summary, [*key, _B])
 
 
 def with_position(df: DataFrame, key: Sequence[str], order: Sequence[str | Column],

@@ -20,12 +20,12 @@ def fraud_detection_job(spark: SparkSession, tables: str, small: float = 1.00,
     """Tiny charge directly followed within a minute by a large one, per account.
 
     With ``out`` the alerts are appended to an alert table keyed by the large
-    transaction (re-running writes the same rows to the same place).
+    transaction, so alerts of earlier runs stay and a repeated run adds none.
     """
     alerts = CD.fraud_alerts(_tx(spark, tables), small, large, within_ms)
     if out:
         from eventide.sinks.upsert import upsert_table
-        return upsert_table(alerts, out, ["large_tx_id"], batch_id=0)
+        return upsert_table(alerts, out, ["large_tx_id"])
     return alerts
 
 

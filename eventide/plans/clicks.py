@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import clicks as C
+from eventide.operators.lateness import minute_watermarks as minute_marks
 from eventide.operators.lateness import not_late, with_arrival_watermark
 from eventide.plans.sql_parts import DECODED_CLICKS, VALID_CLICKS, minute_watermarks
 from eventide.sources import feeds
@@ -68,7 +69,10 @@ CLICK_COUNT_ARRIVAL_TIME_JOB_SQL = _COUNTS.format(
 def click_count_job(spark: SparkSession, tables: str, delay_ms: int = 200) -> DataFrame:
     """Windowed click counts under a 200 ms watermark, each with its JSON message."""
     clicks = _clicks(spark, tables)
-    marked = with_arrival_watermark(clicks, "click_time", "msg_time", delay_ms)
+    # Redeliveries cannot raise a maximum, so the watermarks need no de-duplication.
+    decoded = feeds.decode_clicks(read_table(spark, tables, "click_feed")).where("ok")
+    marks = minute_marks(decoded, "click_time", "msg_time", delay_ms)
+    marked = with_arrival_watermark(clicks, "click_time", "msg_time", marks=marks)
     window_end = F.timestamp_micros(
         (F.floor(F.unix_micros("click_time") / F.lit(15_000_000)) + 1) * F.lit(15_000_000))
     on_time = marked.where(not_late(window_end))

@@ -231,8 +231,8 @@ CELL_HOURLY_REVENUE_SQL = f"""
 SELECT s.start_cell, s.hour, count(*) AS rides, sum(CAST(f.total_fare AS DOUBLE)) AS revenue,
        sum(coalesce(CAST(f.tip AS DOUBLE), 0.0)) AS tips
 FROM (SELECT ride_id, {cell('start_')} AS start_cell, date_trunc('hour', start_time) AS hour
-      FROM (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE is_start {FIRST_START})
-      WHERE {RIDE_BOX}) s
+      FROM (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE is_start AND {RIDE_BOX}
+            ORDER BY ride_id, arrival_time, start_time, {cell('start_')})) s
 JOIN ({FINAL_FARES}) f USING (ride_id)
 GROUP BY s.start_cell, s.hour
 """

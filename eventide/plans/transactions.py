@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import spend as S
+from eventide.operators.lateness import minute_watermarks as minute_marks
 from eventide.operators.lateness import not_late, with_arrival_watermark
 from eventide.plans.sql_parts import DECODED_TRANSACTIONS, VALID_TRANSACTIONS, minute_watermarks
 from eventide.sources import feeds
@@ -82,7 +83,10 @@ def spend_report_job(spark: SparkSession, tables: str, delay_ms: int = 5_000) ->
     watermark follows the decodable messages only.
     """
     tx = _transactions(spark, tables)
-    marked = with_arrival_watermark(tx, "transaction_time", "msg_time", delay_ms)
+    # Redeliveries cannot raise a maximum, so the watermarks need no de-duplication.
+    decoded = feeds.decode_transactions(read_table(spark, tables, "transaction_feed")).where("ok")
+    marks = minute_marks(decoded, "transaction_time", "msg_time", delay_ms)
+    marked = with_arrival_watermark(tx, "transaction_time", "msg_time", marks=marks)
     on_time = marked.where(not_late(F.date_trunc("hour", "transaction_time")
                                     + F.expr("INTERVAL 1 HOUR")))
     updates = S.spend_report(on_time)

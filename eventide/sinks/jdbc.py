@@ -26,6 +26,13 @@ def merge_statement(target: str, staging: str, keys: list[str], columns: list[st
             f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})")
 
 
+def mysql_upsert_statement(target: str, staging: str, keys: list[str], columns: list[str]) -> str:
+    """The same merge in MySQL's words; ``keys`` must be the target's primary key."""
+    named = ", ".join(columns)
+    update = ", ".join(f"{c} = VALUES({c})" for c in columns if c not in keys)
+    return f"INSERT INTO {target} ({named}) SELECT {named} FROM {staging} ON DUPLICATE KEY UPDATE {update}"
+
+
 def jdbc_upsert(url: str, target: str, keys: list[str], properties: dict[str, str],
                 batch_size: int = 1000):
     """A ``foreachBatch`` function upserting each micro-batch into ``target`` by ``keys``."""
@@ -40,9 +47,12 @@ def jdbc_upsert(url: str, target: str, keys: list[str], properties: dict[str, st
         conn = jvm.java.sql.DriverManager.getConnection(url, props)
         try:
             stmt = conn.createStatement()
-            stmt.executeUpdate(merge_statement(target, staging, keys, batch.columns))
-            stmt.executeUpdate(f"DROP TABLE {staging}")
-            stmt.close()
+            merge = mysql_upsert_statement if url.startswith("jdbc:mysql:") else merge_statement
+            try:
+                stmt.executeUpdate(merge(target, staging, keys, batch.columns))
+            finally:
+                stmt.executeUpdate(f"DROP TABLE {staging}")
+                stmt.close()
         finally:
             conn.close()
 

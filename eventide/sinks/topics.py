@@ -15,20 +15,29 @@ def publish(messages: DataFrame, checkpoint: str, servers: str | None = None,
     otherwise the messages are appended to Parquet files at ``path``, whose
     sink log commits every micro-batch exactly once.
     """
-    writer = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
     if servers and topic:
         cols = ["CAST(msg_value AS STRING) AS value"]
         if "msg_key" in messages.columns:
             cols.append("CAST(msg_key AS STRING) AS key")
-        return (messages.selectExpr(*cols).writeStream.outputMode("append")
-                .option("checkpointLocation", checkpoint).format("kafka")
-                .option("kafka.bootstrap.servers", servers).option("topic", topic).start())
+        messages = messages.selectExpr(*cols)
+    writer = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    if servers and topic:
+        return (writer.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("topic", topic).start())
     return writer.format("parquet").start(path)
 
 
-def console(df: DataFrame, checkpoint: str, mode: str = "append", rows: int = 20) -> StreamingQuery:
-    """Print a stream (for example ride console lines) to the driver's standard output."""
-    return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .format("console").option("truncate", "false").option("numRows", rows).start())
+def console(lines: DataFrame, checkpoint: str, mode: str = "append",
+            trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of a stream (for example ride console lines) to standard output.
+
+    Rows come to the driver one partition at a time.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.toLocalIterator():
+            print(*row, sep=",")
+
+    writer = lines.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).foreachBatch(show).start()

@@ -1,11 +1,8 @@
-"""Keyed upsert tables on plain Parquet: merge on read, replay-safe writes.
-
-Every write of a batch is appended under its ``batch_id=<n>`` partition with
-a fresh, increasing ``attempt`` stamp; nothing already written is deleted.
-Readers keep only the latest attempt of each batch (so a batch replayed after
-a failure counts once) and then, per key, the row of the highest batch id: a
-repeated key replaces the earlier row, other rows stay. Spark's commit
-protocol makes an attempt visible only once all its files are written.
+"""Keyed upsert tables on plain Parquet: every write appends, and the newest row of a key counts.
+
+A batch replayed after a failure appends the same rows once more, which changes nothing, and a
+stream restarted with a new checkpoint simply goes on replacing rows. Spark's commit protocol
+makes a write visible only once all its files are there.
 """
 
 from __future__ import annotations
@@ -15,44 +12,36 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH = "batch_id"
-
-
-ATTEMPT = "attempt"
+WRITTEN = "written_ns"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch (or a replay of it) to the upsert table at ``path``."""
-    stamp = time.time_ns()
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-     .withColumn(ATTEMPT, F.lit(stamp).cast("long"))
-     .write.mode("append").partitionBy(BATCH).parquet(path))
+def write_batch(df: DataFrame, path: str) -> None:
+    """Append rows whose keys replace those written before."""
+    df.withColumn(WRITTEN, F.lit(time.time_ns())).write.mode("append").parquet(path)
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The table as it stands: the latest batch's row for every key."""
+    """The table as it stands: the newest row of every key."""
     raw = spark.read.parquet(path)
-    latest_attempt = raw.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    raw = raw.join(latest_attempt, [BATCH, ATTEMPT]).drop(ATTEMPT)
-    values = [c for c in raw.columns if c not in keys and c != BATCH]
-    latest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("__l")
-    return (raw.groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"__l.{c}").alias(c) for c in values]))
+    values = [c for c in raw.columns if c not in keys and c != WRITTEN]
+    newest = F.max_by(F.struct(*values), WRITTEN).alias("_newest")
+    return raw.groupBy(*keys).agg(newest).select(*keys, *[f"_newest.{c}" for c in values])
 
 
-def upsert_table(df: DataFrame, path: str, keys: list[str], batch_id: int | None = None) -> DataFrame:
+def compact(spark: SparkSession, path: str, keys: list[str], new_path: str) -> None:
+    """Write the current rows alone to ``new_path``, where later batches can go on."""
+    write_batch(read_current(spark, path, keys), new_path)
+
+
+def upsert_table(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Upsert ``df`` by ``keys`` into the table at ``path`` and return the current table."""
-    write_batch(df, path, int(time.time() * 1000) if batch_id is None else batch_id)
+    write_batch(df, path)
     return read_current(df.sparkSession, path, keys)
 
 
 def foreach_batch_upsert(path: str):
-    """A ``foreachBatch`` function that upserts each micro-batch under its batch id.
-
-    The streaming batch id is stable across a restart, so a replayed batch
-    supersedes its earlier attempt and nothing is counted twice.
-    """
+    """A ``foreachBatch`` function that upserts each micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        write_batch(batch, path)
 
     return write

@@ -9,6 +9,8 @@ jobs set the messages that are not ok aside.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,15 +64,18 @@ def transaction_ok(value: Column) -> Column:
     return account.isNotNull() & amount.isNotNull() & ts.isNotNull()
 
 
-def decode_transactions(feed: DataFrame) -> DataFrame:
-    """CSV transaction messages to typed rows plus ``ok``; works on streams too."""
+def decode_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """CSV transaction messages to typed rows plus ``ok``, and the columns to ``keep``.
+
+    Works on streams too.
+    """
     account, amount, ts = transaction_fields(F.col("msg_value"))
     return feed.select(
         "topic_partition", "msg_offset",
         account.alias("account_id"), amount.alias("amount"),
         ts.alias("transaction_time"),
         (account.isNotNull() & amount.isNotNull() & ts.isNotNull()).alias("ok"),
-        "msg_time",
+        "msg_time", *keep,
     )
 
 
@@ -84,28 +89,25 @@ def valid_transactions(feed: DataFrame) -> DataFrame:
                     "transaction_time", "msg_time"))
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or fragment)."""
-    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False))
-
-
-CORRUPT = "_corrupt_record"
-
-
-def parse_object(value: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse once: (fields, ok) where ok is true exactly for a JSON object.
+def parse_object(value: Column, schema: T.StructType) -> tuple[dict[str, Column], Column]:
+    """(fields by name, ok), where ok is true exactly for one valid JSON object.
 
-    Text that is not an object (fragment, array, scalar) lands in a corrupt
-    record column instead of the fields; empty or null text gives null.
+    A missing, null or mistyped field is null and leaves ok true. Single-quoted names and text
+    after the closing brace are not valid JSON. The parser stops at the end of the first value,
+    so the text is parsed as the only element of a list; text that closes the list early must
+    also parse as the member of an object, which it would break.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(value, with_corrupt, {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": CORRUPT})
-    ok = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
-    return parsed, ok
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    ends_early = value.rlike(r"\}\s*\]")
+    member = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit("}")))
+    ok = (value.rlike(r"^\s*\{") & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+          & F.when(ends_early, member.isNotNull()).otherwise(True))
+    fields = {f.name: F.try_variant_get(listed, f"$[0].{f.name}", f.dataType.simpleString()) for f in schema.fields}
+    return fields, F.coalesce(ok, F.lit(False))
 
 
-def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
+def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """JSON click messages to (click_time, page) plus ``ok``.
 
     The default pattern is a 12-hour clock without a marker, so hour 12 reads
@@ -120,7 +122,7 @@ def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> Da
         F.when(ok, click_time).alias("click_time"),
         F.when(ok, page).alias("page"),
         ok.alias("ok"),
-        "msg_time",
+        "msg_time", *keep,
     )
 
 
@@ -129,7 +131,7 @@ def valid_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> Dat
             .select("topic_partition", "msg_offset", "click_time", "page", "msg_time"))
 
 
-def decode_payments(feed: DataFrame) -> DataFrame:
+def decode_payments(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """JSON payment messages to typed rows; ``ok`` is false only for non-objects."""
     parsed, ok = parse_object(F.col("msg_value"), PAYMENT_MESSAGE)
     return feed.select(
@@ -140,7 +142,7 @@ def decode_payments(feed: DataFrame) -> DataFrame:
         F.when(ok, parsed["payPlatform"]).alias("pay_platform"),
         F.when(ok, parsed["provinceId"]).alias("province_id"),
         ok.alias("ok"),
-        "msg_time",
+        "msg_time", *keep,
     )
 
 

@@ -4,9 +4,8 @@ Each function takes streaming DataFrames of the feeds (``spark.readStream``
 of the topic or of files landing in a folder) and the locations of its sink
 and checkpoint, and returns the started ``StreamingQuery``. Results are
 written to replay-safe sinks: the file sink commits each micro-batch once,
-and keyed upserts rewrite exactly their batch's partition when a batch is
-replayed after a failure, so a restart from the checkpoint counts nothing
-twice.
+and a keyed upsert replayed after a failure writes the same rows again, so a
+restart from the checkpoint counts nothing twice.
 """
 
 from __future__ import annotations
@@ -30,19 +29,41 @@ from eventide.streaming.processors import (FRAUD_ALERT_SCHEMA, HOURLY_TIPS_SCHEM
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict | None,
-           sink=None, path: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+           sink=None, path: str | None = None, fmt: str = "parquet",
+           settings: dict[str, str] | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    if sink is not None:
-        return writer.foreachBatch(sink).start()
-    return writer.format(fmt).start(path)
-
-
-def _decoded_transactions(feed: DataFrame, delay: str) -> DataFrame:
-    tx = feeds.decode_transactions(feed).where("ok")
-    return (tx.withWatermark("transaction_time", delay)
-            .dropDuplicatesWithinWatermark(feeds.POSITION))
+    # A query keeps the settings it was started with, so they can be put back at once.
+    conf = df.sparkSession.conf
+    before = {name: conf.get(name) for name in settings or {}}
+    for name, value in (settings or {}).items():
+        conf.set(name, value)
+    try:
+        if sink is not None:
+            return writer.foreachBatch(sink).start()
+        return writer.format(fmt).start(path)
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+#: For jobs that set a second watermark: the larger one counts, in every operator.
+LARGER_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max",
+                    "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def _once_per_window(rows: DataFrame, clock: str, size: str, delay: str) -> DataFrame:
+    """Drop redeliveries, and rows whose window has closed, but no late row of an open window.
+
+    Replaces ``clock`` by ``closes``, the end of the row's window. De-duplication forgets and
+    drops rows by the column that carries the watermark: carried by ``clock`` it would drop
+    every row behind the watermark. So ``closes`` carries it from here on. Its own watermark
+    trails that of ``clock`` by design; start the job with ``LARGER_WATERMARK``.
+    """
+    timed = rows.withWatermark(clock, delay).withColumn("closes", F.window(clock, size)["end"] + F.expr("INTERVAL 0 SECONDS"))
+    return (timed.drop(clock).withWatermark("closes", f"{size} {delay}")
+            .dropDuplicates([*feeds.POSITION, "closes"]))
 
 
 def spend_report_stream(feed: DataFrame, report_path: str, checkpoint: str,
@@ -53,11 +74,11 @@ def spend_report_stream(feed: DataFrame, report_path: str, checkpoint: str,
     Messages whose window has closed when they arrive are dropped by the
     watermark; open windows are rewritten as they change (update mode).
     """
-    tx = _decoded_transactions(feed, delay)
-    hourly = (tx.groupBy("account_id", F.window("transaction_time", size).alias("w"))
-              .agg(F.sum("amount").alias("amount"))
-              .select("account_id", F.col("w.start").alias("log_ts"), "amount"))
-    return _start(hourly, "update", checkpoint, trigger, sink=foreach_batch_upsert(report_path))
+    tx = _once_per_window(feeds.decode_transactions(feed).where("ok"), "transaction_time", size, delay)
+    hourly = (tx.groupBy("account_id", "closes").agg(F.sum("amount").alias("amount"))
+              .select("account_id", (F.col("closes") - F.expr(f"INTERVAL {size}")).alias("log_ts"), "amount"))
+    return _start(hourly, "update", checkpoint, trigger, sink=foreach_batch_upsert(report_path),
+                  settings=LARGER_WATERMARK)
 
 
 def click_count_stream(feed: DataFrame, topic_path: str, checkpoint: str,
@@ -76,17 +97,15 @@ def click_count_stream(feed: DataFrame, topic_path: str, checkpoint: str,
     clicks = (src.select(*feeds.POSITION, MARK,
                          F.when(F.col(MARK), F.col("msg_time")).otherwise(click_time).alias("click_time"),
                          parsed["page"].alias("page"), (ok | F.col(MARK)).alias("keep"))
-              .where("keep")
-              .withWatermark("click_time", delay)
-              .dropDuplicatesWithinWatermark(feeds.POSITION))
-    counts = (clicks.groupBy(F.window("click_time", size).alias("w"), "page")
+              .where("keep"))
+    counts = (_once_per_window(clicks, "click_time", size, delay).groupBy("closes", "page")
               .agg(count_data("count"))
               .where(F.col("count") > 0)
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "page", "count"))
+              .select((F.col("closes") - F.expr(f"INTERVAL {size}")).alias("window_start"),
+                      F.col("closes").alias("window_end"), "page", "count"))
     messages = counts.select("window_start", "window_end", "page", "count",
                              C.statistics_message().alias("msg_value"))
-    return _start(messages, "append", checkpoint, trigger, path=topic_path)
+    return _start(messages, "append", checkpoint, trigger, path=topic_path, settings=LARGER_WATERMARK)
 
 
 def payment_province_stream(feed: DataFrame, index_path: str, checkpoint: str,
@@ -158,7 +177,7 @@ def hourly_tips_stream(fares: DataFrame, out_path: str, checkpoint: str, size: s
         from eventide.operators.fares import top_driver_per_window
         from eventide.sinks.upsert import write_batch
         counted = batch.where(F.col("tipped") > 0).drop("tipped")
-        write_batch(top_driver_per_window(counted), out_path, batch_id)
+        write_batch(top_driver_per_window(counted), out_path)
 
     return _start(hourly, "append", checkpoint, trigger, sink=write)
 

@@ -78,16 +78,21 @@ def test_text_files_round_trip(spark):
         assert_same_rows(got, want)
 
 
-def test_upsert_replay_is_idempotent(spark):
-    from eventide.sinks.upsert import read_current, write_batch
+def test_upserts_keep_other_keys_and_replace_their_own(spark):
+    from eventide.sinks.upsert import compact, read_current, write_batch
     path = f"{spark.conf.get('spark.checkpoint.dir')}/test-upsert-{uuid.uuid4().hex[:8]}"
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    second = spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string")
-    write_batch(first, path, 0)
-    write_batch(second, path, 1)
-    write_batch(second, path, 1)
-    got = sorted(tuple(r) for r in read_current(spark, path, ["k"]).collect())
-    assert got == [(1, "a"), (2, "c"), (3, "d")]
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    second = spark.createDataFrame([(2, "c"), (3, None)], "id int, v string")
+    write_batch(first, path)
+    write_batch(second, path)
+    write_batch(second, path)
+    want = [(1, "a"), (2, "c"), (3, None)]
+    assert sorted(map(tuple, read_current(spark, path, ["id"]).collect())) == want
+    compact(spark, path, ["id"], f"{path}-compact")
+    assert spark.read.parquet(f"{path}-compact").count() == 3
+    # A stream with a new checkpoint counts its batches from 0 again; its rows still win.
+    write_batch(first, f"{path}-compact")
+    assert sorted(map(tuple, read_current(spark, f"{path}-compact", ["id"]).collect())) == [(1, "a"), (2, "b"), (3, None)]
 
 
 def test_spend_merge_twice_is_the_same(spark):

@@ -82,12 +82,14 @@ def test_click_count_stream_with_heartbeat(spark):
     ordered = timed.where(F.col("click_time").isNotNull())
     base = _scratch(spark, "clicks")
     src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
-    _stage(ordered.withColumn("is_heartbeat", F.lit(False)).drop("click_time")
-           .withColumn("__order", F.col("msg_time")), "__order", src)
-    beat = spark.createDataFrame([(-1, 0, None, FAR, True)],
-                                 "topic_partition int, msg_offset long, msg_value string, "
-                                 "msg_time timestamp, is_heartbeat boolean")
-    beat.withColumn("__order", F.col("msg_time")).write.mode("append").parquet(src)
+    _stage(ordered.withColumn("is_heartbeat", F.lit(False))
+           .withColumnRenamed("click_time", "__order"), "__order", src)
+    # The second heartbeat gives the replay a batch in which the last windows are released.
+    for later in (FAR, FAR + dt.timedelta(days=1)):
+        beat = spark.createDataFrame([(-1, 0, None, later, True)],
+                                     "topic_partition int, msg_offset long, msg_value string, "
+                                     "msg_time timestamp, is_heartbeat boolean")
+        beat.withColumn("__order", F.col("msg_time")).write.mode("append").parquet(src)
     schema = _extended("click_feed", ("is_heartbeat", "boolean"), ("__order", "timestamp"))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src).drop("__order")
     jobs.click_count_stream(stream, out, ckpt, trigger=ONCE).awaitTermination()
