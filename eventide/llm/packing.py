@@ -27,8 +27,10 @@ from eventide.llm.common import number_rows, settle
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 #: Distinct words whose token ids each task remembers.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 400_000
 DOCUMENTS_AT_ONCE = 1_000
+#: Pieces numbered in one task: with their ids, a full one takes 8 KB.
+PIECES_AT_ONCE = 20_000
 _BLANKS = re.compile(r"[ \t\n\r\v\f]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -204,6 +206,7 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> Dat
         return pd.DataFrame({"sequence_id": row[:, 2] + after // row[:, 3],
                              "offset": row[:, 4] + after % row[:, 3] * length.to_numpy()})
 
-    numbered = number_rows(pieces, ["length"], order, "_nth_of_length", sum(histogram.values()))
+    numbered = number_rows(pieces, ["length"], order, "_nth_of_length", sum(histogram.values()),
+                           PIECES_AT_ONCE)
     return (numbered.withColumn("_at", place("length", "_nth_of_length"))
             .select(*pieces.columns, "_at.sequence_id", "_at.offset"))
