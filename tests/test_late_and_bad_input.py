@@ -129,3 +129,19 @@ def test_tip_model_names_its_weights(spark):
         (F.col("id") % 89).cast("double").alias("minutes"), (F.col("id") % 97 > 48).cast("double").alias("tipped"))
     weights = {r.name: r.value for r in tip_model_report(rows).collect()}
     assert weights["km"] > 1 and abs(weights["minutes"]) < 0.1 and {"hour=0", "hour=23"} <= set(weights)
+
+
+def test_mysql_upsert_statement():
+    from eventide.sinks.jdbc import mysql_upsert_statement
+    assert mysql_upsert_statement("spend_report", "s", ["account_id", "log_ts"], ["account_id", "log_ts", "amount"]) == (
+        "INSERT INTO spend_report (account_id, log_ts, amount) SELECT account_id, log_ts, amount FROM s "
+        "ON DUPLICATE KEY UPDATE amount = VALUES(amount)")
+
+
+def test_console_prints_every_row(spark, capsys):
+    from eventide.sinks.topics import console
+    base = _scratch(spark, "console")
+    spark.range(50).select(F.concat(F.lit("line "), "id").alias("line")).write.parquet(f"{base}/src")
+    lines = spark.readStream.schema("line string").parquet(f"{base}/src")
+    console(lines, f"{base}/ckpt", trigger={"availableNow": True}).awaitTermination()
+    assert sorted(capsys.readouterr().out.split("\n")[:-1]) == sorted(f"line {i}" for i in range(50))
