@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,75 +26,64 @@ from eventide.llm.common import number_rows, settle
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-#: Distinct words whose token ids each task remembers.
-WORDS_KEPT = 400_000
 DOCUMENTS_AT_ONCE = 1_000
 #: Pieces numbered in one task: with their ids, a full one takes 8 KB.
 PIECES_AT_ONCE = 20_000
-_BLANKS = re.compile(r"[ \t\n\r\v\f]+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 PIECES = "{key} {kind}, piece int, start long, length long, ids binary"
-_STOPS = ".,;:!?"
 
+#: Plain text: ASCII, the letters of western Europe, and common dashes and quotation marks.
+_LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff"
+_OTHER = re.compile(f"[^ -~\\n\\t\\r\xa1\xab\xb0\xb7\xbb\xbf\u2010-\u2027{_LETTERS}]")
+#: What stands between runs of letters: contractions, single digits and runs of symbols.
+_BETWEEN = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\s0-9{_LETTERS}]+")
+_END = "</w>"
 
-class _Words:
-    """Token ids of words, as little-endian bytes; each distinct word is encoded once."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+class Coder:
+    """Token ids of texts, as little-endian unsigned 32-bit numbers.
+
+    Encodes plain text with the tokenizer's vocabulary as ranks of byte strings, which is
+    several times faster; a space stands for the mark that ends a run of letters or symbols.
+    Other text, and any text if the ranks don't give the tokenizer's own ids, goes to the
+    tokenizer.
+    """
+
+    def __init__(self, tokenizer_json: str, ranks: dict[bytes, int] | None) -> None:
         # One task has one core; the tokenizer's own threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        whole = self._coded(["The,", "the", ",", "thereupon"])
-        # Where case and closing punctuation make no difference to the word itself, "The,"
-        # need not be encoded beside "the".
-        self.folds = whole[0] == whole[1] + whole[2]
-        # Where the vocabulary holds plain words as they are written, no preparation is needed.
-        self.plain = self.folds and whole[3] == self._by_model("thereupon")
-
-    def _by_model(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
-
-    def _coded(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def learn(self, words: set[str]) -> None:
-        """Make the ids of all ``words`` known, forgetting older ones when there are too many."""
-        known = self.known
-        if len(known) + len(words) > WORDS_KEPT:
-            known.clear()
-        rest, parts = set(), []
-        for word in words - known.keys():
-            if self.plain and word.isascii() and word.isalpha() and word.islower():
-                known[word] = self._by_model(word)
-                continue
-            core, tail = word.rstrip(_STOPS), ""
-            if self.folds and core.isalnum():
-                tail = word[len(core):]
-                core = core.lower() if core.isascii() else core
-            else:
-                core = word
-            for part in (core, tail):
-                if part not in known:
-                    if self.plain and part.isascii() and part.isalpha() and part.islower():
-                        known[part] = self._by_model(part)
-                    else:
-                        rest.add(part)
-            if core != word:
-                parts.append((word, core, tail))
-        new = list(rest)
-        known.update(zip(new, self._coded(new)))
-        for word, core, tail in parts:
-            known[word] = known[core] + known[tail]
-
-
-def _split(text: str | None) -> list[str]:
-    """The words of a text. ``str.split`` is quicker but also splits at four control characters."""
-    if not isinstance(text, str):
-        return []
-    return _BLANKS.split(text) if _SEPARATORS.search(text) else text.split()
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.runs = ranks and tiktoken.Encoding("runs", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        low = text.lower()
+        if not self.runs or _OTHER.search(low) or any(t in low for t in self.special):
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        runs = _BETWEEN.sub(r" \g<0> ", low)
+        for blank in "\n\t\r":
+            runs = runs.replace(blank, " ")
+        return self.runs.encode_to_numpy(runs + " ").astype("<u4", copy=False)
+
+
+def vocabulary_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
+    """The vocabulary as ranks of byte strings; None if they encode its own words differently.
+
+    The words are tried as they are, and in capitals with symbols and digits around them.
+    """
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    # Byte-level vocabularies write bytes that don't print as the characters from 256 on.
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printed}
+    byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printed)}
+    words = sorted(t.removesuffix(_END) for t in vocabulary if t.endswith(_END) and t[0].isalpha() and t.isascii())
+    if not words or not set().union(*vocabulary) <= byte.keys():
+        return None
+    ranks = {bytes(byte[c] for c in t.removesuffix(_END)) + b" " * t.endswith(_END): i for t, i in vocabulary.items()}
+    quick, whole = Coder(tokenizer_json, ranks), Coder(tokenizer_json, None)
+    tried = [" ".join(words), " ".join(f"({w.title()}'s24),\xe9{w[::-1]}" for w in words)]
+    return ranks if all(np.array_equal(quick.ids(t), whole.ids(t)) for t in tried) else None
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
@@ -103,23 +92,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
     Token id 0 ends every document; a null or empty text is that token alone. ``ids`` holds
     little-endian unsigned 32-bit numbers, as training loaders map them. ``start`` counts the
-    document's ids before the piece. The tokenizer must treat white space as a boundary:
-    words are then encoded one by one and remembered, as most words return.
+    document's ids before the piece.
     """
     kind = dict(docs.dtypes)[key]
     # Read here and sent along: executors need no copy of the file.
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
+    ranks = vocabulary_ranks(tokenizer_json)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = _Words(tokenizer_json)
+        coder = Coder(tokenizer_json, ranks)
+        end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
                 some = batch.iloc[at:at + DOCUMENTS_AT_ONCE]
-                split = [_split(t) for t in some[text]]
-                coder.learn({w for words in split for w in words})
                 rows = []
-                for one, words in zip(some[key], split):
-                    ids = b"".join([*map(coder.known.__getitem__, words), END_OF_DOCUMENT.to_bytes(4, "little")])
+                for one, words in zip(some[key], some[text]):
+                    ids = (coder.ids(words).tobytes() if isinstance(words, str) else b"") + end
                     for i, start in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[start:start + 4 * capacity]
                         rows.append((one, i, start // 4, len(part) // 4, part))

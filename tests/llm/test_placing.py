@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -166,3 +167,17 @@ def test_trees_learn_what_the_rules_say(spark):
     judged = url_filter.judged(pages, fit_rows=200).where("rule is not null")
     right = judged.where((F.col("blocked") > 0.5) == (F.col("verdict") == "block")).count()
     assert judged.count() > 1000 and right >= 0.95 * judged.count()
+
+
+def test_texts_get_the_ids_of_the_tokenizer():
+    """Random texts of plain and odd characters, contractions and special tokens among them."""
+    tokenizer_json = Path(tokenizer_file()).read_text(encoding="utf-8")
+    ranks = packing.vocabulary_ranks(tokenizer_json)
+    assert ranks
+    coder, tokenizer = packing.Coder(tokenizer_json, ranks), Tokenizer.from_str(tokenizer_json)
+    rng = random.Random(5)
+    odd = "\u0130\u212a\u03a3\u0301\x1c\xa0\x85\xb2\xbd\u65e5\u200b\x00"
+    pieces = [*"abrestvmld \n\t09,.!<>|&#\xc9\xdf\u2019\u2014", "'s", "'LL ", "The ", "<|endoftext|>"]
+    texts = ["".join(rng.choices([*pieces, *odd] if i % 3 else pieces, k=rng.randint(0, 25))) for i in range(20_000)]
+    for text in texts:
+        assert coder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
