@@ -35,8 +35,9 @@ PIECES = "{key} {kind}, piece int, start long, length long, ids binary"
 #: Plain text: ASCII, the letters of western Europe, and common dashes and quotation marks.
 _LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff"
 _OTHER = re.compile(f"[^ -~\\n\\t\\r\xa1\xab\xb0\xb7\xbb\xbf\u2010-\u2027{_LETTERS}]")
-#: What stands between runs of letters: contractions, single digits and runs of symbols.
-_BETWEEN = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\s0-9{_LETTERS}]+")
+#: What stands between runs of letters: contractions, single digits and runs of symbols. It
+#: begins with one class of characters, which lets the search skip letters quickly.
+_BETWEEN = re.compile(rf"[^ \n\t\r{_LETTERS}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[0-9])|[^\s0-9{_LETTERS}]*)")
 _END = "</w>"
 
 
