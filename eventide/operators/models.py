@@ -11,9 +11,15 @@ from eventide.operators.rides import cleanse_rides, rides_by_phase
 
 
 def fare_training_rows(rides: DataFrame, fares: DataFrame, grid: Grid = NYC) -> DataFrame:
-    """One row per finished in-box ride with a fare: km, minutes, net fare and tip facts."""
+    """One row per finished in-box ride with a fare: km, minutes, net fare and tip facts.
+
+    Where a ride has several in-box ENDs that differ, the first to arrive counts.
+    """
+    # Later fields only settle ties between ENDs that arrive together.
+    fields = ["arrival_time", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat"]
     ends = (cleanse_rides(rides_by_phase(rides, False), grid)
-            .dropDuplicates(["ride_id"])
+            .groupBy("ride_id").agg(F.min(F.struct(*fields)).alias("first_end"))
+            .select("ride_id", "first_end.*")
             .select("ride_id", "start_time", "end_time",
                     flat_km("start_lon", "start_lat", "end_lon", "end_lat", compat=False).alias("km"),
                     ((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60_000_000.0))

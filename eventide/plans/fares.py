@@ -270,7 +270,9 @@ def fare_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 FARE_ESTIMATE_MODEL_SQL = f"""
-WITH e AS (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE NOT is_start AND {RIDE_BOX}),
+WITH e AS (SELECT DISTINCT ON (ride_id) * FROM taxi_rides WHERE NOT is_start AND {RIDE_BOX}
+           ORDER BY ride_id, arrival_time NULLS FIRST, start_time NULLS FIRST, end_time NULLS FIRST,
+                    start_lon, start_lat, end_lon, end_lat),
 d AS (
   SELECT 110.25e0 * sqrt(pow(CAST(e.end_lat AS DOUBLE) - CAST(e.start_lat AS DOUBLE), 2)
            + pow((CAST(e.end_lon AS DOUBLE) - CAST(e.start_lon AS DOUBLE))
