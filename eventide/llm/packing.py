@@ -1,10 +1,10 @@
 """Packing documents into training sequences of a fixed number of tokens.
 
 Token counts are small integers, so millions of pieces have at most ``capacity`` different
-lengths. The packer therefore plans on the histogram of lengths: bin completion fills the
-room beside the longest piece left, and the filling found is used for as many sequences as
-the histogram allows. Spark counts the lengths, numbers the pieces of each length, and looks
-up each piece's place in the plan.
+lengths. The packer therefore plans on the histogram of lengths: bin completion, a branch and
+bound over the ways to fill the room beside the longest piece left, each used for many
+sequences at once. Spark counts the lengths, numbers the pieces of each length, and looks up
+each piece's place in the plan.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -117,33 +119,166 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     return docs.select(key, text).mapInPandas(pieces, PIECES.format(key=key, kind=kind))
 
 
-def _completion(room: int, lengths: list[int], left: dict[int, int], effort: int) -> dict[int, int]:
-    """The fullest set of pieces for ``room``: how many of each length.
+def _reachable(room: int, lengths: list[int], left: dict[int, int]) -> list[int]:
+    """Bit ``s`` of entry ``k`` is set if pieces of the first ``k`` lengths can fill exactly ``s``."""
+    full = (2 << room) - 1
+    found = [1]
+    for length in lengths:
+        sums, n, step = found[-1], min(left[length], room // length), 1
+        if sums == full:
+            return found + [full] * (len(lengths) + 1 - len(found))
+        while n > 0:
+            sums |= sums << length * min(step, n) & full
+            n -= step
+            step *= 2
+        found.append(sums)
+    return found
 
-    ``lengths`` ascend. Larger pieces are tried first, since a filling with a larger piece in
-    place of smaller ones leaves those for tighter rooms and so dominates. A best-fit filling
-    is the first incumbent, and a branch is left as soon as what it leaves unfilled cannot
-    beat the incumbent. At most ``effort`` branches are opened; the incumbent stands then.
+
+def _dominated(filling: dict[int, int], free: int, lengths: list[int], left: dict[int, int]) -> bool:
+    """Whether a piece left over could take the place of smaller ones, or of none, in ``filling``.
+
+    The smaller ones then go wherever that piece would have gone, so nothing is lost by it.
+    """
+    sums = 1
+    for length in lengths:
+        if left[length] > filling.get(length, 0) and sums >> max(length - free, 0) & (2 << min(free, length)) - 1:
+            return True
+        for _ in range(filling.get(length, 0)):
+            sums |= sums << length
+    return False
+
+
+def _fillings(room: int, lengths: list[int], left: dict[int, int], spare: int) -> Iterator[tuple[int, dict[int, int]]]:
+    """Every set of pieces for ``room`` that leaves at most ``spare`` free.
+
+    Gives what stays free and how many pieces of each length; the fullest come first, and of
+    equally full ones those with larger pieces, so nothing dominates the first. ``lengths`` ascend.
     """
-    best: dict[int, int] = {}
-    waste = room
-    dead: set[tuple[int, int]] = set()
-    stack: list[tuple[int, int, dict[int, int]]] = [(room, bisect_right(lengths, room), {})]
-    while stack and waste and effort:
-        free, upto, chosen = stack.pop()
-        if free < waste:
-            best, waste = chosen, free
-        upto = min(upto, bisect_right(lengths, free))
-        if not upto or (free, upto) in dead:
+    lengths = lengths[:bisect_right(lengths, room)]
+    reachable = _reachable(room, lengths, left)
+    for free in range(min(spare, room) + 1):
+        if not reachable[-1] >> (room - free) & 1:
             continue
-        dead.add((free, upto))
-        effort -= 1
-        length = lengths[upto - 1]
-        # Without this length first, so that the branch with it is looked at before.
-        stack.append((free, upto - 1, chosen))
-        for n in range(1, min(free // length, left[length]) + 1):
-            stack.append((free - n * length, upto - 1, {**chosen, length: n}))
-    return best
+        stack: list[tuple[int, int, dict[int, int]]] = [(room - free, len(lengths), {})]
+        while stack:
+            rest, upto, chosen = stack.pop()
+            if not rest:
+                yield free, chosen
+                continue
+            upto = min(upto, bisect_right(lengths, rest))
+            length = lengths[upto - 1]
+            for n in range(min(rest // length, left[length]) + 1):
+                if reachable[upto - 1] >> (rest - n * length) & 1:
+                    stack.append((rest - n * length, upto - 1, {**chosen, length: n} if n else chosen))
+
+
+def fewest_sequences(histogram: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can go below.
+
+    Pieces over half the capacity never share a sequence. For any ``least`` length, the pieces
+    from there to half the capacity only fit beside those that leave as much room.
+    """
+    count = np.zeros(capacity + 1, dtype=np.int64)
+    count[list(histogram)] = list(histogram.values())
+    # Pieces, and their tokens, of less than each length.
+    pieces = np.concatenate([[0], np.cumsum(count)])
+    tokens = np.concatenate([[0], np.cumsum(count * np.arange(capacity + 1))])
+    half = capacity // 2 + 1
+    least = np.arange(half)
+    beside = pieces[capacity - least + 1] - pieces[half]
+    room = capacity * beside - (tokens[capacity - least + 1] - tokens[half])
+    over = tokens[half] - tokens[least] - room
+    return int(np.max(pieces[-1] - pieces[half] + np.maximum(0, -(-over // capacity))))
+
+
+class _Step(NamedTuple):
+    """``times`` sequences filled alike, after those of the steps ``before``."""
+
+    before: _Step | None
+    filling: dict[int, int]
+    times: int
+    waste: int
+
+
+def _steps(last: _Step | None) -> list[_Step]:
+    found = []
+    while last:
+        found.append(last)
+        last = last.before
+    return found[::-1]
+
+
+def bin_completion(histogram: dict[int, int], capacity: int, effort: int) -> list[tuple[dict[int, int], int]]:
+    """Fillings, each with the number of sequences that take it: the fewest sequences found.
+
+    Branch and bound. A branch gives the longest piece left an undominated filling and repeats
+    it as often as the histogram allows, or half as often, a quarter and so on. Branches that
+    depart least from the first choices are followed first. One is left when its waste rules
+    out a plan better than the best so far. The search ends when it has met the lower bound or
+    tried everything, or after opening branches and looking at fillings ``effort`` times; the
+    first plan is always completed.
+    """
+    total = sum(length * n for length, n in histogram.items())
+    bound = fewest_sequences(histogram, capacity)
+    best: _Step | None = None
+    fewest = sum(histogram.values()) + 1
+    seen: set[int] = set()
+    # Departures from the first choices, the latest branch first, steps so far, filling, halvings.
+    waiting: list[tuple[int, int, _Step | None, int, int]] = [(0, 0, None, 0, 0)]
+    opened = 0
+    while waiting and fewest > bound and (best is None or effort > 0):
+        departures, _, last, nth, halved = heappop(waiting)
+        left = {length: n for length, n in sorted(histogram.items()) if n}
+        for step in _steps(last):
+            for length, each in step.filling.items():
+                left[length] -= each * step.times
+        while True:
+            lengths = [n for n, count in left.items() if count]
+            waste = last.waste if last else 0
+            if not lengths:
+                if (total + waste) // capacity < fewest:
+                    best, fewest = last, (total + waste) // capacity
+                break
+            if best is not None and effort <= 0:
+                break
+            spare = (fewest - 1) * capacity - total - waste
+            longest = lengths[-1]
+            left[longest] -= 1
+            free, filling, skip = 0, None, nth
+            for i, (free, found) in enumerate(_fillings(capacity - longest, lengths, left, spare)):
+                effort -= 1
+                if not i or not _dominated(found, free, lengths, left):
+                    if not skip:
+                        filling = found
+                        break
+                    skip -= 1
+                if best is not None and effort <= 0:
+                    break
+            left[longest] += 1
+            if filling is None:
+                break
+            filling = {**filling, longest: filling.get(longest, 0) + 1}
+            most = min(left[n] // each for n, each in filling.items())
+            times = min(most, spare // free if free else most) >> halved
+            opened += 2
+            if not halved:
+                heappush(waiting, (departures + 1, -opened, last, nth + 1, 0))
+            if times > 1:
+                heappush(waiting, (departures + 1, -opened - 1, last, nth, halved + 1))
+            if not times:
+                break
+            for length, each in filling.items():
+                left[length] -= each * times
+            last = _Step(last, filling, times, waste + free * times)
+            nth = halved = 0
+            # The same pieces left after the same waste lead to the same plans.
+            if best is not None:
+                state = hash((last.waste, *left.values()))
+                if state in seen:
+                    break
+                seen.add(state)
+    return [(step.filling, step.times) for step in _steps(best)]
 
 
 def plan(histogram: dict[int, int], capacity: int = CAPACITY, effort: int = 20_000) -> np.ndarray:
@@ -153,25 +288,15 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY, effort: int = 20_0
     ``each`` of them side by side from ``offset``. The rows cover the histogram exactly. Their
     number depends on how many lengths there are, not on how many pieces.
     """
-    left = {length: n for length, n in histogram.items() if n}
-    lengths = sorted(left)
-    used = dict.fromkeys(left, 0)
+    used = dict.fromkeys(histogram, 0)
     rows, sequence = [], 0
-    while lengths:
-        longest = lengths[-1]
-        left[longest] -= 1
-        filling = _completion(capacity - longest, [n for n in lengths if left[n]], left, effort)
-        left[longest] += 1
-        filling[longest] = filling.get(longest, 0) + 1
-        times = min(left[n] // each for n, each in filling.items())
+    for filling, times in bin_completion(histogram, capacity, effort):
         offset = 0
         for length, each in filling.items():
             rows.append((length, used[length], sequence, each, offset))
             offset += length * each
             used[length] += times * each
-            left[length] -= times * each
         sequence += times
-        lengths = [n for n in lengths if left[n]]
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 

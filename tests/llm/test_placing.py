@@ -3,7 +3,7 @@
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +59,36 @@ def test_plan_covers_the_histogram_and_is_tight():
         assert len(filled) <= bound * 1.05 + 1
 
 
+def test_plan_tries_other_fillings_when_the_first_wastes_room():
+    histogram = {896: 2000, 704: 4000, 448: 2000, 384: 1000, 256: 1000}
+    fillings = packing.bin_completion(histogram, 2048, effort=1000)
+    assert all(sum(length * n for length, n in filling.items()) == 2048 for filling, _ in fillings)
+    assert {length: sum(filling.get(length, 0) * times for filling, times in fillings)
+            for length in histogram} == histogram
+    assert sum(times for _, times in fillings) == packing.fewest_sequences(histogram, 2048) == 3000
+
+
+def test_plan_needs_no_more_sequences_than_any_other():
+    def fewest(pieces, rooms):
+        """By trying every place for every piece."""
+        if not pieces:
+            return len(rooms)
+        found = [fewest(pieces[1:], [*rooms, 20 - pieces[0]])]
+        for room in {r for r in rooms if r >= pieces[0]}:
+            rest = list(rooms)
+            rest[rest.index(room)] -= pieces[0]
+            found.append(fewest(pieces[1:], rest))
+        return min(found)
+
+    rnd = random.Random(4)
+    for _ in range(60):
+        pieces = [rnd.randint(3, 14) for _ in range(8)]
+        fillings = packing.bin_completion(dict(Counter(pieces)), 20, effort=20_000)
+        assert sum(times for _, times in fillings) == fewest(pieces, [])
+        assert packing.fewest_sequences(dict(Counter(pieces)), 20) <= fewest(pieces, [])
+    assert packing.plan({}).shape == (0, 5)
+
+
 def test_shards_are_even_and_keep_copies_together(spark, odd_docs):
     docs = documents(spark, "sf0.01").select("doc_id", "text").withColumn("size", F.octet_length("text"))
     got = shards.sharded(docs, F.col("size"), 8).collect()
