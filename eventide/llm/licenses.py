@@ -1,17 +1,23 @@
 """Licence notices in text, found by comparing passages with known wordings.
 
 A passage and a template are compared by the Dice coefficient of their word pairs:
-``2 * shared / (pairs of one + pairs of the other)``. Two texts of very different size cannot
-reach the threshold whatever they say, so each passage meets only templates of a fitting size.
+``2 * shared / (pairs of one + pairs of the other)``. A passage may begin and end anywhere in a
+text: it starts at a word pair of the template and has as many words as the template, or ends
+with a line if that gives it a fitting size.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.common import common_words
+
 LEAST = 0.8
 
 #: Wordings by licence: short notices, and the opening paragraphs of the full texts.
@@ -59,53 +65,113 @@ TEMPLATES = {
     ),
 }
 
-_OTHER = r"[^\p{L}\p{N}]+"
-
 
 def _template_pairs(wording: str) -> list[str]:
     found = re.findall(r"[^\W_]+", wording.lower())
     return sorted({f"{a} {b}" for a, b in zip(found, found[1:])})
 
 
-def _pairs(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
-    found = F.array_remove(F.split(F.lower(passage), _OTHER), "")
-    return F.array_distinct(F.transform(
-        F.slice(F.arrays_zip(found.alias("a"), F.slice(found, 2, 1_000_000_000).alias("b")),
-                F.lit(1), F.greatest(F.size(found) - 1, F.lit(0))),
-        lambda p: F.concat_ws(" ", p["a"], p["b"])))
+#: Words that say little about licences; a text is not searched for them if others do.
+_EVERYDAY = {*common_words(), *"above all any following form free general made modify program public redistribute "
+             "software source terms under use version without work".split()}
+
+_WORDING = "array<struct<license:string,pairs:array<string>,words:int,fewest:int,most:int>>"
+
+
+def _telling_words(wordings: list[dict]) -> list[str]:
+    """Words of which every text with a notice has at least one.
+
+    A notice has ``fewest`` pairs of its template, so it has one of any set that leaves out fewer.
+    """
+    chosen: set[str] = set()
+    for wording in sorted(wordings, key=lambda w: len(w["pairs"])):
+        pairs = [set(p.split()) for p in wording["pairs"]]
+        while len(rest := [p for p in pairs if not p & chosen]) >= wording["fewest"]:
+            chosen.add(max(sorted(set().union(*rest)), key=lambda w: (
+                w not in _EVERYDAY and not w.isdigit(), sum(w in p for p in rest))))
+    return sorted(chosen)
+
+
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def _positions(items: Column, holds: Callable[[Column], Column]) -> Column:
+    return F.filter(F.transform(items, lambda x, i: F.when(holds(x), i)), lambda i: i.isNotNull())
+
+
+def _close_passages(wording: Column, pairs: Column, line_ends: Column, least: float) -> Column:
+    """The passages that reach ``least``; those furthest above it sort first."""
+    def compared(start: Column, stop: Column) -> Column:
+        def result(passage: Column) -> Column:
+            shared = 2 * F.size(F.array_intersect(passage, wording["pairs"]))
+            sizes = F.size(F.array_distinct(passage)) + F.size(wording["pairs"])
+            return F.struct((least * sizes - shared).alias("under"), wording["license"].alias("license"),
+                            start.alias("start"), stop.alias("stop"), (shared / sizes).alias("similarity"))
+        return _with(F.slice(pairs, start + 1, stop - start - 1), result)
+
+    def stops(start: Column) -> Column:
+        return F.array_append(
+            F.filter(line_ends, lambda e: (e - start - 1).between(wording["fewest"], wording["most"])),
+            F.least(start + wording["words"], F.size(pairs) + 1))
+
+    def passages(shared: Column) -> Column:
+        starts = F.filter(shared, lambda at, k: F.get(shared, k + wording["fewest"] - 1) < at + wording["most"])
+        return F.flatten(F.transform(starts, lambda at: F.transform(stops(at), lambda e: compared(at, e))))
+
+    found = _with(_positions(pairs, lambda p: F.array_contains(wording["pairs"], p)), passages)
+    return F.filter(found, lambda p: p["similarity"] >= least)
 
 
 def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = LEAST,
                     templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """``key, license, similarity, notices``: each licence that a document names.
 
-    Passages are a text's lines and its paragraphs, whole. ``similarity`` is that of the
-    closest passage and ``notices`` counts those that reach ``least``; a passage counts for the
-    licence it is closest to, the first by name on a tie. Documents without a notice, null
-    and empty texts give no row.
+    Of passages that overlap, the one with the most shared pairs beyond what ``least`` asks for
+    is a notice, the first licence by name on a tie. ``similarity`` is that of the closest notice
+    and ``notices`` counts those with different words. Documents without a notice, null and
+    empty texts give no row.
     """
-    spark = docs.sparkSession
-    wordings = [(name, _template_pairs(w)) for name, group in sorted(templates.items()) for w in group]
-    # Of a and b pairs at most min(a, b) are shared, which bounds the coefficient.
-    fits = [(n, name, pairs) for name, pairs in wordings
-            for n in range(1, int(len(pairs) * (2 - least) / least) + 1)
-            if 2 * min(n, len(pairs)) >= least * (n + len(pairs))]
-    table = spark.createDataFrame(fits, "n int, license string, wording array<string>")
-    longest = max(n for n, _, _ in fits)
-
-    whole = F.col(text)
-    passages = F.array_distinct(F.concat(
-        F.split(whole, "\n"), F.filter(F.split(whole, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))))
-    # Spaces bound the pairs from above at little cost; repeated pairs only lower their number.
-    some = docs.select(F.col(key), F.explode(passages).alias("_passage")).where(
-        F.regexp_count("_passage", F.lit(r"[\p{L}\p{N}]+")).between(2, 2 * longest))
-    sized = some.select(key, "_passage", _pairs(F.col("_passage")).alias("_pairs")).withColumn("n", F.size("_pairs"))
-    shared = F.size(F.array_intersect("_pairs", "wording"))
-    close = (sized.join(F.broadcast(table), "n")
-             .withColumn("similarity", 2 * shared / (F.col("n") + F.size("wording")))
-             .where(F.col("similarity") >= least))
-    best = close.groupBy(key, "_passage").agg(
-        F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best"))
-    return best.groupBy(key, F.col("best.license").alias("license")).agg(
-        F.max(-F.col("best.far")).alias("similarity"), F.count(F.lit(1)).alias("notices"))
+    wordings = []
+    for name, group in sorted(templates.items()):
+        for wording in group:
+            pairs = _template_pairs(wording)
+            # Of a and b pairs at most min(a, b) are shared, which bounds the coefficient.
+            wordings.append({"license": name, "pairs": pairs, "words": len(re.findall(r"[^\W_]+", wording)),
+                             "fewest": math.ceil(len(pairs) * least / (2 - least) - 1e-9),
+                             "most": int(len(pairs) * (2 - least) / least + 1e-9)})
+    known = F.from_json(F.lit(json.dumps(wordings)), _WORDING)
+    every = F.from_json(F.lit(json.dumps(sorted({p for w in wordings for p in w["pairs"]}))), "array<string>")
+    telling = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_telling_words(wordings))})(?![\p{{L}}\p{{N}}])"
+
+    def in_words(marked: Column) -> Column:
+        ends = F.transform(_positions(marked, lambda w: w == "\n"), lambda at, k: at - k)
+        return _with(F.array_remove(marked, "\n"), lambda words: _with(
+            F.array_append(ends, F.size(words)), lambda line_ends: _with(
+                F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
+                            lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))),
+                lambda pairs: in_pairs(words, line_ends, pairs))))
+
+    def in_pairs(words: Column, line_ends: Column, pairs: Column) -> Column:
+        likely = _with(F.array_intersect(pairs, every), lambda held: F.filter(
+            known, lambda w: F.size(F.array_intersect(held, w["pairs"])) >= w["fewest"]))
+        close = F.flatten(F.transform(likely, lambda w: _close_passages(w, pairs, line_ends, least)))
+        return F.transform(_with(F.array_sort(close), apart), lambda p: F.struct(
+            p["license"].alias("license"), p["similarity"].alias("similarity"),
+            F.array_join(F.slice(words, p["start"] + 1, p["stop"] - p["start"]), " ").alias("passage")))
+
+    def apart(close: Column) -> Column:
+        return F.aggregate(close, F.slice(close, 1, 0), lambda kept, p: F.when(
+            F.exists(kept, lambda k: (k["start"] < p["stop"]) & (p["start"] < k["stop"])), kept)
+            .otherwise(F.array_append(kept, p)))
+
+    some = docs.select(F.col(key), F.lower(text).alias("_text")).where(F.col("_text").rlike(telling))
+    # Line ends are kept as words of their own until their places are known.
+    marked = F.array_remove(F.split(F.replace("_text", F.lit("\n"), F.lit(" \n ")), r"[^\p{L}\p{N}\n]+"), "")
+    # Without "outer", Spark would work out the notices once more to leave out texts that have none.
+    notices = some.select(key, F.explode_outer(_with(marked, in_words)).alias("_notice")).where(
+        F.col("_notice").isNotNull()).select(
+        key, "_notice.license", "_notice.similarity", F.col("_notice.passage").alias("_passage"))
+    return (notices.groupBy(key, "license", "_passage").agg(F.max("similarity").alias("similarity"))
+            .groupBy(key, "license").agg(F.max("similarity").alias("similarity"), F.count(F.lit(1)).alias("notices")))

@@ -99,3 +99,14 @@ def test_license_notices(spark, odd_docs):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {(1, "MIT"), (2, "MIT"), (3, "CC-BY-NC-4.0"), (5, "Apache-2.0")}
     assert licenses.license_notices(odd_docs).count() == 0
+
+
+def test_license_notices_among_other_words(spark):
+    header = licenses.TEMPLATES["GPL-3.0"][1]
+    comment = "/*\n * Sorts numbers.\n *\n * " + re.sub(r"(.{40,60}) ", r"\1\n * ", header) + "\n *\n * See the manual.\n */"
+    rows = [(1, "Copyright 2024 Acme. Released under the MIT License."), (2, comment),
+            (3, "Code: Released under the MIT License. Text: Licensed under CC BY 4.0. Enjoy."),
+            (4, "The license was released under the bridge. " * 50)]
+    found = [(r.doc_id, r.license, r.similarity, r.notices) for r in licenses.license_notices(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(found) == [(1, "MIT", 1.0, 1), (2, "GPL-3.0", 1.0, 1), (3, "CC-BY-4.0", 1.0, 1), (3, "MIT", 1.0, 1)]
