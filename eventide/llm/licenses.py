@@ -20,19 +20,61 @@ from eventide.llm.common import common_words
 
 LEAST = 0.8
 
-#: Wordings by licence: short notices, and the opening paragraphs of the full texts.
+def _gnu(program: str, license: str, version: str) -> str:
+    return (f"This {program} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            f"{license} as published by the Free Software Foundation; either version {version} of the License, or "
+            "(at your option) any later version.")
+
+
+def _gnu_only(program: str, license: str, version: str) -> str:
+    return (f"This {program} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            f"{license} version {version} as published by the Free Software Foundation.")
+
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met:")
+_BSD_CLAUSES = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list "
+    "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+_BSD_NAMES = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission.")
+#: The first words after the conditions show where they end, which tells the BSD licences apart.
+_BSD_DISCLAIMER = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED.")
+
+#: Wordings by licence: short notices, standard headers, and the opening paragraphs of the full texts.
 TEMPLATES = {
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted.",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        _gnu("program", "Affero General Public License", "3"),
+        _gnu_only("program", "Affero General Public License", "3"),
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
         "in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    "BSD-2-Clause": (
+        "Released under the BSD 2-Clause License.",
+        _BSD + _BSD_CLAUSES + _BSD_DISCLAIMER,
+    ),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met:",
+        _BSD,
+        _BSD + _BSD_CLAUSES + _BSD_NAMES + _BSD_DISCLAIMER,
     ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -45,12 +87,35 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        _gnu("program", "General Public License", "2"),
+        _gnu_only("program", "General Public License", "2"),
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License, or (at your option) any later version.",
+        _gnu("program", "General Public License", "3"),
+        _gnu_only("program", "General Public License", "3"),
+    ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL-2.0": (_gnu("library", "Library General Public License", "2"),),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        _gnu("library", "Lesser General Public License", "2.1"),
+        _gnu_only("library", "Lesser General Public License", "2.1"),
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        _gnu("program", "Lesser General Public License", "3"),
+        _gnu_only("program", "Lesser General Public License", "3"),
     ),
     "MIT": (
         "Released under the MIT License.",
@@ -63,6 +128,11 @@ TEMPLATES = {
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+        "be held liable for any damages arising from the use of this software.",
+    ),
 }
 
 

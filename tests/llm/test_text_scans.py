@@ -110,3 +110,28 @@ def test_license_notices_among_other_words(spark):
     found = [(r.doc_id, r.license, r.similarity, r.notices) for r in licenses.license_notices(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(found) == [(1, "MIT", 1.0, 1), (2, "GPL-3.0", 1.0, 1), (3, "CC-BY-4.0", 1.0, 1), (3, "MIT", 1.0, 1)]
+
+
+def test_license_headers_name_the_right_license(spark):
+    gnu = ("This {} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published "
+           "by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    bsd = ("Copyright (c) 2020, Acme\n\nRedistribution and use in source and binary forms, with or without\nmodification, "
+           "are permitted provided that the following conditions are met:\n\n* Redistributions of source code must retain "
+           "the above copyright notice, this\n  list of conditions and the following disclaimer.\n\n* Redistributions in "
+           "binary form must reproduce the above copyright notice,\n  this list of conditions and the following disclaimer "
+           "in the documentation\n  and/or other materials provided with the distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY "
+           "THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+           "LIMITED TO, THE\nIMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE\nDISCLAIMED.")
+    names = ("* Neither the name of Acme nor the names of its\n  contributors may be used to endorse or promote products "
+             "derived from\n  this software without specific prior written permission.\n\n")
+    texts = {
+        "GPL-2.0": gnu.format("program", "General Public License", "2"),
+        "GPL-3.0": gnu.format("program", "General Public License", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public\nLicense", "2.1"),
+        "LGPL-3.0": gnu.format("program", "Lesser General Public License", "3"),
+        "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(names),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby "
+               "granted, provided that the above\ncopyright notice and this permission notice appear in all copies."}
+    found = licenses.license_notices(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name in texts)
