@@ -1,6 +1,6 @@
 """Replay a recorded feed as a stream: files in arrival order, one per micro-batch.
 
-Used to run the streaming jobs on recorded tables (backfills, tests): the
+Used to run the streaming jobs on the small recorded tables of the tests: the
 table is cut into ``slices`` consecutive ranges of its arrival column and
 each range is written as its own file, in order, so that a file source with
 ``maxFilesPerTrigger=1`` processes the ranges one micro-batch at a time.

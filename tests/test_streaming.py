@@ -21,8 +21,8 @@ from eventide.sinks.upsert import read_current
 from eventide.sources import feeds
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs
-from eventide.streaming.replay import slice_bounds, stage_in_arrival_order
 from tests.conftest import assert_same_rows, data_root
+from tests.replay import slice_bounds, stage_in_arrival_order
 
 FAR = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
 ONCE = {"availableNow": True}
