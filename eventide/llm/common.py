@@ -57,6 +57,28 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str, r
             .drop("_block", "_nth", "_shift"))
 
 
+def rank_rows(df: DataFrame, groups: list[str], order: list[str], name: str, held: str) -> DataFrame:
+    """Add ``name``, each row's place within its group: 0, 1, 2... in the given order, null first,
+    and ``held``, the number of rows in the group.
+
+    Rows are sorted once across all tasks, so a group of any size spreads over many. What the
+    tasks before a row hold of its group is then added up from one small row per task and group.
+    """
+    laid = settle(df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+                  .withColumn("_at", F.monotonically_increasing_id()))
+    # The upper bits of the id name the task.
+    placed = laid.withColumn("_task", F.shiftright("_at", 33))
+    parts = placed.groupBy(*groups, "_task").agg(F.min("_at").alias("_from"), F.count(F.lit(1)).alias("_held"))
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select(*[F.col(g).alias(f"_of_{g}") for g in groups], F.col("_task").alias("_by"), (F.coalesce(F.sum("_held").over(before), F.lit(0)) - F.col("_from")).alias("_shift"),
+                          F.sum("_held").over(group).alias(held))
+    met = F.col("_task") == F.col("_by")
+    for g in groups:
+        met = met & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return placed.join(shifts, met).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name), held)
+
+
 def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Join condition: all ``columns`` equal, null matching null."""
     found = F.lit(True)
