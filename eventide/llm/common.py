@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +92,22 @@ def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return found
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a text column holds about ``most`` bytes in each: at most that and one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // most)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def mixed_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """One well spread 64-bit number for each pair of such numbers."""
+    both = (one * np.uint64(0x9E3779B97F4A7C15)) ^ (other + np.uint64(0x632BE59BD9B4E019))
+    both = (both ^ (both >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return both ^ (both >> np.uint64(29))
+
+
 #: Frequent function words of the languages served, by language code.
 COMMON_WORDS = {
     "en": "a an and are as at be by for from has he her his in is it not of on or she that the their "

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import licenses, mixing, packing, quality, secret_scan, shards, simhash, url_filter
+from eventide.llm import (licenses, mixing, packing, phrases, quality, repeats, secret_scan, shards, simhash,
+                          url_filter)
 from eventide.llm.common import text_or_empty, word_count
 from eventide.sources.tables import read_table
 
@@ -84,3 +85,14 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return mixing.mixed(docs, "size").select("doc_id", "size", "source_size", "target",
                                              (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most remarkable phrases of every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and a checksum of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
