@@ -92,7 +92,7 @@ def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return found
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], column: str, most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text column holds about ``most`` bytes in each: at most that and one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(), dtype=np.int64)

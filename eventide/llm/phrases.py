@@ -28,7 +28,7 @@ MIN_COUNT = 100
 TOP = 2000
 NO_LANGUAGE = "und"
 #: Suffixes that one group may hold, about 50 bytes each while it is worked on.
-GROUP_ROWS = 2_000_000
+GROUP_ROWS = 1_000_000
 #: Words that get a short number. They are sent to every task, 20 bytes each or so.
 BOOK_WORDS = 500_000
 #: Marks the end of a piece of text. As it separates words, no word can be equal to it.

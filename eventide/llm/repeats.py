@@ -27,7 +27,10 @@ from eventide.llm.common import mixed_bits, portions, settle
 WINDOW = 20
 #: ``at`` of a spot that stands for the whole document.
 WHOLE = -1
-SPOTS = "key1 long, key2 long, doc long, version int, at int, run int, open boolean"
+#: Places in documents. ``again`` is how many places in a row are known to be held elsewhere; where it
+#: is 0 that is still to be seen, and ``runs`` holds the hashes of the longer runs that start at
+#: ``at``, ``at + 1``..., 0 for none.
+SPOTS = "key long, doc long, version int, at int, again int, runs array<long>"
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,35 +72,47 @@ def representatives(words: np.ndarray, window: int, length: int, first: int) ->
     return np.minimum(starts + runs.argmin(axis=1), starts + window - length)
 
 
-def dealt(keys: tuple[np.ndarray, np.ndarray], doc: np.ndarray, version: np.ndarray, at: np.ndarray,
-          last: bool) -> pa.RecordBatch:
-    """Rows of ``SPOTS`` for runs in the order of their places.
+def dealt(key: np.ndarray, runs: np.ndarray | None, row: np.ndarray, doc: np.ndarray, version: np.ndarray,
+          at: np.ndarray, last: bool) -> pa.RecordBatch:
+    """Rows of ``SPOTS`` for places in the order of the corpus.
 
-    Of equal runs the first is ``open``: whether there are others elsewhere is still to be seen.
-    The answer for the rest is known. On the ``last`` level those after the first are repeats, before it
-    all of them are. Neighbouring repeats are joined into one row of ``run`` places.
+    Places are equal if their ``key`` and their ``runs`` are. Of equal places the first stays to be
+    compared with other tasks, and the answer for the rest is known: on the ``last`` level those
+    after the first are repeats, before it all of them are. Places of one ``row``, which have the same
+    key, are sent as one.
     """
-    order = np.lexsort((keys[1], keys[0]))
-    one, two = keys[0][order], keys[1][order]
+    by = (key,) if runs is None else (runs, key)
+    order = np.lexsort(by)
     new = np.ones(len(order), dtype=bool)
-    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    new[1:] = np.any([column[order[1:]] != column[order[:-1]] for column in by], axis=0)
     again = ~new
     if not last:
         again[:-1] |= again[1:]
     opened, sure = np.sort(order[new]), np.sort(order[again])
+
+    heads = np.flatnonzero(np.diff(row[opened], prepend=-1))
+    first, ends = opened[heads], np.append(heads[1:], len(opened)) - 1
+    held = at[opened[ends]] - at[first] + 1
+    offsets = np.append(0, np.cumsum(held))
+    lists = np.zeros(offsets[-1], dtype=np.uint64)
+    if runs is not None:
+        within = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(opened))))
+        lists[offsets[within] + at[opened] - at[first][within]] = runs[opened]
+
     joins = np.zeros(len(sure), dtype=bool)
-    joins[1:] = last & ((doc[sure[1:]] == doc[sure[:-1]]) & (version[sure[1:]] == version[sure[:-1]])
-                        & (at[sure[1:]] == at[sure[:-1]] + 1))
-    heads = np.flatnonzero(~joins)
-    run = np.diff(np.append(heads, len(sure)))
-    rows = np.concatenate([opened, sure[heads]])
-    is_open = np.arange(len(rows)) < len(opened)
-    # Rows already decided are spread anywhere.
-    spread = mixed_bits(doc[rows].view(np.uint64), at[rows].astype(np.uint64))
+    joins[1:] = last & (doc[sure[1:]] == doc[sure[:-1]]) & (version[sure[1:]] == version[sure[:-1]]) & (
+        at[sure[1:]] == at[sure[:-1]] + 1)
+    starts = np.flatnonzero(~joins)
+    rows = np.concatenate([first, sure[starts]])
+    known = np.concatenate([np.zeros(len(first), dtype=np.int32), np.diff(np.append(starts, len(sure))).astype(np.int32)])
+    # Rows whose answer is known are spread anywhere.
+    keys = np.where(known == 0, key[rows], mixed_bits(doc[rows].view(np.uint64), at[rows].astype(np.uint64)))
+    empty = runs is None
+    ends = np.zeros(len(rows) + 1, dtype=np.int32) if empty else np.append(offsets, np.full(len(starts), offsets[-1])).astype(np.int32)
     return pa.record_batch({
-        "key1": np.where(is_open, keys[0][rows], spread).view(np.int64), "key2": np.where(is_open, keys[1][rows], 0).view(np.int64),
-        "doc": doc[rows], "version": version[rows].astype(np.int32), "at": at[rows].astype(np.int32),
-        "run": np.concatenate([np.ones(len(opened), dtype=np.int32), run.astype(np.int32)]), "open": is_open})
+        "key": keys.view(np.int64), "doc": doc[rows], "version": version[rows].astype(np.int32),
+        "at": at[rows].astype(np.int32), "again": known,
+        "runs": pa.ListArray.from_arrays(ends, lists[:0 if empty else None].view(np.int64))})
 
 
 def in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -110,28 +125,31 @@ def in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def repeated(spots: DataFrame, last: bool) -> DataFrame:
-    """``doc, version, at, run``: arrays of the places that the corpus holds elsewhere too,
+    """``doc, version, at, again``: arrays of the places that the corpus holds elsewhere too,
     on the ``last`` level only those that it also holds earlier."""
-    equal = Window.partitionBy("key1", "key2")
-    place = F.struct("doc", "version", "at")
+    # Longer runs meet where their keys do and need not move again.
+    single = (spots.repartition("key").select("key", "doc", "version", "at", "again", F.posexplode_outer("runs").alias("nth", "run"))
+              .where("run IS NULL OR run <> 0").withColumn("at", F.col("at") + F.coalesce("nth", F.lit(0))))
+    equal = Window.partitionBy("key", "run")
+    place, undecided = F.struct("doc", "version", "at"), F.col("again") == 0
     if last:
-        found = place > F.min(F.when(F.col("open"), place)).over(equal)
+        found = place > F.min(F.when(undecided, place)).over(equal)
     else:
-        found = F.count(F.when(F.col("open"), 1)).over(equal) > 1
-    return (spots.withColumn("found", found).where("found OR NOT open").groupBy("doc", "version")
-            .agg(F.collect_list(F.struct("at", "run")).alias("spots"))
-            .select("doc", "version", F.col("spots.at").alias("at"), F.col("spots.run").alias("run")))
+        found = F.count(F.when(undecided, 1)).over(equal) > 1
+    return (single.withColumn("found", found).where("found OR again > 0").groupBy("doc", "version")
+            .agg(F.collect_list(F.struct("at", F.greatest("again", F.lit(1)).alias("again"))).alias("spots"))
+            .select("doc", "version", F.col("spots.at").alias("at"), F.col("spots.again").alias("again")))
 
 
 def later_copies(texts: DataFrame) -> DataFrame:
     """Documents whose whole text stands in an earlier document."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(in_order, batches):
-            keys = tuple(batch[k].to_numpy().view(np.uint64) for k in ("key1", "key2"))
-            doc = batch["doc"].to_numpy()
-            yield dealt(keys, doc, batch["version"].to_numpy(), np.full(len(doc), WHOLE), last=True)
+            key, text, doc, version = (batch[c].to_numpy() for c in ("key", "text", "doc", "version"))
+            yield dealt(key.view(np.uint64), text.view(np.uint64), np.arange(len(doc)), doc, version,
+                        np.full(len(doc), WHOLE), last=True)
 
-    hashed = texts.select("doc", "version", F.xxhash64("text").alias("key1"), F.xxhash64("text", F.lit(1)).alias("key2"))
+    hashed = texts.select("doc", "version", F.xxhash64("text").alias("key"), F.xxhash64("text", F.lit(1)).alias("text"))
     return repeated(hashed.mapInArrow(deal, SPOTS), last=True)
 
 
@@ -150,31 +168,32 @@ def spots_of(texts: DataFrame, window: int, length: int, first: int) -> DataFram
                 continue
             begins = np.searchsorted(owner, np.arange(len(batch)))
             places = representatives(words, window, length, first)
-            inside = owner[window - 1:] == owner[:len(places)]
+            kept = owner[window - 1:] == owner[:len(places)]
+            stands = representatives(words, window, length // 2, first) if length > first else places
             if narrowed:
                 alive = np.zeros(len(words), dtype=bool)
                 alive[pc.list_flatten(batch["at"]).to_numpy() + begins[pc.list_parent_indices(batch["at"]).to_numpy()]] = True
-                inside &= alive[representatives(words, window, length // 2, first)]
-            places = places[inside]
-            places = places[np.diff(places, prepend=-1) != 0]
-            half = run_hashes(words, length // 2)
-            keys = half[places], half[places + length - length // 2]
-            if length < window:
-                keys = mixed_bits(*keys), np.zeros(len(places), dtype=np.uint64)
+                kept &= alive[stands]
+            places, stands = places[kept], stands[kept]
+            new = np.diff(places, prepend=-1) != 0
+            places, stands = places[new], stands[new]
             text = owner[places]
-            yield dealt(keys, batch["doc"].to_numpy()[text], batch["version"].to_numpy()[text], places - begins[text],
-                        last=length == window)
+            runs = run_hashes(words, length)[places]
+            # The half that led here is the key, so that neighbouring windows share it.
+            key, runs = (run_hashes(words, length // 2)[stands], runs) if length == window else (runs, None)
+            yield dealt(key, runs, stands, batch["doc"].to_numpy()[text], batch["version"].to_numpy()[text],
+                        places - begins[text], last=length == window)
 
     return texts.mapInArrow(deal, SPOTS)
 
 
-def kept_words(text: Column, at: Column, run: Column, window: int) -> Column:
+def kept_words(text: Column, at: Column, again: Column, window: int) -> Column:
     """``kept, n_words, n_removed``: the words outside the windows that start at these places."""
     @F.pandas_udf("kept string, n_words long, n_removed long")
     def keep(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, starts, runs in batches:
             rows = []
-            for one, at, run in zip(texts, starts, runs):
+            for one, at, again in zip(texts, starts, runs):
                 words = (one or "").encode().split()
                 n = len(words)
                 if at is not None and n >= window:
@@ -182,12 +201,12 @@ def kept_words(text: Column, at: Column, run: Column, window: int) -> Column:
                     edges = np.zeros(n + 1, dtype=np.int64)
                     whole = at[0] == WHOLE
                     np.add.at(edges, 0 if whole else at, 1)
-                    np.add.at(edges, n if whole else at + run + window - 1, -1)
+                    np.add.at(edges, n if whole else at + again + window - 1, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 rows.append((b" ".join(words).decode(), n, n - len(words)))
             yield pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
-    return keep(text, at, run)
+    return keep(text, at, again)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -210,8 +229,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         lengths.append(2 * lengths[-1])
     if first < 2 or lengths[-1] != window:
         raise ValueError("doubling the first length must lead to the window")
+    # Texts need telling apart only where a key is repeated.
+    unique = docs.groupBy(key).count().where("count > 1").isEmpty()
+    version = F.lit(0) if unique else F.hash(text)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(-2 ** 63)).alias("doc"),
-                       F.hash(text).alias("version"), F.col(text).alias("text"))
+                       version.alias("version"), F.col(text).alias("text"))
     texts = rows.select("doc", "version", "text")
     copies = settle(later_copies(texts))
     originals = texts.join(copies, ["doc", "version"], "left_anti")
@@ -224,5 +246,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     later = found.join(copies, ["doc", "version"], "left_anti").union(copies)
     new = ["kept", "n_words", "n_removed"]
     return (rows.join(later, ["doc", "version"], "left")
-            .select("row", kept_words(F.col("text"), F.col("at"), F.col("run"), window).alias("result"))
+            .select("row", kept_words(F.col("text"), F.col("at"), F.col("again"), window).alias("result"))
             .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], "result.*"))
