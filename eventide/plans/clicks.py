@@ -69,8 +69,9 @@ CLICK_COUNT_ARRIVAL_TIME_JOB_SQL = _COUNTS.format(
 def click_count_job(spark: SparkSession, tables: str, delay_ms: int = 200) -> DataFrame:
     """Windowed click counts under a 200 ms watermark, each with its JSON message."""
     clicks = _clicks(spark, tables)
-    # Redeliveries cannot raise a maximum, so the watermarks need no de-duplication.
-    decoded = feeds.decode_clicks(read_table(spark, tables, "click_feed")).where("ok")
+    # Redeliveries cannot raise a maximum, and bad messages have no time, so the watermarks need
+    # neither de-duplication nor a filter.
+    decoded = feeds.decode_clicks(read_table(spark, tables, "click_feed"))
     marks = minute_marks(decoded, "click_time", "msg_time", delay_ms)
     marked = with_arrival_watermark(clicks, "click_time", "msg_time", marks=marks)
     window_end = F.timestamp_micros(

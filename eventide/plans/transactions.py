@@ -84,7 +84,7 @@ def spend_report_job(spark: SparkSession, tables: str, delay_ms: int = 5_000) ->
     """
     tx = _transactions(spark, tables)
     # Redeliveries cannot raise a maximum, so the watermarks need no de-duplication.
-    decoded = feeds.decode_transactions(read_table(spark, tables, "transaction_feed")).where("ok")
+    decoded = feeds.decode_transactions(read_table(spark, tables, "transaction_feed"))
     marks = minute_marks(decoded, "transaction_time", "msg_time", delay_ms)
     marked = with_arrival_watermark(tx, "transaction_time", "msg_time", marks=marks)
     on_time = marked.where(not_late(F.date_trunc("hour", "transaction_time")

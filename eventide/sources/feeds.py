@@ -89,21 +89,39 @@ def valid_transactions(feed: DataFrame) -> DataFrame:
                     "transaction_time", "msg_time"))
 
 
-def parse_object(value: Column, schema: T.StructType) -> tuple[dict[str, Column], Column]:
-    """(fields by name, ok), where ok is true exactly for one valid JSON object.
+def with_object(feed: DataFrame) -> DataFrame:
+    """Add ``_object``: the message as a JSON object, null for anything but one valid object.
 
-    A missing, null or mistyped field is null and leaves ok true. Single-quoted names and text
-    after the closing brace are not valid JSON. The parser stops at the end of the first value,
-    so the text is parsed as the only element of a list; text that closes the list early must
-    also parse as the member of an object, which it would break.
+    Single-quoted names and text after the closing brace are not valid JSON; a repeated name is,
+    and its last value counts. The parser stops at the end of the first value, so the text is
+    parsed as the only element of a list; text that closes the list early must also parse as
+    the member of an object, which it would break.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    ends_early = value.rlike(r"\}\s*\]")
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    value = F.col("msg_value")
+    # A column of its own, so that the fields share one parse.
+    listed = feed.withColumn("_listed", F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))))
     member = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit("}")))
-    ok = (value.rlike(r"^\s*\{") & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-          & F.when(ends_early, member.isNotNull()).otherwise(True))
-    fields = {f.name: F.try_variant_get(listed, f"$[0].{f.name}", f.dataType.simpleString()) for f in schema.fields}
-    return fields, F.coalesce(ok, F.lit(False))
+    alone = (value.rlike(r"^\s*\{") & F.try_variant_get("_listed", "$[1]", "variant").isNull()
+             & F.when(value.rlike(r"\}\s*\]"), member.isNotNull()).otherwise(True))
+    return listed.withColumn("_object", F.when(alone, F.try_variant_get("_listed", "$[0]", "variant"))).drop("_listed")
+
+
+def object_fields(schema: T.StructType) -> dict[str, Column]:
+    """The fields of ``_object`` by name; a missing, null or mistyped one is null."""
+    def field(name: str, kind: T.DataType) -> Column:
+        path = f"$.{name}"
+        found = F.schema_of_variant(F.try_variant_get("_object", path, "variant"))
+        value = F.try_variant_get("_object", path, kind.simpleString())
+        if isinstance(kind, T.StringType):
+            return F.when(found == "STRING", value)
+        right = found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        if isinstance(kind, T.IntegralType):
+            # The conversion would cut off a fraction.
+            right = right & (value == F.try_variant_get("_object", path, "double"))
+        return F.when(right, value)
+
+    return {f.name: field(f.name, f.dataType) for f in schema.fields}
 
 
 def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN,
@@ -113,17 +131,12 @@ def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN,
     The default pattern is a 12-hour clock without a marker, so hour 12 reads
     as 0. The page is kept exactly as sent.
     """
-    parsed, is_object = parse_object(F.col("msg_value"), CLICK_MESSAGE)
+    parsed = object_fields(CLICK_MESSAGE)
     click_time = F.try_to_timestamp(parsed["timestamp"], F.lit(time_pattern))
-    page = parsed["page"]
-    ok = is_object & click_time.isNotNull() & page.isNotNull()
-    return feed.select(
-        "topic_partition", "msg_offset",
-        F.when(ok, click_time).alias("click_time"),
-        F.when(ok, page).alias("page"),
-        ok.alias("ok"),
-        "msg_time", *keep,
-    )
+    read = with_object(feed).select(*POSITION, click_time.alias("_time"), parsed["page"].alias("_page"), "msg_time", *keep)
+    ok = F.col("_time").isNotNull() & F.col("_page").isNotNull()
+    return read.select(*POSITION, F.when(ok, F.col("_time")).alias("click_time"), F.when(ok, F.col("_page")).alias("page"),
+                       ok.alias("ok"), "msg_time", *keep)
 
 
 def valid_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
@@ -133,15 +146,15 @@ def valid_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> Dat
 
 def decode_payments(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """JSON payment messages to typed rows; ``ok`` is false only for non-objects."""
-    parsed, ok = parse_object(F.col("msg_value"), PAYMENT_MESSAGE)
-    return feed.select(
-        "topic_partition", "msg_offset",
-        F.when(ok, parsed["createTime"]).alias("create_time"),
-        F.when(ok, parsed["orderId"]).alias("order_id"),
-        F.when(ok, parsed["payAmount"]).alias("pay_amount"),
-        F.when(ok, parsed["payPlatform"]).alias("pay_platform"),
-        F.when(ok, parsed["provinceId"]).alias("province_id"),
-        ok.alias("ok"),
+    parsed = object_fields(PAYMENT_MESSAGE)
+    return with_object(feed).select(
+        *POSITION,
+        parsed["createTime"].alias("create_time"),
+        parsed["orderId"].alias("order_id"),
+        parsed["payAmount"].alias("pay_amount"),
+        parsed["payPlatform"].alias("pay_platform"),
+        parsed["provinceId"].alias("province_id"),
+        F.col("_object").isNotNull().alias("ok"),
         "msg_time", *keep,
     )
 

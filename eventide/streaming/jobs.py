@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.operators import clicks as C
 from eventide.operators import payments as P
 from eventide.operators import text as TX
-from eventide.schemas import CLICK_MESSAGE
 from eventide.operators.extend import keyed_process
 from eventide.sinks.upsert import foreach_batch_upsert
 from eventide.sources import feeds
@@ -91,13 +90,9 @@ def click_count_stream(feed: DataFrame, topic_path: str, checkpoint: str,
     watermark so that the last windows close, and never reach the topic.
     """
     src = feed if MARK in feed.columns else feed.withColumn(MARK, F.lit(False))
-    parsed, is_object = feeds.parse_object(F.col("msg_value"), CLICK_MESSAGE)
-    click_time = F.try_to_timestamp(parsed["timestamp"], F.lit(C.CLICK_TIME_PATTERN))
-    ok = is_object & click_time.isNotNull() & parsed["page"].isNotNull()
-    clicks = (src.select(*feeds.POSITION, MARK,
-                         F.when(F.col(MARK), F.col("msg_time")).otherwise(click_time).alias("click_time"),
-                         parsed["page"].alias("page"), (ok | F.col(MARK)).alias("keep"))
-              .where("keep"))
+    clicks = (feeds.decode_clicks(src, keep=[MARK]).where(F.col("ok") | F.col(MARK))
+              .select(*feeds.POSITION, MARK, "page",
+                      F.when(F.col(MARK), F.col("msg_time")).otherwise(F.col("click_time")).alias("click_time")))
     counts = (_once_per_window(clicks, "click_time", size, delay).groupBy("closes", "page")
               .agg(count_data("count"))
               .where(F.col("count") > 0)
