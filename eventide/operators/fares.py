@@ -133,6 +133,29 @@ def pair_once(rides: DataFrame, fares: DataFrame) -> DataFrame:
         .alias("fare_arrival"))
 
 
+def pair_or_expire(rides: DataFrame, fares: DataFrame, wait: str = "2 hours") -> DataFrame:
+    """``ride_id, ride_arrival, fare_arrival``: ``pair_once`` with a limit on waiting.
+
+    Every distinct START and fare appears once, paired or alone. What waits is always the row that
+    arrived last, so rows pair 1-2, 3-4... inside runs whose neighbours come from different sides
+    and at most ``wait`` apart.
+    """
+    sides = [part.distinct().select("ride_id", F.lit(side).alias("side"), "arrival_time")
+             for side, part in enumerate((rides_by_phase(rides, True), fares))]
+    w = Window.partitionBy("ride_id").orderBy("arrival_time", "side")
+    linked = (F.lag("side").over(w) != F.col("side")) & (
+        F.col("arrival_time") <= F.lag("arrival_time").over(w) + F.expr(f"INTERVAL {wait}"))
+    both = (sides[0].unionByName(sides[1]).withColumn("_breaks", F.when(linked, 0).otherwise(1))
+            .withColumn("_nth", F.row_number().over(w))
+            .withColumn("_run", F.sum("_breaks").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    run = Window.partitionBy("ride_id", "_run").orderBy("_nth")
+    placed = (both.withColumn("_place", F.row_number().over(run)).withColumn("_next", F.lead("arrival_time").over(run))
+              .where("_place % 2 = 1"))
+    ride_first = F.col("side") == 0
+    return placed.select("ride_id", F.when(ride_first, F.col("arrival_time")).otherwise(F.col("_next")).alias("ride_arrival"),
+                         F.when(ride_first, F.col("_next")).otherwise(F.col("arrival_time")).alias("fare_arrival"))
+
+
 def cell_hourly_revenue(rides: DataFrame, fares: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Revenue, tips and rides per pickup cell and hour of in-box rides with a fare.
 

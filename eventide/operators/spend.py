@@ -37,6 +37,14 @@ def merge_by_key(prior: DataFrame, updates: DataFrame, key: list[str]) -> DataFr
     return tagged.groupBy(*key).agg(*[F.max_by(c, "__src").alias(c) for c in values])
 
 
+def report_differences(reported: DataFrame, actual: DataFrame) -> DataFrame:
+    """Keys whose ``reported`` and ``actual`` amounts differ, or that only one side has."""
+    status = (F.when(F.col("reported").isNull(), "missing").when(F.col("actual").isNull(), "no_messages")
+              .otherwise("wrong"))
+    return (reported.join(actual, SPEND_KEY, "full").where(~F.col("reported").eqNullSafe(F.col("actual")))
+            .select(*SPEND_KEY, "reported", "actual", status.alias("status")))
+
+
 def account_spend_totals(spend: DataFrame, as_of=None) -> DataFrame:
     """Dashboard: total per account, optionally only rows at or before ``as_of``."""
     rows = spend if as_of is None else spend.where(F.col("log_ts") <= F.lit(as_of).cast("timestamp"))

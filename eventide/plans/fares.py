@@ -177,6 +177,14 @@ def rides_and_fares_job(spark: SparkSession, tables: str) -> DataFrame:
     return FR.pair_once(_rides(spark, tables), _fares(spark, tables))
 
 
+def ride_fare_join_with_expiry(spark: SparkSession, tables: str, wait: str = "2 hours") -> DataFrame:
+    """Rides and fares paired as they arrive; what finds no partner within ``wait`` stays alone.
+
+    The long-lived form, with its state and timers, is ``streaming.jobs.ride_fare_expiry_stream``.
+    """
+    return FR.pair_or_expire(_rides(spark, tables), _fares(spark, tables), wait)
+
+
 RIDES_AND_FARES_JOB_SQL = """
 WITH u AS (
   SELECT ride_id, 0 AS side, arrival_time, taxi_id, driver_id, start_time,

@@ -9,8 +9,11 @@ from eventide.operators import spend as S
 from eventide.operators.lateness import minute_watermarks as minute_marks
 from eventide.operators.lateness import not_late, with_arrival_watermark
 from eventide.plans.sql_parts import DECODED_TRANSACTIONS, VALID_TRANSACTIONS, minute_watermarks
+from eventide.session import new_scratch_folder
 from eventide.sources import feeds
 from eventide.sources.tables import read_table
+from eventide.streaming.jobs import current_spend, spend_report_by_minute_stream
+from eventide.streaming.replay import CAUGHT_UP, replay
 
 
 def _feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,6 +112,33 @@ WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.account_id = p.account_id
 """
 
 
+def stream_replay_spend_report(spark: SparkSession, tables: str, slices: int = 4) -> DataFrame:
+    """The spend report as a stream leaves it that got the whole feed in arrival order.
+
+    The stream is stopped and resumed between slices, which changes nothing, so the result
+    equals ``spend_report_job``.
+    """
+    base = new_scratch_folder(spark, "spend-replay")
+    replay(read_table(spark, tables, "transaction_feed"), "msg_time", f"{base}/landing",
+           lambda feed: spend_report_by_minute_stream(feed, base, f"{base}/checkpoint", trigger=CAUGHT_UP), slices)
+    return S.merge_by_key(_prior_report(spark, tables), current_spend(spark, base), S.SPEND_KEY)
+
+
+def spend_report_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of the stored report that differ from the sums of the whole feed, and why."""
+    actual = S.spend_by_floored_hour(_transactions(spark, tables)).withColumnRenamed("amount", "actual")
+    return S.report_differences(_prior_report(spark, tables).withColumnRenamed("amount", "reported"), actual)
+
+
+SPEND_REPORT_RECONCILIATION_SQL = f"""
+WITH n AS ({SPEND_BY_FLOORED_HOUR_SQL}),
+p AS (SELECT account_id, CAST(timezone('UTC', log_ts) AS TIMESTAMP) AS log_ts, amount FROM spend_report)
+SELECT account_id, log_ts, p.amount AS reported, n.amount AS actual,
+       CASE WHEN p.amount IS NULL THEN 'missing' WHEN n.amount IS NULL THEN 'no_messages' ELSE 'wrong' END AS status
+FROM n FULL JOIN p USING (account_id, log_ts) WHERE n.amount IS DISTINCT FROM p.amount
+"""
+
+
 def account_spend_totals(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Dashboard totals per account from the spend report, optionally as of a time."""
     return S.account_spend_totals(_prior_report(spark, tables), as_of)

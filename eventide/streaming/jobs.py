@@ -10,7 +10,7 @@ restart from the checkpoint counts nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,12 +18,16 @@ from eventide.operators import clicks as C
 from eventide.operators import payments as P
 from eventide.operators import text as TX
 from eventide.operators.extend import keyed_process
-from eventide.sinks.upsert import foreach_batch_upsert
+from eventide.operators.lateness import minute_watermarks, not_late, with_arrival_watermark
+from eventide.operators.spend import spend_by_floored_hour
+from eventide.sinks.upsert import foreach_batch_upsert, read_current, write_batch
 from eventide.sources import feeds
 from eventide.streaming.heartbeats import MARK, count_data
 from eventide.streaming.processors import (FRAUD_ALERT_SCHEMA, HOURLY_TIPS_SCHEMA,
-                                           LONG_RIDE_SCHEMA, PAIR_SCHEMA, RUNNING_COUNT_SCHEMA,
-                                           FraudDetector, LongRideAlerts, PairOnce, RunningCount,
+                                           LONG_RIDE_SCHEMA, PAIR_OR_LEFT_SCHEMA, PAIR_SCHEMA,
+                                           RUNNING_COUNT_SCHEMA,
+                                           FraudInTimeOrder, LongRideAlerts, PairOnce, PairOrExpire,
+                                           RunningCount,
                                            WindowSumTimers)
 
 
@@ -80,6 +84,41 @@ def spend_report_stream(feed: DataFrame, report_path: str, checkpoint: str,
                   settings=LARGER_WATERMARK)
 
 
+def spend_report_by_minute_stream(feed: DataFrame, base: str, checkpoint: str, delay_ms: int = 5_000,
+                                  trigger: dict | None = None) -> StreamingQuery:
+    """Hourly spend per account under a watermark that moves with every arrival minute.
+
+    Spark's own watermark moves once per micro-batch, so results depend on how the feed is cut.
+    Here each minute's watermark is worked out inside the micro-batch, going on from the latest time
+    that earlier ones have seen. Any cut between minutes, a stop and restart too, gives the
+    same report. ``current_spend`` reads it from ``base``; undecodable messages go to ``base/bad``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoded = feeds.distinct_messages(feeds.by_position(feeds.decode_transactions(batch, keep=["msg_value"]))).persist()
+        write_batch(decoded.where("NOT ok").select(*feeds.POSITION, "msg_time", "msg_value"), f"{base}/bad")
+        seen = None
+        if batch_id > 0:
+            earlier = read_current(spark, f"{base}/progress", ["batch_id"]).where(F.col("batch_id") < batch_id)
+            seen = earlier.agg(F.max("latest")).first()[0]
+        marks = minute_watermarks(decoded, "transaction_time", "msg_time", delay_ms).withColumn(
+            "watermark", F.greatest("watermark", F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {delay_ms / 1000} SECONDS")))
+        marked = with_arrival_watermark(decoded.where("ok"), "transaction_time", "msg_time", marks=marks)
+        counted = marked.where(not_late(F.date_trunc("hour", "transaction_time") + F.expr("INTERVAL 1 HOUR")))
+        write_batch(spend_by_floored_hour(counted).withColumn("batch_id", F.lit(batch_id)), f"{base}/spend")
+        write_batch(decoded.agg(F.max("transaction_time").alias("latest")).withColumn("batch_id", F.lit(batch_id)),
+                    f"{base}/progress")
+        decoded.unpersist()
+
+    return _start(feed, "append", checkpoint, trigger, sink=write)
+
+
+def current_spend(spark: SparkSession, base: str) -> DataFrame:
+    """The report of ``spend_report_by_minute_stream`` as it stands: ``account_id, log_ts, amount``."""
+    parts = read_current(spark, f"{base}/spend", ["batch_id", "account_id", "log_ts"])
+    return parts.groupBy("account_id", "log_ts").agg(F.sum("amount").alias("amount"))
+
+
 def click_count_stream(feed: DataFrame, topic_path: str, checkpoint: str,
                        size: str = "15 seconds", delay: str = "200 milliseconds",
                        trigger: dict | None = None) -> StreamingQuery:
@@ -114,11 +153,14 @@ def payment_province_stream(feed: DataFrame, index_path: str, checkpoint: str,
 
 
 def fraud_alert_stream(tx: DataFrame, alerts_path: str, checkpoint: str, small: float = 1.0,
-                       large: float = 500.0, within_ms: int = 60_000, delay: str = "0 seconds",
+                       large: float = 500.0, within_ms: int = 60_000, delay: str = "10 minutes",
                        trigger: dict | None = None) -> StreamingQuery:
-    """Append fraud alerts to a table; each account's chunk is taken in (ts, tx_id) order."""
-    one = tx.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["tx_id"])
-    alerts = keyed_process(one, ["account_id"], FraudDetector(small, large, within_ms),
+    """Append fraud alerts to a table, the same whatever order transactions arrive in.
+
+    An alert comes out once the watermark has passed it, ``delay`` behind the latest transaction.
+    A transaction that arrives later than that is left out.
+    """
+    alerts = keyed_process(tx.withWatermark("ts", delay), ["account_id"], FraudInTimeOrder(small, large, within_ms),
                            FRAUD_ALERT_SCHEMA, time_mode="EventTime")
     return _start(alerts, "append", checkpoint, trigger, path=alerts_path)
 
@@ -150,6 +192,23 @@ def rides_and_fares_stream(rides: DataFrame, fares: DataFrame, pairs_path: str,
     return _start(pairs, "append", checkpoint, trigger, path=pairs_path)
 
 
+def ride_fare_expiry_stream(rides: DataFrame, fares: DataFrame, out_path: str, checkpoint: str,
+                            wait_ms: int = 7_200_000, delay: str = "0 seconds",
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Pair each ride's START with its fare, or set aside what waits longer than ``wait_ms``.
+
+    Both kinds go to one table in two partitions, ``outcome`` being ``paired`` or ``unpaired``, so
+    that each micro-batch is committed once for both. ``delay`` is how far arrival times may go back.
+    """
+    sides = [part.select("ride_id", F.lit(side).cast("long").alias("side"), "arrival_time",
+                         F.xxhash64(*part.columns).alias("row_id"))
+             for side, part in enumerate((rides.where("is_start"), fares))]
+    found = keyed_process(sides[0].unionByName(sides[1]).withWatermark("arrival_time", delay), ["ride_id"],
+                          PairOrExpire(wait_ms), PAIR_OR_LEFT_SCHEMA, time_mode="EventTime")
+    writer = found.writeStream.outputMode("append").option("checkpointLocation", checkpoint).partitionBy("outcome")
+    return (writer.trigger(**trigger) if trigger else writer).format("parquet").start(out_path)
+
+
 def hourly_tips_stream(fares: DataFrame, out_path: str, checkpoint: str, size: str = "1 hour",
                        delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
     """The top driver of every hour, written once when the hour closes.

@@ -107,6 +107,70 @@ class FraudDetector(StatefulProcessor):
         pass
 
 
+_HELD = StructType([StructField("ts_us", LongType()), StructField("tx_id", LongType()),
+                    StructField("amount", DoubleType())])
+
+
+class FraudInTimeOrder(StatefulProcessor):
+    """``FraudDetector``'s rule on transaction times, whatever order the rows arrive in.
+
+    Transactions wait in list state until the watermark has passed them, as only then can none
+    come in between any more. They are judged in the order of their time. The last small charge is
+    forgotten once no later transaction can follow it in time.
+    """
+
+    def __init__(self, small: float = 1.0, large: float = 500.0, within_ms: int = 60_000):
+        self.small, self.large, self.within_us = small, large, within_ms * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.held = handle.getListState("held", _HELD)
+        self.flag = handle.getValueState("small_charge", _HELD)
+
+    def _wake(self, us: int) -> None:
+        self.handle.registerTimer(-(-us // 1000))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _rows(rows, ["ts", "tx_id"])
+        if len(batch):
+            times = batch["ts"].astype("datetime64[us]").astype("int64")
+            new = [(int(us), int(tx), None if pd.isna(amount) else float(amount))
+                   for us, tx, amount in zip(times, batch["tx_id"], batch["amount"])]
+            self.held.appendList(new)
+            self._wake(new[0][0])
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed_us = timerValues.getCurrentWatermarkInMs() * 1000
+        # Redelivered transactions are equal and count once.
+        held = sorted({tuple(row) for row in self.held.get()}, key=lambda row: row[:2]) if self.held.exists() else []
+        due = [row for row in held if row[0] <= passed_us]
+        left = held[len(due):]
+        before = tuple(self.flag.get()) if self.flag.exists() else None
+        out = []
+        for us, tx, amount in due:
+            if before and amount is not None and amount > self.large and us - before[0] < self.within_us:
+                out.append((key[0], before[1], tx, pd.Timestamp(before[0], unit="us"), pd.Timestamp(us, unit="us"),
+                            before[2], amount))
+            before = (us, tx, amount) if amount is not None and amount < self.small else None
+        if left:
+            self.held.put(left)
+            self._wake(left[0][0])
+        elif held:
+            self.held.clear()
+        if before and before[0] + self.within_us > passed_us:
+            self.flag.update(before)
+            self._wake(before[0] + self.within_us)
+        else:
+            self.flag.clear()
+        if out:
+            yield pd.DataFrame(out, columns=["account_id", "small_tx_id", "large_tx_id", "small_ts", "large_ts",
+                                             "small_amount", "large_amount"])
+
+    def close(self) -> None:
+        pass
+
+
 LONG_RIDE_SCHEMA = ("ride_id long, start_time timestamp, taxi_id long, driver_id long, "
                     "start_lon float, start_lat float")
 
@@ -268,6 +332,71 @@ class PairOnce(StatefulProcessor):
         pass
 
 
+PAIR_OR_LEFT_SCHEMA = "ride_id long, ride_arrival timestamp, fare_arrival timestamp, outcome string"
+
+_WAITING = StructType([StructField("side", LongType()), StructField("arrival_us", LongType())])
+
+
+class PairOrExpire(StatefulProcessor):
+    """Pair rides with fares as ``PairOnce`` does, and give up on a row after ``wait_ms``.
+
+    Input rows carry ``side`` (0 ride, 1 fare), ``arrival_time`` and ``row_id``, equal for exact
+    repeats. As an arrival either pairs or replaces what waits, one slot holds all state. Event time
+    is the arrival time: a timer returns the waiting row unpaired once its wait is over.
+    """
+
+    def __init__(self, wait_ms: int = 7_200_000):
+        self.wait_ms = wait_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.slot = handle.getValueState("waiting", _WAITING)
+
+    def _out(self, key, found: list[dict[int, int]]) -> Iterator[pd.DataFrame]:
+        if found:
+            yield pd.DataFrame({
+                "ride_id": key[0],
+                **{name: pd.Series([pd.Timestamp(f[side], unit="us") if side in f else pd.NaT for f in found],
+                                   dtype="datetime64[us]")
+                   for side, name in enumerate(("ride_arrival", "fare_arrival"))},
+                "outcome": ["paired" if len(f) == 2 else "unpaired" for f in found]})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _rows(rows, ["arrival_time", "side", "row_id"])
+        if not len(batch):
+            return
+        batch = batch.drop_duplicates(["side", "arrival_time", "row_id"])
+        slot = tuple(self.slot.get()) if self.slot.exists() else None
+        found = []
+        times = batch["arrival_time"].astype("datetime64[us]").astype("int64")
+        for side, us in zip(batch["side"], times):
+            side, us = int(side), int(us)
+            if slot and slot[0] != side and us - slot[1] <= self.wait_ms * 1000:
+                found.append({slot[0]: slot[1], side: us})
+                slot = None
+            else:
+                if slot:
+                    found.append({slot[0]: slot[1]})
+                slot = (side, us)
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        if slot:
+            self.slot.update(slot)
+            self.handle.registerTimer(slot[1] // 1000 + self.wait_ms + 1)
+        else:
+            self.slot.clear()
+        yield from self._out(key, found)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.slot.exists():
+            side, us = self.slot.get()
+            self.slot.clear()
+            yield from self._out(key, [{side: us}])
+
+    def close(self) -> None:
+        pass
+
+
 HOURLY_TIPS_SCHEMA = "window_end timestamp, driver_id long, tips double"
 
 

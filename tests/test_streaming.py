@@ -103,6 +103,9 @@ def test_fraud_alert_stream(spark):
     base = _scratch(spark, "fraud")
     src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
     _stage(tx, "ts", src, 4)
+    # Alerts come out once the watermark has passed them.
+    for later in (FAR, FAR + dt.timedelta(days=1)):
+        spark.createDataFrame([(-1, -1, later, None)], TABLE_SCHEMAS["card_transactions"]).write.mode("append").parquet(src)
     jobs.fraud_alert_stream(_stream(spark, src, "card_transactions"), out, ckpt,
                             small=10.0, large=100.0, within_ms=6 * 3_600_000,
                             trigger=ONCE).awaitTermination()
