@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from eventide.plans import cards, clicks, extend, fares, grid, payments, rides, text, transactions
+from eventide.plans import cards, clicks, extend, fares, fleet, grid, payments, quarantine, rides, text, transactions
 
-MODULES = [cards, clicks, extend, fares, grid, payments, rides, text, transactions]
+MODULES = [cards, clicks, extend, fares, fleet, grid, payments, quarantine, rides, text, transactions]
 
 
 def registry() -> dict:

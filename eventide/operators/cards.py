@@ -52,6 +52,52 @@ def fraud_alerts(tx: DataFrame, small: float = 1.00, large: float = 500.00,
         F.col("ts").alias("large_ts"), "small_amount", F.col("amount").alias("large_amount"))
 
 
+def _in_spans(tx: DataFrame, span_us: int) -> DataFrame:
+    """Transactions cut into spans of time, ``span``; those of the span before come along, ``carried``.
+
+    So a look back over at most ``span_us`` never leaves an account's span, and a busy account
+    spreads over many tasks. Redeliveries are dropped where they meet, in the same shuffle.
+    """
+    span = F.floor(F.unix_micros("ts") / span_us)
+    copies = F.array(F.struct(span.alias("span"), F.lit(False).alias("carried")),
+                     F.struct((span + 1).alias("span"), F.lit(True).alias("carried")))
+    return (tx.select("tx_id", "account_id", "ts", "amount", F.explode(copies).alias("s")).select("*", "s.*").drop("s")
+            .repartition("account_id", "span").dropDuplicates(["account_id", "span", "tx_id"]))
+
+
+def velocity_features(tx: DataFrame, hours: int = 24) -> DataFrame:
+    """For each transaction, how often and how much its account spent in the ``hours`` before."""
+    span_us = hours * 3_600_000_000
+    rows = _in_spans(tx, span_us).withColumn("us", F.unix_micros("ts"))
+    account = Window.partitionBy("account_id", "span").orderBy("us")
+    past, earlier = account.rangeBetween(-span_us, -1), account.rangeBetween(Window.unboundedPreceding, -1)
+    latest = (tx.groupBy("account_id", F.floor(F.unix_micros("ts") / span_us).alias("span"))
+              .agg(F.max(F.unix_micros("ts")).alias("us")))
+    before = Window.partitionBy("account_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    long_ago = latest.select("account_id", "span", F.max("us").over(before).alias("long_ago"))
+    told = rows.select("*", F.count(F.lit(1)).over(past).alias("n"), F.sum("amount").over(past).alias("spend"),
+                       F.max("amount").over(past).alias("most"), F.max("us").over(earlier).alias("last")).where("NOT carried")
+    since = (F.col("us") - F.coalesce("last", "long_ago")) / 1_000_000
+    return told.join(long_ago, ["account_id", "span"]).select(
+        "tx_id", "account_id", "ts", F.col("n").alias(f"tx_{hours}h"), F.coalesce("spend", F.lit(0.0)).alias(f"spend_{hours}h"),
+        F.col("most").alias(f"max_{hours}h"), since.alias("seconds_since_last"))
+
+
+def held_transactions(tx: DataFrame, small: float = 1.00, large: float = 500.00, within_ms: int = 60_000,
+                      hold_hours: int = 24) -> DataFrame:
+    """Transactions of an account within ``hold_hours`` after a fraud alert, with the last such alert."""
+    span_us = hold_hours * 3_600_000_000
+    alerts = fraud_alerts(tx, small, large, within_ms).select(
+        F.col("large_tx_id").alias("tx_id"), "account_id", F.col("large_ts").alias("ts"), F.lit(None).cast("double").alias("amount"))
+    rows = (_in_spans(tx, span_us).where("NOT carried").withColumn("alert", F.lit(False))
+            .unionByName(_in_spans(alerts, span_us).withColumn("alert", F.lit(True))))
+    # An alert follows its own transaction, which it does not hold.
+    before = Window.partitionBy("account_id", "span").orderBy("ts", "tx_id", "alert").rowsBetween(Window.unboundedPreceding, -1)
+    alert = F.last(F.when(F.col("alert"), F.struct("tx_id", (F.col("ts") + F.expr(f"INTERVAL {hold_hours} HOURS")).alias("until"))), True)
+    return (rows.withColumn("a", alert.over(before)).where("NOT alert AND ts < a.until")
+            .select("tx_id", "account_id", "ts", "amount", F.col("a.tx_id").alias("alert_tx_id"), F.col("a.until").alias("held_until")))
+
+
 def daily_alert_summary(alerts: DataFrame) -> DataFrame:
     return (alerts.groupBy(F.to_date("large_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"),

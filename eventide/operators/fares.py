@@ -45,6 +45,14 @@ def top_driver_per_window(hourly: DataFrame) -> DataFrame:
                     F.col("b.tips").alias("tips")))
 
 
+def daily_leaders(leaders: DataFrame, size: str = HOUR) -> DataFrame:
+    """``day, driver_id, hours_led, tips, place`` from the leaders of each window, a day's at most 24."""
+    day = F.to_date(F.col("window_end") - F.expr(f"INTERVAL {size}")).alias("day")
+    led = leaders.groupBy(day, "driver_id").agg(F.count(F.lit(1)).alias("hours_led"), F.sum("tips").alias("tips"))
+    order = Window.partitionBy("day").orderBy(F.desc("hours_led"), F.desc("tips"), "driver_id")
+    return led.withColumn("place", F.row_number().over(order))
+
+
 def running_hourly_leader(hourly: DataFrame) -> DataFrame:
     """Leader so far within each window, taking drivers in id order."""
     w = Window.partitionBy("window_end").orderBy("driver_id").rowsBetween(

@@ -107,6 +107,20 @@ def previous_row(df: DataFrame, key: Sequence[str], order: Sequence[str | Column
     return out.drop(_B, _POS, "__tail")
 
 
+def best_before(df: DataFrame, key: Sequence[str], order: str, bucket: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``, the largest ``value`` of the key's earlier rows, null where there is none.
+
+    A key must not hold the same ``order`` twice.
+    """
+    staged = df.withColumn(_B, bucket)
+    earlier = Window.partitionBy(*key, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    summary = staged.groupBy(*key, _B).agg(F.max(value).alias("__best"))
+    before = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*key, _B, F.max("__best").over(before).alias("__prior"))
+    out = _join_summary(staged.withColumn("__run", F.max(value).over(earlier)), summary, key)
+    return out.withColumn(name, F.greatest("__run", "__prior")).drop(_B, "__run", "__prior")
+
+
 def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str | Column],
                 bucket: Column, value: str, name: str = "running_total") -> DataFrame:
     """Running total of ``value`` per key in ``order`` (nulls add nothing).

@@ -66,6 +66,14 @@ def province_documents(payments: DataFrame, names: list[str] = PROVINCES) -> Dat
                     "pay_amount"))
 
 
+def order_documents(payments: DataFrame, names: list[str] = PROVINCES) -> DataFrame:
+    """One document per order, null included, from its latest message; its id is the order's or n/a."""
+    latest = F.max(F.struct("msg_time", "topic_partition", "msg_offset", "create_time", "pay_amount", "pay_platform", "province_id"))
+    return (with_province(payments.groupBy("order_id").agg(latest.alias("m")).select("order_id", "m.*"), names)
+            .select(F.coalesce(F.col("order_id").cast("string"), F.lit("n/a")).alias("doc_id"), "create_time",
+                    "pay_amount", "pay_platform", "province"))
+
+
 def payments_per_minute_by_platform(payments: DataFrame, size: str = "1 minute") -> DataFrame:
     """Count and sum of payments per platform per window of creation time."""
     created = F.try_to_timestamp(F.col("create_time"), F.lit("yyyy-MM-dd HH:mm:ss"))

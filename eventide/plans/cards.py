@@ -43,6 +43,44 @@ _ALERTS = """
 FRAUD_DETECTION_JOB_SQL = _ALERTS
 
 
+def card_velocity_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Each card transaction with its account's activity in the 24 hours before."""
+    return CD.velocity_features(_tx(spark, tables))
+
+
+CARD_VELOCITY_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (tx_id) tx_id, account_id, CAST(timezone('UTC', ts) AS TIMESTAMP) AS ts, amount FROM card_transactions)
+SELECT tx_id, account_id, ts, count(*) OVER w AS tx_24h, coalesce(sum(amount) OVER w, 0.0) AS spend_24h,
+       max(amount) OVER w AS max_24h,
+       (epoch_us(ts) - epoch_us(max(ts) OVER (PARTITION BY account_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING
+          AND INTERVAL 1 MICROSECOND PRECEDING))) / 1e6 AS seconds_since_last
+FROM t WINDOW w AS (PARTITION BY account_id ORDER BY ts RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+
+def fraud_hold_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Transactions held because a fraud alert came less than 24 hours before.
+
+    With ``out`` they are also appended to a table of held transactions, where a repeated run
+    adds none.
+    """
+    held = CD.held_transactions(_tx(spark, tables))
+    if out:
+        from eventide.sinks.upsert import upsert_table
+        return upsert_table(held, out, ["tx_id"])
+    return held
+
+
+FRAUD_HOLD_JOB_SQL = f"""
+SELECT tx_id, account_id, CAST(timezone('UTC', ts) AS TIMESTAMP) AS ts, amount, l.id AS alert_tx_id,
+       CAST(timezone('UTC', l.at) AS TIMESTAMP) + INTERVAL 24 HOURS AS held_until
+FROM (SELECT t.*, (SELECT max({{'at': large_ts, 'id': large_tx_id}}) FROM ({_ALERTS}) a WHERE a.account_id = t.account_id
+                   AND (large_ts < t.ts OR large_ts = t.ts AND large_tx_id < t.tx_id)) AS l
+      FROM (SELECT DISTINCT ON (tx_id) * FROM card_transactions) t)
+WHERE epoch_us(ts) < epoch_us(l.at) + 86400000000
+"""
+
+
 def fraud_alert_daily_accounts(spark: SparkSession, tables: str) -> DataFrame:
     """Per day: fraud alerts, alerted accounts and the large amounts at risk."""
     return CD.daily_alert_summary(CD.fraud_alerts(_tx(spark, tables)))

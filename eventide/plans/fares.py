@@ -126,6 +126,18 @@ HOURLY_TIPS_JOB_SQL = _TOP.format(hourly=_HOURLY.format(src=f"""
   WHERE watermark IS NULL OR time_bucket(INTERVAL 1 HOUR, start_time) + INTERVAL 1 HOUR > watermark"""))
 
 
+def daily_tip_leaders(spark: SparkSession, tables: str) -> DataFrame:
+    """Drivers ranked per day by how many hours they led in tips."""
+    return FR.daily_leaders(hourly_tips_job(spark, tables))
+
+
+DAILY_TIP_LEADERS_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY hours_led DESC, tips DESC, driver_id) AS INTEGER) AS place
+FROM (SELECT CAST(window_end - INTERVAL 1 HOUR AS DATE) AS day, driver_id, count(*) AS hours_led, sum(tips) AS tips
+      FROM ({HOURLY_TIPS_JOB_SQL}) GROUP BY 1, 2)
+"""
+
+
 def late_fare_loss_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour of fare time: fares, and the fares and tips lost to late arrival."""
     marked = _marked_fares(_fares(spark, tables)).withColumn("window_end", _hour_end())

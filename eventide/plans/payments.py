@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators import payments as P
 from eventide.plans.sql_parts import PROVINCE_NAME, VALID_PAYMENTS, json_object_test
+from eventide.plans.quarantine import bad_messages
+from eventide.session import new_scratch_folder
+from eventide.sinks.documents import index_documents, read_index
 from eventide.sources import feeds
 from eventide.sources.tables import read_table
 
@@ -50,6 +53,28 @@ FROM ({VALID_PAYMENTS})
 """
 
 
+def payment_order_index(spark: SparkSession, tables: str, out: str | None = None,
+                        bad_out: str | None = None) -> DataFrame:
+    """Every payment order as a document, upserted by order id into an index and read back.
+
+    The index lies at ``out``, by default in a new place under the shared checkpoint folder.
+    Undecodable messages are set aside at ``bad_out``.
+    """
+    if bad_out:
+        bad_messages(_feed(spark, tables), "payment").write.parquet(bad_out)
+    docs = P.order_documents(_payments(spark, tables))
+    out = out or new_scratch_folder(spark, "orders")
+    index_documents(docs, out)
+    return read_index(spark, out, docs.schema)
+
+
+PAYMENT_ORDER_INDEX_SQL = f"""
+SELECT coalesce(CAST(order_id AS VARCHAR), 'n/a') AS doc_id, create_time, pay_amount, pay_platform, {PROVINCE_NAME} AS province
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY msg_time DESC, topic_partition DESC, msg_offset DESC) AS n
+      FROM ({VALID_PAYMENTS})) WHERE n = 1
+"""
+
+
 def payment_province_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """One document per province value with its running payment total.
 

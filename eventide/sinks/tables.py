@@ -6,7 +6,12 @@ path they are given (Spark's default error-if-exists mode).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventide.sinks.upsert import WRITTEN, newest_rows
 
 
 def split_write(df: DataFrame, passes: Column, clean_out: str | None,
@@ -35,15 +40,26 @@ def write_text_lines(df: DataFrame, column: str, out: str) -> None:
     df.select(column).write.text(out)
 
 
-def write_table(df: DataFrame, out: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a Parquet table and return it as read back (lineage cut at the table)."""
-    df.write.mode(mode).parquet(out)
-    return df.sparkSession.read.parquet(out)
+def load_into_table(rows: DataFrame, table: str, keys: list[str], location: str | None = None) -> DataFrame:
+    """Insert ``rows`` into a named catalog table, made if it is missing, and read it back.
 
-
-def insert_into_table(query: DataFrame, target: str) -> None:
-    """Insert a query's rows into a named catalog table (columns matched by position)."""
-    query.write.insertInto(target)
+    Only rows that the table does not hold yet are inserted, and of a key's rows the last
+    inserted counts. So loading the same rows again changes nothing, and a corrected row takes the
+    place of the old one. The table's schema is that of ``rows`` and the time of insertion; it lies
+    in the warehouse, or at ``location``.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        place = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}, {WRITTEN} bigint) USING parquet{place}")
+    held = newest_rows(spark.table(table), keys)
+    same = F.lit(True)
+    for c in rows.columns:
+        same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}"))
+    new = rows.alias("new").join(held.alias("held"), same, "left_anti")
+    new.withColumn(WRITTEN, F.lit(time.time_ns())).write.insertInto(table)
+    return newest_rows(spark.table(table), keys)
 
 
 def stream_into_table(query: DataFrame, target: str, checkpoint: str, mode: str = "append"):

@@ -22,7 +22,10 @@ def write_batch(df: DataFrame, path: str) -> None:
 
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The table as it stands: the newest row of every key."""
-    raw = spark.read.parquet(path)
+    return newest_rows(spark.read.parquet(path), keys)
+
+
+def newest_rows(raw: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in raw.columns if c not in keys and c != WRITTEN]
     newest = F.max_by(F.struct(*values), WRITTEN).alias("_newest")
     return raw.groupBy(*keys).agg(newest).select(*keys, *[f"_newest.{c}" for c in values])
