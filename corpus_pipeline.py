@@ -24,9 +24,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the least id of every group of near duplicates.
+
+    A document without an id comes before all others. Of different texts with one id either may
+    stay; rows that repeat both id and text are one document.
+    """
+    named = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text")))
+    groups = simhash.near_duplicates(named, key="_key", shingle=3, max_bits=2)
+    first = groups.where("_key = component").select("_key").distinct()
+    return named.join(first, "_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,11 +42,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, as that many equal rows."""
-    sized = mixing.mixed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "size")
-    taken = sized.where("copies > 0").select("doc_id", F.col("copies").alias("_copies")).distinct()
-    return (docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-            .select(*docs.columns))
+    """Each document as often as the mix of sources takes it, as that many equal rows.
+
+    A missing id or source counts as one of its own; rows that repeat both are taken alike.
+    """
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("_size"), F.struct("*").alias("_doc"))
+    taken = mixing.mixed(sized, "_size").where("copies > 0")
+    return taken.select("_doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -171,8 +171,8 @@ def _positions(items: Column, holds: Callable[[Column], Column]) -> Column:
     return F.filter(F.transform(items, lambda x, i: F.when(holds(x), i)), lambda i: i.isNotNull())
 
 
-def _close_passages(wording: Column, pairs: Column, line_ends: Column, least: float) -> Column:
-    """The passages that reach ``least``; those furthest above it sort first."""
+def _close_passages(wording: Column, pairs: Column, line_ends: Column, lines: Column, least: float) -> Column:
+    """The passages that reach ``least``; those furthest above it sort first. ``lines`` is the line of each word."""
     def compared(start: Column, stop: Column) -> Column:
         def result(passage: Column) -> Column:
             shared = 2 * F.size(F.array_intersect(passage, wording["pairs"]))
@@ -182,8 +182,11 @@ def _close_passages(wording: Column, pairs: Column, line_ends: Column, least: fl
         return _with(F.slice(pairs, start + 1, stop - start - 1), result)
 
     def stops(start: Column) -> Column:
+        # Only the lines that a passage from here can reach.
+        line = F.get(lines, start)
+        last = F.get(lines, F.least(start + wording["most"] + 1, F.size(lines) - 1))
         return F.array_append(
-            F.filter(line_ends, lambda e: (e - start - 1).between(wording["fewest"], wording["most"])),
+            F.filter(F.slice(line_ends, line + 1, last - line + 1), lambda e: (e - start - 1).between(wording["fewest"], wording["most"])),
             F.least(start + wording["words"], F.size(pairs) + 1))
 
     def passages(shared: Column) -> Column:
@@ -221,12 +224,16 @@ def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             F.array_append(ends, F.size(words)), lambda line_ends: _with(
                 F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
                             lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))),
-                lambda pairs: in_pairs(words, line_ends, pairs))))
+                lambda pairs: _with(numbered(line_ends), lambda lines: in_pairs(words, line_ends, lines, pairs)))))
 
-    def in_pairs(words: Column, line_ends: Column, pairs: Column) -> Column:
+    def numbered(line_ends: Column) -> Column:
+        return F.flatten(F.transform(line_ends, lambda end, k: F.array_repeat(
+            k, end - F.coalesce(F.get(line_ends, k - 1), F.lit(0)))))
+
+    def in_pairs(words: Column, line_ends: Column, lines: Column, pairs: Column) -> Column:
         likely = _with(F.array_intersect(pairs, every), lambda held: F.filter(
             known, lambda w: F.size(F.array_intersect(held, w["pairs"])) >= w["fewest"]))
-        close = F.flatten(F.transform(likely, lambda w: _close_passages(w, pairs, line_ends, least)))
+        close = F.flatten(F.transform(likely, lambda w: _close_passages(w, pairs, line_ends, lines, least)))
         return F.transform(_with(F.array_sort(close), apart), lambda p: F.struct(
             p["license"].alias("license"), p["similarity"].alias("similarity"),
             F.array_join(F.slice(words, p["start"] + 1, p["stop"] - p["start"]), " ").alias("passage")))

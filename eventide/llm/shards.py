@@ -33,10 +33,11 @@ def spread_key(text: Column, key: Column) -> Column:
 
 
 def cuts(rows: DataFrame, n_shards: int, tolerance: float = TOLERANCE) -> list[int]:
-    """``n_shards - 1`` ascending keys that split ``rows(order_key, size)`` into equal sizes.
+    """``n_shards - 1`` ascending keys that split ``rows(_order_key, size)`` into equal sizes.
 
     Each round collects the bytes of the probed parts alone: at most ``2 ** PROBE_BITS`` rows
-    for each cut still open. A cut that falls inside a single row goes to the nearer side.
+    for each cut still open. A cut that falls inside a single row goes to the nearer side, and so
+    does one inside the copies of a text: only a text that would fill more than a shard is cut.
     """
     total = rows.agg(F.sum("size")).first()[0] or 0
     goals = [total * i / n_shards for i in range(1, n_shards)]
@@ -46,11 +47,12 @@ def cuts(rows: DataFrame, n_shards: int, tolerance: float = TOLERANCE) -> list[i
     found = {} if total else dict.fromkeys(range(len(goals)), 0)
     bits = 0
     while parts:
-        step = min(PROBE_BITS, KEY_BITS - bits)
+        # Stop where texts end and keys begin.
+        step = min(PROBE_BITS, (TEXT_BITS if bits < TEXT_BITS else KEY_BITS) - bits)
         shift, bits = KEY_BITS - bits, bits + step
         inside = rows if shift == KEY_BITS else rows.where(
-            F.shiftright("order_key", shift).isin(sorted({p for p, _ in parts.values()})))
-        counted = {r[0]: (r[1], r[2]) for r in inside.groupBy(F.shiftright("order_key", KEY_BITS - bits))
+            F.shiftright("_order_key", shift).isin(sorted({p for p, _ in parts.values()})))
+        counted = {r[0]: (r[1], r[2]) for r in inside.groupBy(F.shiftright("_order_key", KEY_BITS - bits))
                    .agg(F.sum("size"), F.count(F.lit(1))).collect()}
         still = {}
         for i, (part, below) in parts.items():
@@ -60,7 +62,8 @@ def cuts(rows: DataFrame, n_shards: int, tolerance: float = TOLERANCE) -> list[i
                     break
                 below += size
             before, after = goals[i] - below, below + size - goals[i]
-            if n > 1 and min(before, after) > tolerance * total / n_shards and bits < KEY_BITS:
+            whole = bits == KEY_BITS or bits == TEXT_BITS and size <= total / n_shards
+            if n > 1 and min(before, after) > tolerance * total / n_shards and not whole:
                 still[i] = (probe, below)
             else:
                 found[i] = (probe + (after < before)) << (KEY_BITS - bits)
@@ -75,11 +78,11 @@ def sharded(docs: DataFrame, size: Column, n_shards: int, key: str = "doc_id", t
     Shards hold nearly equal sums of ``size``. The other columns of ``docs`` cross the network
     once. Null and empty texts count as copies of each other.
     """
-    keyed = docs.withColumn("order_key", spread_key(F.col(text), F.col(key)))
-    probes = keyed.select("order_key", size.alias("size")).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = docs.withColumn("_order_key", spread_key(F.col(text), F.col(key)))
+    probes = keyed.select("_order_key", size.alias("size")).persist(StorageLevel.MEMORY_AND_DISK)
     at = cuts(probes, n_shards, tolerance)
     rows = probes.count()
     probes.unpersist()
-    shard = sum((F.when(F.col("order_key") >= cut, 1).otherwise(0) for cut in at), F.lit(0))
-    return number_rows(keyed.withColumn("shard", shard.cast("int")), ["shard"], ["order_key", key],
-                       "slot", rows).drop("order_key")
+    shard = sum((F.when(F.col("_order_key") >= cut, 1).otherwise(0) for cut in at), F.lit(0))
+    return number_rows(keyed.withColumn("shard", shard.cast("int")), ["shard"], ["_order_key", key],
+                       "slot", rows).drop("_order_key")

@@ -20,8 +20,6 @@ CHAIN = 2
 REACH = 6
 #: One word in so many, picked by its hash, is an anchor although it is not common.
 EVERY = 8
-#: Likeness below this is not worked out: sets whose sizes differ that much are unrelated.
-FLOOR = 0.05
 
 
 def with_signatures(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -56,12 +54,13 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(signatures.cast("array<string>"), " ")
 
 
-def likeness(one: Column, other: Column, floor: float = FLOOR) -> Column:
+def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
     """Jaccard likeness of two sets of signatures, 0 to 1.
 
-    The smaller set's share of the larger bounds it, so where that is under ``floor`` the
-    result is 0 and the sets are not compared.
+    A caller who has no use for likeness under ``least`` gets 0 there: the smaller set's share of
+    the larger bounds it, so most such sets need not be compared.
     """
     a, b = F.size(one), F.size(other)
     shared = F.size(F.array_intersect(one, other))
-    return F.when(F.least(a, b) < floor * F.greatest(a, b), 0.0).otherwise(shared / (a + b - shared))
+    exact = shared / (a + b - shared)
+    return F.when(F.least(a, b) < least * F.greatest(a, b), 0.0).otherwise(exact) if least else exact

@@ -105,13 +105,14 @@ def judged(pages: DataFrame, url: str = "url", key: str = "page_id", rules: tupl
     taught = settle(ready.where("rule is not null").select(
         "_key", label, "suffix", "section", *[f for f in FEATURES if not f.endswith("_blocked")])
         .orderBy(F.xxhash64("_key", F.lit(SEED)), "_key").limit(fit_rows)).repartition(4, "_key")
-    n, blocked = taught.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    labelled = ready.where("rule is not null").select("suffix", "section", label)
+    n, blocked = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if blocked in (0, n):
         return ready.withColumn("blocked", F.lit(1.0 if n and blocked == n else 0.0)).select(
             "_page.*", "host", "path", "rule",
             F.coalesce("verdict", F.lit("block" if n and blocked == n else "allow")).alias("verdict"), "blocked")
-    # Shares are drawn towards the overall one, as if ten more URLs had been seen.
-    shares = {name: taught.groupBy(name).agg(
+    # Shares count every URL that a rule judges. They are drawn towards the overall one, as if ten more URLs had been seen.
+    shares = {name: labelled.groupBy(name).agg(
         ((F.sum("label") + 10 * blocked / n) / (F.count(F.lit(1)) + 10)).alias(f"{name}_blocked"))
         for name in ("suffix", "section")}
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -100,13 +101,35 @@ def test_shards_are_even_and_keep_copies_together(spark, odd_docs):
     assert len(got) == docs.count() and set(size) == set(range(8))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     largest = max(r.size for r in got)
-    assert max(size.values()) - min(size.values()) <= largest
-    assert sum(len(s) > 1 for s in texts.values()) <= 7
+    copies = defaultdict(int)
+    for r in got:
+        copies[r.text] += r.size
+    assert max(size.values()) - min(size.values()) <= max(largest, *copies.values())
+    assert all(len(s) == 1 for s in texts.values())
     one = shards.sharded(odd_docs.withColumn("size", F.lit(1)), F.col("size"), 3)
     assert one.count() == odd_docs.count()
     assert shards.sharded(docs.limit(0), F.col("size"), 3).count() == 0
 
 
+@pytest.mark.parametrize("scale, n_shards", [("sf0.01", 40), ("odd", 40)])
+def test_no_text_smaller_than_a_shard_is_split(spark, scale, n_shards):
+    docs = documents(spark, scale).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(1).alias("order_key"))
+    got = shards.sharded(docs.withColumn("size", F.octet_length("text") + 16), F.col("size"), n_shards).collect()
+    share = sum(r.size for r in got) / n_shards
+    held, parts = defaultdict(int), defaultdict(set)
+    for r in got:
+        held[r.text] += r.size
+        parts[r.text].add(r.shard)
+    assert {r.order_key for r in got} == {1}
+    assert [t for t in parts if len(parts[t]) > 1 and held[t] <= share] == []
+
+
+def test_a_text_larger_than_a_shard_is_cut(spark):
+    docs = spark.createDataFrame([(i, "same" if i % 10 else f"other {i}", 1) for i in range(1000)], "doc_id long, text string, size int")
+    sizes = [r["count"] for r in shards.sharded(docs, F.col("size"), 5).groupBy("shard").count().collect()]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 2
+
+
 def test_targets_share_out_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10.0), ("b", 1000.0), ("c", 500.0), (None, 40.0)],
                                   "source string, source_size double")
