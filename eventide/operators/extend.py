@@ -57,6 +57,10 @@ def _size_us(size: str) -> int:
     return int(float(amount) * scale[unit.rstrip("s")])
 
 
+#: Groups that a task folds before it sends their partial results on.
+PARTIAL_GROUPS = 100_000
+
+
 def window_aggregate(df: DataFrame, key: str, time_col: str, size: str,
                      create: Callable[[], Any], add: Callable[[Any, Any], Any],
                      merge: Callable[[Any, Any], Any], result: Callable[[Any], Any],
@@ -75,30 +79,41 @@ def window_aggregate(df: DataFrame, key: str, time_col: str, size: str,
     key_type = df.schema[key].dataType.simpleString()
     partial_schema = f"k {key_type}, w timestamp, acc binary"
 
+    def frame(accs: dict, name: str, turn: Callable[[Any], Any]) -> pd.DataFrame:
+        return pd.DataFrame({"k": [s[0] for s in accs], "w": [s[1] for s in accs],
+                             name: [turn(a) for a in accs.values()]})
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
             for k, w, v in zip(pdf["k"], pdf["w"], pdf["v"]):
                 slot = (k, w)
                 accs[slot] = add(accs[slot] if slot in accs else create(), v)
+            # Any number of partial results per group will do: send them on before they fill the memory.
+            if len(accs) >= PARTIAL_GROUPS:
+                yield frame(accs, "acc", pickle.dumps)
+                accs = {}
         if accs:
-            yield pd.DataFrame({"k": [s[0] for s in accs], "w": [s[1] for s in accs],
-                                "acc": [pickle.dumps(a) for a in accs.values()]})
+            yield frame(accs, "acc", pickle.dumps)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows of one (key, window) share a partition; merge them all in one pass.
+        # Sorted by (key, window): all groups of a batch but the last are complete.
         accs: dict = {}
         for pdf in batches:
             for k, w, blob in zip(pdf["k"], pdf["w"], pdf["acc"]):
                 part = pickle.loads(blob)
                 slot = (k, w)
                 accs[slot] = merge(accs[slot], part) if slot in accs else part
+            if len(accs) > 1:
+                last = next(reversed(accs))
+                open_group = {last: accs.pop(last)}
+                yield frame(accs, "value", result)
+                accs = open_group
         if accs:
-            yield pd.DataFrame({"k": [s[0] for s in accs], "w": [s[1] for s in accs],
-                                "value": [result(a) for a in accs.values()]})
+            yield frame(accs, "value", result)
 
     merged = (staged.mapInPandas(partials, partial_schema)
-              .repartition(_python_parallelism(df), "k", "w")
+              .repartition(_python_parallelism(df), "k", "w").sortWithinPartitions("k", "w")
               .mapInPandas(final, f"k {key_type}, w timestamp, value {result_type}"))
     return merged.select(F.col("k").alias(key), F.col("w").alias("window_start"),
                          F.timestamp_micros(F.unix_micros("w") + F.lit(size_us)).alias("window_end"),
@@ -196,9 +211,12 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
 
 def keyed_process(df: DataFrame, key: Sequence[str], processor, output_schema: str,
                   order: Sequence[str] = (), time_mode: str = "None",
-                  output_mode: str = "Append") -> DataFrame:
+                  output_mode: str = "Append", initial: DataFrame | None = None) -> DataFrame:
     """Run a ``StatefulProcessor`` per key (value/map state, timers) on a table or stream.
 
+    Two inputs are given as their union, with a column that tells them apart. The rows of
+    ``initial``, a table with the same key, reach ``handleInitialState`` before the first input.
+
     On a table the rows of a key reach the processor in ``order``; on a
     stream each micro-batch's rows of a key arrive together and the processor
     is expected to sort its chunk by the same columns.
@@ -214,5 +232,19 @@ def keyed_process(df: DataFrame, key: Sequence[str], processor, output_schema: s
         df = df.repartition(_python_parallelism(df), *key).sortWithinPartitions(*key, *order)
         # Rows of a key now reach the processor in order: it may stream them.
         processor.presorted = True
-    return df.groupBy(*key).transformWithStateInPandas(processor, output_schema, output_mode,
-                                                       time_mode)
+    return df.groupBy(*key).transformWithStateInPandas(
+        processor, output_schema, output_mode, time_mode,
+        initialState=None if initial is None else initial.groupBy(*key))
+
+
+def join_table_function(df: DataFrame, function: type, returns: str, inputs: Sequence[str | Column],
+                        name: str | None = None) -> DataFrame:
+    """Each row of ``df`` beside every row that a user's table function returns for it.
+
+    ``function`` is a class whose ``eval`` takes the ``inputs`` and yields tuples of the columns that
+    ``returns`` names. With ``name`` it is also registered for SQL: ``FROM t, LATERAL name(t.x)``.
+    """
+    udtf = F.udtf(function, returnType=returns)
+    if name:
+        df.sparkSession.udtf.register(name, udtf)
+    return df.lateralJoin(udtf(*[(F.col(c) if isinstance(c, str) else c).outer() for c in inputs]))

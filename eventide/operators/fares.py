@@ -45,6 +45,21 @@ def top_driver_per_window(hourly: DataFrame) -> DataFrame:
                     F.col("b.tips").alias("tips")))
 
 
+def best_tip_hour(fares: DataFrame, span: str = "3 hours", size: str = HOUR) -> DataFrame:
+    """``span_start, span_end, driver_id, tips``: the largest tips of one driver in one window, per span.
+
+    ``span`` must be a multiple of ``size``; ties go to the lowest driver id. Works on tables and, with a
+    watermark on ``start_time``, on streams. Fares without a tip are left out at the end only, as a
+    stream's watermark must see them.
+    """
+    hourly = (fares.groupBy(F.window("start_time", size).alias("w"), "driver_id")
+              .agg(F.sum(F.col("tip").cast("double")).alias("tips")))
+    best = F.max(F.when(F.col("tips").isNotNull(), F.struct("tips", (-F.col("driver_id")).alias("neg_driver"))))
+    return (hourly.groupBy(F.window(F.window_time("w"), span).alias("s")).agg(best.alias("b")).where("b IS NOT NULL")
+            .select(F.col("s.start").alias("span_start"), F.col("s.end").alias("span_end"),
+                    (-F.col("b.neg_driver")).alias("driver_id"), F.col("b.tips").alias("tips")))
+
+
 def daily_leaders(leaders: DataFrame, size: str = HOUR) -> DataFrame:
     """``day, driver_id, hours_led, tips, place`` from the leaders of each window, a day's at most 24."""
     day = F.to_date(F.col("window_end") - F.expr(f"INTERVAL {size}")).alias("day")

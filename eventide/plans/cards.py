@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from eventide.operators import approx as AX
 from eventide.operators import cards as CD
+from eventide.session import new_scratch_folder
 from eventide.sources.tables import read_table
+from eventide.streaming.holds import HELD_SCHEMA
+from eventide.streaming.jobs import fraud_hold_stream
+from eventide.streaming.replay import CAUGHT_UP, replay
 
 
 def _tx(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,6 +85,23 @@ WHERE epoch_us(ts) < epoch_us(l.at) + 86400000000
 """
 
 
+def stream_replay_fraud_holds(spark: SparkSession, tables: str, slices: int = 2) -> DataFrame:
+    """The table of held transactions as a stream leaves it that got all transactions in time order.
+
+    Between slices the stream is stopped and resumed, with its holds in force. The result equals
+    ``fraud_hold_job``.
+    """
+    tx = _tx(spark, tables)
+    base = new_scratch_folder(spark, "holds-replay")
+    # Heartbeats: transactions without an amount, days after the last one, of an account of their own.
+    ends = [tx.agg((F.max("ts") + F.expr(f"INTERVAL {days} DAYS")).alias("ts")).select(
+                *[F.col(c) if c == "ts" else F.lit(None if c == "amount" else -days).cast(tx.schema[c].dataType).alias(c)
+                  for c in tx.columns]) for days in (2, 4)]
+    replay(tx, "ts", f"{base}/landing",
+           lambda rows: fraud_hold_stream(rows, f"{base}/held", f"{base}/checkpoint", trigger=CAUGHT_UP), slices, ends)
+    return spark.read.schema(HELD_SCHEMA).parquet(f"{base}/held")
+
+
 def fraud_alert_daily_accounts(spark: SparkSession, tables: str) -> DataFrame:
     """Per day: fraud alerts, alerted accounts and the large amounts at risk."""
     return CD.daily_alert_summary(CD.fraud_alerts(_tx(spark, tables)))

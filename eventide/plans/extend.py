@@ -74,14 +74,11 @@ def flat_map_rows_udf(spark: SparkSession, tables: str) -> DataFrame:
     g = NYC
 
     def ends(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for r in pdf.itertuples(index=False):
-            for which, lon, lat in (("pickup", r.start_lon, r.start_lat),
-                                    ("dropoff", r.end_lon, r.end_lat)):
-                if (lon is not None and lat is not None and lon == lon and lat == lat
-                        and g.west <= float(lon) <= g.east and g.south <= float(lat) <= g.north):
-                    out.append((r.ride_id, r.is_start, which, float(lon), float(lat)))
-        return pd.DataFrame(out, columns=["ride_id", "is_start", "end", "lon", "lat"])
+        sides = [pdf[["ride_id", "is_start"]].assign(end=end, lon=pdf[f"{side}_lon"].astype("float64"),
+                                                     lat=pdf[f"{side}_lat"].astype("float64"))
+                 for end, side in (("pickup", "start"), ("dropoff", "end"))]
+        both = pd.concat(sides)
+        return both[both["lon"].between(g.west, g.east) & both["lat"].between(g.south, g.north)]
 
     rides = read_table(spark, tables, "taxi_rides").select(
         "ride_id", "is_start", "start_lon", "start_lat", "end_lon", "end_lat")
@@ -99,6 +96,39 @@ def flat_map_rows_native(rides: DataFrame) -> DataFrame:
     return pick.unionByName(drop)
 
 
+class RideHours:
+    """Table function: the clock hours that a ride touches, with the minutes it spends in each."""
+
+    def eval(self, start_us: int, end_us: int):
+        hour_us = 3_600_000_000
+        hour = start_us - start_us % hour_us
+        while hour < end_us:
+            yield hour, (min(end_us, hour + hour_us) - max(start_us, hour)) / 60_000_000
+            hour += hour_us
+
+
+def ride_minutes_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Minutes that each taxi's finished rides spend in every clock hour, by a user's table function.
+
+    Exact repeats of an END count once. The function is registered for SQL as ``ride_hours``.
+    """
+    ended = read_table(spark, tables, "taxi_rides").where("NOT is_start").select(
+        "ride_id", "taxi_id", F.unix_micros("start_time").alias("start_us"), F.unix_micros("end_time").alias("end_us")).distinct()
+    spent = X.join_table_function(ended, RideHours, "hour_us long, minutes double", ["start_us", "end_us"], name="ride_hours")
+    return (spent.groupBy("taxi_id", F.timestamp_micros("hour_us").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("rides"), F.sum("minutes").alias("minutes")))
+
+
+RIDE_MINUTES_BY_HOUR_SQL = """
+WITH r AS (SELECT DISTINCT ride_id, taxi_id, CAST(timezone('UTC', start_time) AS TIMESTAMP) AS s,
+                  CAST(timezone('UTC', end_time) AS TIMESTAMP) AS e FROM taxi_rides WHERE NOT is_start),
+h AS (SELECT *, unnest(range(date_trunc('hour', s), e, INTERVAL 1 HOUR)) AS hour FROM r WHERE e > s)
+SELECT taxi_id, hour, count(*) AS rides,
+       sum((least(epoch_us(e), epoch_us(hour) + 3600000000) - greatest(epoch_us(s), epoch_us(hour))) / 60000000.0) AS minutes
+FROM h GROUP BY 1, 2
+"""
+
+
 def keyed_process_udf(spark: SparkSession, tables: str) -> DataFrame:
     """Fraud alerts from a user's keyed processor with value state and timers."""
     tx = read_table(spark, tables, "card_transactions").dropDuplicates(["tx_id"])

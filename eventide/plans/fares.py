@@ -279,6 +279,21 @@ FROM r FULL JOIN f ON r.driver_id = f.driver_id AND r.day = f.day
 """
 
 
+def best_tip_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """For every three hours, the driver who took the most tips within one of them."""
+    return FR.best_tip_hour(_fares(spark, tables))
+
+
+BEST_TIP_HOUR_SQL = """
+WITH h AS (
+  SELECT date_trunc('hour', CAST(timezone('UTC', start_time) AS TIMESTAMP)) AS hour, driver_id, sum(CAST(tip AS DOUBLE)) AS tips
+  FROM taxi_fares WHERE tip IS NOT NULL GROUP BY 1, 2)
+SELECT DISTINCT ON (span_start) span_start, span_start + INTERVAL 3 HOURS AS span_end, driver_id, tips
+FROM (SELECT *, time_bucket(INTERVAL 3 HOURS, hour, TIMESTAMP '1970-01-01') AS span_start FROM h)
+ORDER BY span_start, tips DESC, driver_id
+"""
+
+
 def fare_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
     """Least-squares fare estimate from trip km and minutes (one row)."""
     from eventide.operators.models import fare_training_rows, linear_fit

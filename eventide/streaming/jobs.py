@@ -18,11 +18,14 @@ from eventide.operators import clicks as C
 from eventide.operators import payments as P
 from eventide.operators import text as TX
 from eventide.operators.extend import keyed_process
+from eventide.operators.fares import best_tip_hour
 from eventide.operators.lateness import minute_watermarks, not_late, with_arrival_watermark
+from eventide.operators.rides import rides_by_phase
 from eventide.operators.spend import spend_by_floored_hour
 from eventide.sinks.upsert import foreach_batch_upsert, read_current, write_batch
 from eventide.sources import feeds
 from eventide.streaming.heartbeats import MARK, count_data
+from eventide.streaming.holds import HELD_SCHEMA, AccountHolds
 from eventide.streaming.processors import (FRAUD_ALERT_SCHEMA, HOURLY_TIPS_SCHEMA,
                                            LONG_RIDE_SCHEMA, PAIR_OR_LEFT_SCHEMA, PAIR_SCHEMA,
                                            RUNNING_COUNT_SCHEMA,
@@ -165,6 +168,23 @@ def fraud_alert_stream(tx: DataFrame, alerts_path: str, checkpoint: str, small:
     return _start(alerts, "append", checkpoint, trigger, path=alerts_path)
 
 
+def fraud_hold_stream(tx: DataFrame, held_path: str, checkpoint: str, orders: DataFrame | None = None,
+                      holds: DataFrame | None = None, rule: AccountHolds | None = None, delay: str = "10 minutes",
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Append the transactions of accounts on hold after a fraud alert to a table.
+
+    ``orders`` (``account_id, ts, until``) is a second stream, by which staff hold an account until
+    ``until`` or, with a null there, release it. ``holds`` are those in force when the job first starts.
+    """
+    rows = tx.select("account_id", "ts", "tx_id", "amount", F.lit(None).cast("timestamp").alias("until"),
+                     F.lit(False).alias("is_order"))
+    if orders is not None:
+        rows = rows.unionByName(orders.select("account_id", "ts", "until", F.lit(True).alias("is_order")), allowMissingColumns=True)
+    held = keyed_process(rows.withWatermark("ts", delay), ["account_id"], rule or AccountHolds(), HELD_SCHEMA,
+                         time_mode="EventTime", initial=holds)
+    return _start(held, "append", checkpoint, trigger, path=held_path)
+
+
 def long_ride_alert_stream(rides: DataFrame, alerts_path: str, checkpoint: str,
                            timeout_ms: int = 7_200_000, cancel_on_any_end: bool = False,
                            delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
@@ -177,6 +197,40 @@ def long_ride_alert_stream(rides: DataFrame, alerts_path: str, checkpoint: str,
     return _start(alerts, "append", checkpoint, trigger, path=alerts_path)
 
 
+def unclosed_ride_stream(rides: DataFrame, out_path: str, checkpoint: str, timeout: str = "2 hours",
+                         delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Append every ride whose START has no END within ``timeout``, by Spark's own outer join.
+
+    A START comes out alone once no END that closes it can arrive any more. Events may be up to
+    ``delay`` late.
+    """
+    starts = (rides_by_phase(rides, True).withWatermark("start_time", delay)
+              .dropDuplicatesWithinWatermark(["ride_id"])
+              .select("ride_id", "start_time", "taxi_id", "driver_id", "start_lon", "start_lat"))
+    ends = (rides_by_phase(rides, False).select(F.col("ride_id").alias("closed_id"), F.col("end_time").alias("closed_at"))
+            .withWatermark("closed_at", delay))
+    closes = (F.col("ride_id") == F.col("closed_id")) & F.col("closed_at").between(
+        F.col("start_time"), F.col("start_time") + F.expr(f"INTERVAL {timeout}"))
+    alone = starts.join(ends, closes, "left_outer").where("closed_id IS NULL").drop("closed_id", "closed_at")
+    return _start(alone, "append", checkpoint, trigger, path=out_path)
+
+
+def rides_with_fares_stream(rides: DataFrame, fares: DataFrame, out_path: str, checkpoint: str,
+                            apart: str = "1 hour", delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Append every START with every fare of its ride, by Spark's own stream-stream join.
+
+    A fare names the pickup time of its ride. The two may differ by ``apart``, so a row leaves the
+    state once both streams have gone further than that.
+    """
+    starts = (rides_by_phase(rides, True).select("ride_id", "taxi_id", "driver_id", "start_time", "passenger_cnt")
+              .withWatermark("start_time", delay))
+    paid = (fares.select(F.col("ride_id").alias("paid_id"), F.col("start_time").alias("paid_start"),
+                         "payment_type", "tip", "tolls", "total_fare").withWatermark("paid_start", delay))
+    near = F.expr(f"INTERVAL {apart}")
+    same = (F.col("ride_id") == F.col("paid_id")) & F.col("paid_start").between(F.col("start_time") - near, F.col("start_time") + near)
+    return _start(starts.join(paid, same).drop("paid_id", "paid_start"), "append", checkpoint, trigger, path=out_path)
+
+
 def rides_and_fares_stream(rides: DataFrame, fares: DataFrame, pairs_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Pair each ride's START with its fare, one slot per side, kept in per-ride state."""
@@ -236,6 +290,12 @@ def hourly_tips_stream(fares: DataFrame, out_path: str, checkpoint: str, size: s
     return _start(hourly, "append", checkpoint, trigger, sink=write)
 
 
+def best_tip_hour_stream(fares: DataFrame, out_path: str, checkpoint: str, span: str = "3 hours",
+                         delay: str = "0 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Append the best driver's hour of every ``span``: windows over the results of windows."""
+    return _start(best_tip_hour(fares.withWatermark("start_time", delay), span), "append", checkpoint, trigger, path=out_path)
+
+
 def word_count_stream(lines: DataFrame, counts_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Running count per word, upserted by word after every micro-batch."""
