@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import settle
+from eventide.operators.ordered import top_k_per_group
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Control strings of this template and of common others start like this; a backslash after
@@ -25,16 +26,42 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
-def paths(messages: DataFrame) -> DataFrame:
+def best_leaves(messages: DataFrame, branches: int) -> DataFrame:
+    """``node``: the ends of the ``branches`` best paths of every tree, by the mean score of a path.
+
+    Scores are added up along the links, one row per message, so no path is written out for this.
+    """
+    nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("total"))
+    known = nodes.select(F.col("node").alias("up")).withColumn("known", F.lit(True))
+    sums = settle(nodes.withColumn("up", F.col("parent")).join(known, "up", "left").select(
+        "tree", "node", F.when(F.col("known"), F.col("up")).alias("up"), "total", F.lit(1).cast("long").alias("held")))
+    leaves = sums.join(sums.select(F.col("up").alias("node")).distinct(), "node", "left_anti").select("node")
+    open_, before = sums.where("up IS NOT NULL").count(), None
+    # What stays open when all reach twice as far runs in circles.
+    while open_ and open_ != before:
+        above = sums.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
+                            F.col("held").alias("further"))
+        sums = settle(sums.join(above, "up", "left").select(
+            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+            (F.col("held") + F.coalesce("further", F.lit(0))).alias("held")))
+        open_, before = sums.where("up IS NOT NULL").count(), open_
+    ends = sums.where("up IS NULL").join(leaves, "node").withColumn("mean", F.col("total") / F.col("held"))
+    return top_k_per_group(ends, ["tree"], [F.desc("mean"), F.col("node")], branches, spread_by="node").select("node")
+
+
+def paths(messages: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """``leaf, node, above``: for each message without replies, the messages from it up to its root.
 
     ``messages(node, parent)`` has distinct nodes; a null or unknown parent makes a root.
-    Messages whose parents run in a circle have no root and are left out.
+    Messages whose parents run in a circle have no root and are left out. ``ends(node)`` limits
+    the paths to those that end there.
     """
     nodes = messages.select("node", "parent")
     hop = settle(nodes.join(nodes.select(F.col("node").alias("up")), F.col("parent") == F.col("up")).select("node", "up"))
     roots = nodes.join(hop, "node", "left_anti").select("node")
     leaves = nodes.join(hop.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
+    if ends is not None:
+        leaves = leaves.join(ends, "node", "left_semi")
     found = leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("above"))
     steps, open_ = 1, hop.count()
     while open_:
@@ -60,12 +87,8 @@ def conversations(messages: DataFrame, branches: int | None = None, learn_from:
     whose role is ``learn_from``. Null roles and texts are written as empty ones.
     """
     said = messages.select("tree", "node", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score"))
-    lines = paths(messages).join(said, "node")
-    if branches is not None:
-        means = lines.groupBy("tree", "leaf").agg(F.avg("score").alias("mean"))
-        best = Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf")
-        chosen = means.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= branches)
-        lines = lines.join(chosen.select("leaf"), "leaf", "left_semi")
+    ends = None if branches is None else best_leaves(messages, branches)
+    lines = paths(messages, ends).join(said, "node")
     head = F.concat(F.lit(TURN), escaped(F.coalesce("role", F.lit(""))), F.lit(TEXT))
     body = escaped(F.coalesce("text", F.lit("")))
     written = lines.select("tree", "leaf", "above", "role", "score", F.length(head).alias("head"),

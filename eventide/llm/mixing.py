@@ -12,9 +12,10 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.llm.common import same, settle
 
@@ -25,6 +26,8 @@ SHARE = 1.5
 #: No source counts for more than this many times its size.
 MOST = 2.0
 GROUP_ROWS = 5_000
+#: Up to this many sources, about 60 bytes each, their plan is copied to every task.
+FEW_SOURCES = 100_000
 SEED = 17
 
 
@@ -116,19 +119,21 @@ def land(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
 
 
 def chosen(units: DataFrame, seed: int = SEED) -> DataFrame:
-    """``unit, place, taken``: 1 for the ``units(unit, place, part, size, chance)`` drawn, else 0.
+    """Add ``taken`` to ``units(unit, place, part, size, chance, ...)``: 1 for those drawn, else 0.
 
-    ``unit`` is a distinct number, ``place`` numbers the source and ``part`` a group of its
-    documents; each group is balanced on its own, in parallel.
+    ``unit`` is a number that sets the order of equal sizes, ``place`` numbers the source and ``part`` a
+    group of its documents; each group is balanced on its own, in parallel.
     """
-    def balance(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
-        docs = docs.sort_values(["size", "unit"], ascending=False)
-        size = docs["size"].to_numpy(dtype=float)
-        rng = np.random.default_rng([seed, *(int(k) for k in key)])
-        taken = land(size, flight(size, docs["chance"].to_numpy(), rng))
-        return pd.DataFrame({"unit": docs["unit"], "place": docs["place"], "taken": taken.astype("int64")})
+    def balance(docs: pa.Table) -> pa.Table:
+        size = docs["size"].to_numpy().astype(float)
+        order = np.lexsort((docs["unit"].to_numpy(), size))[::-1]
+        rng = np.random.default_rng([seed, docs["place"][0].as_py(), docs["part"][0].as_py()])
+        taken = np.empty(len(size), dtype="int64")
+        taken[order] = land(size[order], flight(size[order], docs["chance"].to_numpy()[order], rng))
+        return docs.append_column("taken", pa.array(taken))
 
-    return units.groupBy("place", "part").applyInPandas(balance, "unit long, place int, taken long")
+    drawn = T.StructType([*units.schema.fields, T.StructField("taken", T.LongType())])
+    return units.groupBy("place", "part").applyInArrow(balance, drawn)
 
 
 def mixed(docs: DataFrame, size: str, key: str = "doc_id", source: str = "source", share: float = SHARE,
@@ -145,15 +150,13 @@ def mixed(docs: DataFrame, size: str, key: str = "doc_id", source: str = "source
     plan = settle(targets(sizes, share, weights, most).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
         .withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
-    rated = units.join(F.broadcast(plan), same(units, plan, ["source"])).select(
-        "_key", units["source"], "size", "place", "source_size", "target", "rate",
-        F.xxhash64("_key").alias("unit"), F.floor("rate").alias("whole"),
+    # A few sources go to every task; very many, such as web hosts, meet their documents in a shuffle.
+    few = F.broadcast(plan) if plan.count() <= FEW_SOURCES else plan
+    rated = units.join(few, same(units, plan, ["source"])).select(
+        "_key", units["source"].alias("_source"), "size", "place", "source_size", "target",
+        F.xxhash64("_key").alias("unit"), F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("chance"),
         F.pmod(F.xxhash64("_key", F.lit(SEED)), F.floor(F.col("held") / GROUP_ROWS) + 1).alias("part"))
-    drawn = chosen(rated.select("unit", "place", "part", "size",
-                                (F.col("rate") - F.col("whole")).alias("chance")))
-    counts = (rated.join(drawn, ["unit", "place"])
-              .select("_key", F.col("source").alias("_source"), "source_size", "target",
-                      (F.col("whole") + F.col("taken")).alias("copies")))
+    counts = chosen(rated).select("_key", "_source", "source_size", "target", (F.col("whole") + F.col("taken")).alias("copies"))
     docs = docs.drop("source_size", "target", "copies")
     return docs.join(counts, docs[key].eqNullSafe(counts["_key"]) & docs[source].eqNullSafe(counts["_source"])
                      ).drop("_key", "_source")

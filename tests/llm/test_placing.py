@@ -191,6 +191,29 @@ def test_reply_trees_become_conversations(spark):
     assert chat.conversations(messages.limit(0)).count() == 0
 
 
+def test_best_branches_of_random_trees(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(400):
+        tree = i % 7
+        # Most replies go to late messages, so some threads get long; scores are sums of eighths, so exact.
+        earlier = [r[1] for r in rows if r[0] == tree]
+        parent = rnd.choice(earlier[-4:]) if earlier and rnd.random() < 0.97 else None
+        rows.append((tree, i, parent, "user", str(i), rnd.choice([None, 0.125, 0.5, 1.0, 2.0])))
+    above, score = {r[1]: r[2] for r in rows}, {r[1]: r[5] or 0.0 for r in rows}
+    want = {}
+    for tree, node, *_ in rows:
+        if node not in above.values():
+            path = [node]
+            while above[path[-1]] is not None:
+                path.append(above[path[-1]])
+            want.setdefault(tree, []).append((-sum(score[n] for n in path) / len(path), node, path[::-1]))
+    messages = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double")
+    found = chat.conversations(messages, branches=3).select("tree", "leaf", chat.turns(F.col("formatted")).alias("turns")).collect()
+    got = {(r.tree, r.leaf, tuple(int(t.text) for t in r.turns)) for r in found}
+    assert got == {(tree, leaf, tuple(path)) for tree, ends in want.items() for _, leaf, path in sorted(ends)[:3]}
+
+
 def test_long_threads(spark):
     rows = [(1, i, i - 1 if i else None, "user", str(i), 0.0) for i in range(300)]
     row = chat.conversations(spark.createDataFrame(
