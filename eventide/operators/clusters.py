@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventide.functions.geo import flat_km
 
 
-def pickup_clusters(starts: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 40) -> DataFrame:
+def pickup_clusters(starts: DataFrame, k: int = 8, seed: int = 11, max_iter: int = 400) -> DataFrame:
+    """Centre, pickups and mean distance of ``k`` clusters; fails if the centres have not settled by ``max_iter``."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -17,6 +18,8 @@ def pickup_clusters(starts: DataFrame, k: int = 8, seed: int = 11, max_iter: int
     features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"cluster centres still move after {max_iter} iterations; raise max_iter")
     assigned = model.transform(features)
     centres = model.clusterCenters()
     centre_lon = F.element_at(F.array(*[F.lit(float(c[0])) for c in centres]), F.col("cluster") + 1)

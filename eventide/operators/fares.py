@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.geo import NYC, Grid
+from eventide.operators.ordered import running_best
 from eventide.operators.rides import (RIDE_COLUMNS, cleanse_rides, first_arrival_per_ride,
                                       rides_by_phase, with_cells)
 
@@ -68,15 +69,14 @@ def daily_leaders(leaders: DataFrame, size: str = HOUR) -> DataFrame:
     return led.withColumn("place", F.row_number().over(order))
 
 
-def running_hourly_leader(hourly: DataFrame) -> DataFrame:
-    """Leader so far within each window, taking drivers in id order."""
-    w = Window.partitionBy("window_end").orderBy("driver_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    best = F.max(F.struct("tips", (-F.col("driver_id")).alias("neg_driver"))).over(w)
-    return (hourly.withColumn("__b", best)
-            .select("window_end", "driver_id", "tips",
-                    (-F.col("__b.neg_driver")).alias("leader_id"),
-                    F.col("__b.tips").alias("leader_tips")))
+def running_hourly_leader(hourly: DataFrame, drivers: int = 10_000) -> DataFrame:
+    """Leader so far within each window, taking drivers in id order.
+
+    A window is cut into ranges of ``drivers`` ids, so its drivers spread over many tasks.
+    """
+    led = running_best(hourly, ["window_end"], ["driver_id"], F.floor(F.col("driver_id") / drivers),
+                       value="tips", holder="driver_id", best_value="leader_tips", best_holder="leader_id")
+    return led.select("window_end", "driver_id", "tips", "leader_id", "leader_tips")
 
 
 def normalized_payment_type() -> F.Column:

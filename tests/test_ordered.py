@@ -74,3 +74,16 @@ def test_top_k_matches_single_ranking(spark):
     want = (df.withColumn("rank", F.row_number().over(w)).where("rank <= 3")
             .select("k", F.col("rank").cast("int"), "id"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hourly_leader_does_not_depend_on_the_id_ranges(spark):
+    from eventide.operators.fares import running_hourly_leader
+    # Many ties, ids on both sides of the cuts and of zero.
+    rows = [(hour, driver, float(driver * 7 % 5)) for hour in range(3) for driver in range(-20, 40, hour + 1)]
+    want = []
+    for hour, driver, tips in rows:
+        lead = max((t, -d) for h, d, t in rows if h == hour and d <= driver)
+        want.append((hour, driver, tips, -lead[1], lead[0]))
+    hourly = spark.createDataFrame(rows, "window_end int, driver_id long, tips double")
+    for drivers in (1, 7, 10_000):
+        assert sorted(map(tuple, running_hourly_leader(hourly, drivers).collect())) == sorted(want)
