@@ -12,6 +12,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +137,17 @@ def window_reduce(df: DataFrame, key: str, time_col: str, size: str,
     return out.select(key, "window_end", "value")
 
 
+def _starts_group(rows: pd.DataFrame, by: Sequence[str]) -> np.ndarray:
+    """Whether each of the sorted rows differs from the one before; nulls are equal."""
+    starts = np.zeros(len(rows), dtype=bool)
+    starts[:1] = True
+    for name in by:
+        column, missing = rows[name], rows[name].isna().to_numpy()
+        differs = column.ne(column.shift()).to_numpy(dtype=bool, na_value=True)
+        starts[1:] |= differs[1:] & ~(missing[1:] & missing[:-1])
+    return starts
+
+
 def window_apply(df: DataFrame, key: str, time_col: str, size: str,
                  fn: Callable[[Any, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
                  schema: str) -> DataFrame:
@@ -158,36 +170,47 @@ def window_apply(df: DataFrame, key: str, time_col: str, size: str,
         # so at most one group is held while the batches stream through.
         pending: list[pd.DataFrame] = []
         done: list[pd.DataFrame] = []
-        current = None
-
         singles: list[dict] = []
 
-        def flush() -> None:
-            rows = pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]
-            start = rows["__w"].iloc[0]
-            out = fn(rows[key].iloc[0], start, start + step, rows.drop(columns=["__w"]))
+        def call(k: Any, start: pd.Timestamp, end: pd.Timestamp, rows: pd.DataFrame) -> None:
+            out = fn(k, start, end, rows)
             if isinstance(out, dict):
                 singles.append(out)
             elif out is not None and len(out):
                 done.append(out)
 
+        def flush() -> None:
+            rows = pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]
+            start = rows["__w"].iloc[0]
+            call(rows[key].iloc[0], start, start + step, rows.drop(columns=["__w"]))
+            pending.clear()
+
         for pdf in batches:
-            pdf = pdf.reset_index(drop=True)
-            change = (pdf[key].ne(pdf[key].shift()) | pdf["__w"].ne(pdf["__w"].shift()))
-            starts = list(change[change].index) + [len(pdf)]
-            for lo, hi in zip(starts[:-1], starts[1:]):
-                ident = (pdf[key].iat[lo], pdf["__w"].iat[lo])
-                if current is not None and ident != current:
-                    flush()
-                    pending = []
-                pending.append(pdf.iloc[lo:hi])
-                current = ident
+            if not len(pdf):
+                continue
+            if pending and not _starts_group(pd.concat([pending[-1].iloc[-1:], pdf.iloc[:1]]), [key, "__w"])[1]:
+                # The open group goes on: take its rows off the batch.
+                ends = np.flatnonzero(_starts_group(pdf, [key, "__w"])[1:])
+                held = int(ends[0]) + 1 if len(ends) else len(pdf)
+                pending.append(pdf.iloc[:held])
+                pdf = pdf.iloc[held:]
+                if not len(pdf):
+                    continue
+            if pending:
+                flush()
+            # What all groups need is worked out once per batch: most groups have a row or two.
+            lows = np.flatnonzero(_starts_group(pdf, [key, "__w"]))
+            windows, rows = pdf["__w"].iloc[lows], pdf.drop(columns=["__w"])
+            for k, start, end, low, high in zip(pdf[key].iloc[lows].array, windows, windows + step,
+                                                lows.tolist(), lows[1:].tolist()):
+                call(k, start, end, rows.iloc[low:high].copy(deep=False))
+            pending.append(pdf.iloc[lows[-1]:])
             if len(done) + len(singles) >= 4096:
                 if singles:
                     done.append(pd.DataFrame(singles))
                     singles.clear()
                 yield pd.concat(done, ignore_index=True)
-                done = []
+                done.clear()
         if pending:
             flush()
         if singles:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def window_apply_udf(spark: SparkSession, tables: str) -> DataFrame:
     fares = read_table(spark, tables, "taxi_fares").select("driver_id", "start_time", "tip")
 
     def summarize(driver, start, end, rows: pd.DataFrame) -> dict:
-        tips = rows["tip"].dropna().astype(float)
+        tips = rows["tip"].to_numpy(dtype=float)
+        tips = tips[~np.isnan(tips)]
         return {"driver_id": driver, "window_end": end, "fares": len(rows),
                 "tips": float(tips.sum()), "max_tip": float(tips.max()) if len(tips) else None}
 

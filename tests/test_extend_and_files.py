@@ -45,6 +45,31 @@ def test_window_apply_equals_grouped_aggregate(spark):
     assert_same_rows(got, want)
 
 
+def test_window_apply_meets_each_group_once(spark):
+    rows = [(k, s, v) for k in (None, 1, 2) for s in (None, 0, 1800, 3600, 9000) for v in range(7)]
+    df = spark.createDataFrame(rows, "k long, s long, v long").selectExpr(
+        "k", "timestamp_seconds(s) AS at", "v")
+
+    def whole(key, start, end, group):
+        return {"k": None if pd.isna(key) else int(key), "start": start, "n": len(group), "total": int(group["v"].sum())}
+
+    def framed(*group):
+        return pd.DataFrame([whole(*group)])
+
+    want = df.selectExpr("k", "date_trunc('hour', at) AS start", "v").groupBy("k", "start").agg(
+        F.count("v").alias("n"), F.sum("v").alias("total")).toPandas()
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for most in ("1", "5", "7", before):
+            spark.conf.set(size, most)
+            for fn in (whole, framed):
+                got = extend.X.window_apply(df, "k", "at", "1 hour", fn, "k long, start timestamp, n long, total long")
+                assert_same_rows(got.toPandas(), want)
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_flat_map_equals_native(spark):
     got = extend.flat_map_rows_udf(spark, _tables("odd")).toPandas()
     want = extend.flat_map_rows_native(read_table(spark, _tables("odd"), "taxi_rides")).toPandas()
