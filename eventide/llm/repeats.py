@@ -181,7 +181,8 @@ def spots_of(texts: DataFrame, window: int, length: int, first: int) -> DataFram
             runs = run_hashes(words, length)[places]
             # The half that led here is the key, so that neighbouring windows share it.
             key, runs = (run_hashes(words, length // 2)[stands], runs) if length == window else (runs, None)
-            yield dealt(key, runs, stands, batch["doc"].to_numpy()[text], batch["version"].to_numpy()[text],
+            row = stands if length == window else places
+            yield dealt(key, runs, row, batch["doc"].to_numpy()[text], batch["version"].to_numpy()[text],
                         places - begins[text], last=length == window)
 
     return texts.mapInArrow(deal, SPOTS)
@@ -232,19 +233,26 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     # Texts need telling apart only where a key is repeated.
     unique = docs.groupBy(key).count().where("count > 1").isEmpty()
     version = F.lit(0) if unique else F.hash(text)
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(-2 ** 63)).alias("doc"),
-                       version.alias("version"), F.col(text).alias("text"))
-    texts = rows.select("doc", "version", "text")
+    own = [f"_{i}" for i in range(len(docs.columns))]
+    rows = docs.select(*[F.col(c).alias(name) for c, name in zip(docs.columns, own)],
+                       F.coalesce(F.col(key).cast("long"), F.lit(-2 ** 63)).alias("doc"), version.alias("version"))
+    text_column = own[docs.columns.index(text)]
+    texts = rows.select("doc", "version", F.col(text_column).alias("text"))
     copies = settle(later_copies(texts))
-    originals = texts.join(copies, ["doc", "version"], "left_anti")
     found = None
     for length in lengths:
-        left = texts if found is None else originals.join(found.select("doc", "version", "at"), ["doc", "version"])
-        found = settle(repeated(spots_of(left, window, length, first), last=length == window))
-        if found.isEmpty():
-            break
-    later = found.join(copies, ["doc", "version"], "left_anti").union(copies)
+        if found is None:
+            left = texts
+        else:
+            # All columns, as in the join at the end: so the texts are shuffled once for both.
+            left = rows.join(found.select("doc", "version", "at"), ["doc", "version"]).withColumnRenamed(text_column, "text")
+        found = repeated(spots_of(left, window, length, first), last=length == window).join(copies, ["doc", "version"], "left_anti")
+        if length < window:
+            found = settle(found)
+            if found.isEmpty():
+                break
+    later = found.union(copies)
     new = ["kept", "n_words", "n_removed"]
     return (rows.join(later, ["doc", "version"], "left")
-            .select("row", kept_words(F.col("text"), F.col("at"), F.col("again"), window).alias("result"))
-            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], "result.*"))
+            .select(*own, kept_words(F.col(text_column), F.col("at"), F.col("again"), window).alias("result"))
+            .select(*[F.col(name).alias(c) for c, name in zip(docs.columns, own) if c not in new], "result.*"))

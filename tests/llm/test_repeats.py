@@ -60,3 +60,17 @@ def test_null_and_repeated_keys(spark):
     assert repeats.without_repeats(docs.where("doc_id = 9")).collect() == []
     with pytest.raises(ValueError):
         repeats.without_repeats(docs, first=6)
+
+
+def test_texts_are_shuffled_once_for_the_search_and_the_removal(spark):
+    long = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, long, "a"), (2, "x " + long, "b"), (3, "other", "c")], "doc_id long, text string, lang string")
+    most = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(most)
+    spark.conf.set(most, "-1")
+    try:
+        kept = repeats.without_repeats(docs)
+        assert sorted((r.doc_id, r.lang, r.kept) for r in kept.collect()) == [(1, "a", long), (2, "b", "x"), (3, "c", "other")]
+        assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(most, before)
